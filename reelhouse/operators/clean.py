@@ -56,7 +56,7 @@ def cleaned_columns() -> dict[str, Column]:
     return {name: typed[name] for name in CLEAN_COLUMNS}
 
 
-def clean_fields(scanned: DataFrame, keep: tuple[str, ...] = ("record_id",)) -> DataFrame:
+def clean_fields(scanned: DataFrame, keep: tuple = ("record_id",)) -> DataFrame:
     """Typed film columns for each scanned raw line, carrying the ``keep`` columns first."""
     cols = cleaned_columns()
     return scanned.select(*keep, *[c.alias(n) for n, c in cols.items()])
