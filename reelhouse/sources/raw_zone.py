@@ -72,6 +72,15 @@ def scan_json_lines(
     )
 
 
+def land_lines(lines: DataFrame, path: str, line_col: str = "line") -> None:
+    """Write the non-blank lines as JSON Lines text files under ``path``, replacing its content.
+
+    Each line is written without its surrounding white space and byte-order
+    mark, so a line never spills over two lines of the file.
+    """
+    non_blank(lines, line_col).select(json_text(F.col(line_col)).alias("value")).write.mode("overwrite").text(path)
+
+
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every text file under ``path`` with the file each came from.
 
@@ -79,7 +88,7 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     return (
         spark.read.schema(LINE_SCHEMA)
-        .option("lineSep", "\n")
+        .option("recursiveFileLookup", "true")
         .text(path)
         .select(F.col("line"), F.col("_metadata.file_path").alias("source_file"))
     )
