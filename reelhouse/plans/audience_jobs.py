@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import audience, scores
@@ -47,3 +49,40 @@ def enrich_external_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def critic_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.critic_gap(enrich_external_scores(spark, tables_dir))
+
+
+def costar_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reelhouse.operators.graph import costar_components as components
+
+    return components(latest_records(spark, tables_dir))
+
+
+def similar_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reelhouse.operators.similarity import similar_films as neighbours
+
+    return neighbours(audience.current_ratings(_ratings(spark, tables_dir)))
+
+
+@dataclass
+class Recommendations:
+    recommendations: DataFrame
+    holdout_error: DataFrame
+
+
+def recommend_with_report(spark: SparkSession, tables_dir: str, k: int = 10) -> Recommendations:
+    """Fit on the training ratings, report holdout RMSE of model and baseline, and recommend."""
+    from reelhouse.operators import recommend
+    from reelhouse.sources.staging import Staging
+
+    staging = Staging(spark, "recommend_films")
+    current = staging.write(audience.current_ratings(_ratings(spark, tables_dir)), "current")
+    train, holdout = recommend.split_holdout(current)
+    model = recommend.fit_biases(train, staging)
+    return Recommendations(
+        recommend.recommend(model, train, current, staging, k),
+        recommend.holdout_rmse(model, train, holdout),
+    )
+
+
+def recommend_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recommend_with_report(spark, tables_dir).recommendations
