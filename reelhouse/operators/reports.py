@@ -15,7 +15,11 @@ from reelhouse.functions.numeric import pearson, rounded_mean
 from reelhouse.functions.text import name_list
 from reelhouse.operators.topk import asc_last, desc_last, top_k, top_k_per_group
 
-ROW_TIES = (asc_last("title"), asc_last("year"), asc_last("imdb_id"))
+
+
+def row_ties():
+    """Tie-breakers for row rankings: title, year, film id, ascending, NULLs last."""
+    return (asc_last("title"), asc_last("year"), asc_last("imdb_id"))
 
 # English month abbreviations, January first, as release dates write them.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
@@ -30,7 +34,7 @@ def _count(name: str):
 
 def top_rated(p: DataFrame, k: int = 10) -> DataFrame:
     """The k highest-rated rows."""
-    return top_k(p, (desc_last("imdb_rating"), *ROW_TIES), k).select(
+    return top_k(p, (desc_last("imdb_rating"), *row_ties()), k).select(
         "title", "year", "primary_genre", "director", "imdb_rating", "rating_category"
     )
 
@@ -90,7 +94,7 @@ def box_office_hits(p: DataFrame, k: int = 15) -> DataFrame:
     """The k rows with the largest known box office, shown in millions of dollars."""
     known = p.where(F.col("box_office_usd").isNotNull())
     millions = F.round(F.col("box_office_usd").try_cast("decimal(30,4)") / F.lit(1_000_000), 2).cast("double")
-    return top_k(known, (desc_last("box_office_usd"), *ROW_TIES), k).select(
+    return top_k(known, (desc_last("box_office_usd"), *row_ties()), k).select(
         "title", "year", "director", millions.alias("box_office_millions_usd"), "imdb_rating"
     )
 
@@ -105,7 +109,7 @@ def popularity_score(p: DataFrame, k: int = 15) -> DataFrame:
     scored = p.where(F.col("imdb_votes").isNotNull()).withColumn(
         "popularity_score", F.round(exact, 2).cast("double")
     )
-    return top_k(scored, (desc_last("popularity_score"), *ROW_TIES), k).select(
+    return top_k(scored, (desc_last("popularity_score"), *row_ties()), k).select(
         "title", "year", "director", "imdb_rating", "imdb_votes", "popularity_score"
     )
 
@@ -133,14 +137,14 @@ LIMIT 10
 def hidden_gems(p: DataFrame, k: int = 20) -> DataFrame:
     """Highest-rated rows among little-known ('Niche', votes known) titles."""
     niche = p.where((F.col("popularity_tier") == "Niche") & F.col("imdb_votes").isNotNull())
-    return top_k(niche, (desc_last("imdb_rating"), *ROW_TIES), k).select(
+    return top_k(niche, (desc_last("imdb_rating"), *row_ties()), k).select(
         "title", "year", "imdb_id", "imdb_rating", "imdb_votes"
     )
 
 
 def top_rated_per_decade(p: DataFrame, k: int = 3) -> DataFrame:
     """The k highest-rated rows of every decade, ranked 1..k."""
-    ranked = top_k_per_group(p, ["decade"], (desc_last("imdb_rating"), *ROW_TIES), k)
+    ranked = top_k_per_group(p, ["decade"], (desc_last("imdb_rating"), *row_ties()), k)
     return ranked.select("decade", F.col("rank").cast("int"), "title", "year", "imdb_id", "imdb_rating")
 
 

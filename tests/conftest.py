@@ -24,3 +24,18 @@ def spark():
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="reelhouse-test-"))
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_dir):
+    return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_dir):
+    return os.path.join(data_dir, "odd")
+
+
+@pytest.fixture()
+def scratch(tmp_path):
+    return str(tmp_path)
