@@ -20,6 +20,22 @@ from reelhouse.sources.raw_zone import non_blank
 from reelhouse.sources.tables import read_table
 
 
+def observed_count(obs: Observation, counted: DataFrame) -> int:
+    """The row count ``obs`` recorded during the write.
+
+    When the optimizer folds an in-memory input into an empty relation the
+    observed node never runs and records nothing; the count is then taken
+    directly.
+    """
+    try:
+        metrics = obs.get
+    except Exception:
+        metrics = {}
+    if "n" in metrics:
+        return int(metrics["n"])
+    return counted.count()
+
+
 @dataclass
 class RefreshResult:
     table: DataFrame
@@ -37,14 +53,16 @@ def refresh_processed(spark: SparkSession, lines: DataFrame, out_path: str, line
     """
     read_obs = Observation("rows_read")
     kept_obs = Observation("rows_kept")
-    counted = non_blank(lines, line_col).observe(read_obs, F.count(F.lit(1)).alias("n"))
-    kept = processed_rows(counted, line_col=line_col).observe(kept_obs, F.count(F.lit(1)).alias("n"))
-    write_partitioned(kept, out_path)
+    readable = non_blank(lines, line_col)
+    counted = readable.observe(read_obs, F.count(F.lit(1)).alias("n"))
+    kept = processed_rows(counted, line_col=line_col)
+    write_partitioned(kept.observe(kept_obs, F.count(F.lit(1)).alias("n")), out_path)
+    table = read_partitioned(spark, out_path)
     return RefreshResult(
-        table=read_partitioned(spark, out_path),
+        table=table,
         path=out_path,
-        rows_read=int(read_obs.get.get("n", 0)),
-        rows_kept=int(kept_obs.get.get("n", 0)),
+        rows_read=observed_count(read_obs, readable),
+        rows_kept=observed_count(kept_obs, table),
     )
 
 

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.sources.tables import table_path
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """Stream the Parquet files of table ``name`` as they land in ``tables_dir``.
 
-    Only files named ``<name>.parquet`` (or matching it in sub-folders) are
-    picked up; each micro-batch takes at most ``files_per_batch`` new files.
+    Only files named ``<name>.parquet``, at any depth below ``tables_dir``,
+    are picked up; each micro-batch takes at most ``files_per_batch`` new files.
     """
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
+    options = {"pathGlobFilter": f"{name}.parquet", "recursiveFileLookup": "true"}
+    schema = spark.read.options(**options).parquet(tables_dir).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
+        .options(**options)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(tables_dir)
     )
