@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.functions.responses import ERROR, FOUND, NOT_FOUND, classify, json_line
+from reelhouse.functions.responses import ERROR, FOUND, NOT_FOUND, classify, json_line, with_parsed_body
 from reelhouse.functions.text import title_key
 from reelhouse.sources.raw_zone import member_text
 
@@ -25,8 +25,9 @@ def utc_date(ts: Column) -> Column:
 
 
 def classified_responses(responses: DataFrame, with_body: bool = False) -> DataFrame:
-    status, reason = classify(F.col("body"), F.col("transport_error"))
-    v = F.try_parse_json(F.col("body"))
+    parsed = with_parsed_body(responses)
+    text, v = F.col("_body_text"), F.col("_body")
+    status, reason = classify(F.col("body"), F.col("transport_error"), text=text, v=v)
     cols = [
         "request_id", "response_id", "fetched_at",
         status.alias("status"), reason.alias("reason"),
@@ -34,8 +35,8 @@ def classified_responses(responses: DataFrame, with_body: bool = False) -> DataF
         F.when(status == FOUND, member_text(v, "imdbID")).alias("returned_imdb_id"),
     ]
     if with_body:
-        cols.append(F.when(status == FOUND, json_line(F.col("body"))).alias("raw_line"))
-    return responses.select(*cols)
+        cols.append(F.when(status == FOUND, json_line(F.col("body"), text=text, v=v)).alias("raw_line"))
+    return parsed.select(*cols)
 
 
 def chosen_responses(responses: DataFrame, with_body: bool = False) -> DataFrame:

@@ -39,6 +39,16 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     return text.startswith("{") & text.endswith("}") & parsed.isNotNull()
 
 
+def parsed_once(text: Column) -> Column:
+    """Generator column: the text parsed as a VARIANT (NULL if it is not JSON), one row per input row.
+
+    Produced through a one-element ``explode`` so the parse is evaluated once:
+    filters on fields read from the VARIANT stay above the generator instead
+    of being pushed below it with the parse inlined into them.
+    """
+    return F.explode(F.array(F.try_parse_json(text)))
+
+
 def member_text(parsed: Column, name: str) -> Column:
     """A top-level member as text: strings decoded, numbers and booleans as JSON text."""
     return F.try_variant_get(parsed, f"$.{name}", "string")
@@ -61,8 +71,8 @@ def scan_json_lines(
     repeated rows.
     """
     body = json_text(F.col(line_col))
-    staged = non_blank(lines, line_col).select(
-        *keep, body.alias("_text"), F.try_parse_json(body).alias("_v")
+    staged = non_blank(lines, line_col).select(*keep, body.alias("_text")).select(
+        *keep, "_text", parsed_once(F.col("_text")).alias("_v")
     )
     ok = is_json_object(F.col("_text"), F.col("_v"))
     return staged.select(

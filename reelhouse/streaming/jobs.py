@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelhouse.functions.responses import classify, is_found, json_line
+from reelhouse.functions.responses import classify, is_found, json_line, with_parsed_body
 from reelhouse.operators import audience
 from reelhouse.operators.quality import quarantine_reason
 from reelhouse.operators.clean import clean_fields
@@ -45,16 +45,19 @@ def run_ingest_responses(responses: DataFrame, table_path: str, raw_path: str, c
     named after the batch, with overwrite, so a replayed batch replaces its own
     output.
     """
+    parsed = with_parsed_body(responses)
+    text, v = F.col("_body_text"), F.col("_body")
     found = (
-        responses.where(is_found(F.col("body")))
+        parsed.where(is_found(F.col("body"), text=text, v=v))
+        .withColumn("_line", json_line(F.col("body"), text=text, v=v))
         .withWatermark("landed_at", late_after)
         .dropDuplicates(["response_id", "landed_at"])
-        .select(*FOUND_SCHEMA.fieldNames())
+        .select(*FOUND_SCHEMA.fieldNames(), "_line")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
-        batch.select(json_line(F.col("body")).alias("value")).write.mode("overwrite").text(f"{raw_path}/batch={batch_id}")
+        batch.drop("_line").write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+        batch.select(F.col("_line").alias("value")).write.mode("overwrite").text(f"{raw_path}/batch={batch_id}")
 
     run_to_end(found.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
@@ -71,8 +74,9 @@ def run_outcome_windows(responses: DataFrame, deliveries_path: str, changelog_pa
     batch's updated windows to a changelog.
     """
     distinct = responses.withWatermark("landed_at", "1 hour").dropDuplicates(["response_id", "landed_at"])
-    status, _ = classify(F.col("body"), F.col("transport_error"))
-    classes = distinct.select("response_id", "fetched_at", "landed_at", status.alias("class"))
+    parsed = with_parsed_body(distinct)
+    status, _ = classify(F.col("body"), F.col("transport_error"), text=F.col("_body_text"), v=F.col("_body"))
+    classes = parsed.select("response_id", "fetched_at", "landed_at", status.alias("class"))
     run_to_end(
         classes.writeStream.format("parquet").option("path", deliveries_path)
         .option("checkpointLocation", f"{checkpoint_root}/deliveries").trigger(availableNow=True).start()
