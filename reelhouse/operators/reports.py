@@ -17,9 +17,13 @@ from reelhouse.operators.topk import asc_last, desc_last, top_k, top_k_per_group
 
 
 
-def row_ties():
-    """Tie-breakers for row rankings: title, year, film id, ascending, NULLs last."""
-    return (asc_last("title"), asc_last("year"), asc_last("imdb_id"))
+def row_ties(*more: str):
+    """Tie-breakers for row rankings: title, year, film id, then ``more``, ascending, NULLs last.
+
+    Listing every output column makes the rows returned at a tied cut a fixed
+    choice, even among re-landed copies of one film.
+    """
+    return tuple(asc_last(c) for c in ("title", "year", "imdb_id", *more))
 
 # English month abbreviations, January first, as release dates write them.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
@@ -34,7 +38,8 @@ def _count(name: str):
 
 def top_rated(p: DataFrame, k: int = 10) -> DataFrame:
     """The k highest-rated rows."""
-    return top_k(p, (desc_last("imdb_rating"), *row_ties()), k).select(
+    ties = row_ties("primary_genre", "director", "rating_category")
+    return top_k(p, (desc_last("imdb_rating"), *ties), k).select(
         "title", "year", "primary_genre", "director", "imdb_rating", "rating_category"
     )
 
@@ -94,7 +99,7 @@ def box_office_hits(p: DataFrame, k: int = 15) -> DataFrame:
     """The k rows with the largest known box office, shown in millions of dollars."""
     known = p.where(F.col("box_office_usd").isNotNull())
     millions = F.round(F.col("box_office_usd").try_cast("decimal(30,4)") / F.lit(1_000_000), 2).cast("double")
-    return top_k(known, (desc_last("box_office_usd"), *row_ties()), k).select(
+    return top_k(known, (desc_last("box_office_usd"), *row_ties("director", "imdb_rating")), k).select(
         "title", "year", "director", millions.alias("box_office_millions_usd"), "imdb_rating"
     )
 
@@ -109,7 +114,8 @@ def popularity_score(p: DataFrame, k: int = 15) -> DataFrame:
     scored = p.where(F.col("imdb_votes").isNotNull()).withColumn(
         "popularity_score", F.round(exact, 2).cast("double")
     )
-    return top_k(scored, (desc_last("popularity_score"), *row_ties()), k).select(
+    ties = row_ties("director", "imdb_rating", "imdb_votes")
+    return top_k(scored, (desc_last("popularity_score"), *ties), k).select(
         "title", "year", "director", "imdb_rating", "imdb_votes", "popularity_score"
     )
 
@@ -127,7 +133,8 @@ SHIPPED_REPORTS = {
 TOP_RATED_BRIEF_SQL = """
 SELECT title, year, director, imdb_rating
 FROM {table}
-ORDER BY imdb_rating DESC NULLS LAST, title ASC NULLS LAST, year ASC NULLS LAST, imdb_id ASC NULLS LAST
+ORDER BY imdb_rating DESC NULLS LAST, title ASC NULLS LAST, year ASC NULLS LAST, imdb_id ASC NULLS LAST,
+  director ASC NULLS LAST
 LIMIT 10
 """
 
@@ -137,7 +144,7 @@ LIMIT 10
 def hidden_gems(p: DataFrame, k: int = 20) -> DataFrame:
     """Highest-rated rows among little-known ('Niche', votes known) titles."""
     niche = p.where((F.col("popularity_tier") == "Niche") & F.col("imdb_votes").isNotNull())
-    return top_k(niche, (desc_last("imdb_rating"), *row_ties()), k).select(
+    return top_k(niche, (desc_last("imdb_rating"), *row_ties("imdb_votes")), k).select(
         "title", "year", "imdb_id", "imdb_rating", "imdb_votes"
     )
 
