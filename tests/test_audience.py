@@ -55,10 +55,10 @@ def test_current_ratings_withdrawal(spark):
     assert (row["viewers"], row["mean_stars"], row["min_stars"], row["max_stars"]) == (2, 6.0, 4, 8)
 
 
-@pytest.mark.parametrize("blocks", [1, 3])
-def test_similar_films_brute_force(ratings, blocks):
+@pytest.mark.parametrize("blocks,per_task", [(1, 2_000_000), (3, 2_000_000), (2, 500)])
+def test_similar_films_brute_force(ratings, blocks, per_task):
     cur = audience.current_ratings(ratings)
-    got = similarity.similar_films(cur, blocks=blocks).toPandas()
+    got = similarity.similar_films(cur, blocks=blocks, ratings_per_task=per_task).toPandas()
     pdf = current_pandas(ratings)[["viewer_id", "imdb_id", "stars"]]
     m = pdf.merge(pdf, on="viewer_id")
     m = m[m.imdb_id_x != m.imdb_id_y]
