@@ -45,18 +45,24 @@ def publish_raw_zone(spark: SparkSession, tables_dir: str, root: str) -> str:
     return raw_path
 
 
-def refresh_and_register(spark: SparkSession, raw_root: str, root: str, names: CatalogNames = CatalogNames()) -> Published:
-    """Refresh a new processed version from every raw line, then register both tables."""
+def refresh_and_register(spark: SparkSession, raw_root: str, root: str, names: CatalogNames = CatalogNames(),
+                         quality_limits: dict[str, float] | None = None) -> Published:
+    """Refresh a new processed version (and its quarantine) from every raw line, then register both tables."""
     version = new_version(root)
-    result = refresh_processed(spark, read_json_lines(spark, raw_root), version)
+    result = refresh_processed(
+        spark, read_json_lines(spark, raw_root), version,
+        quality_limits=quality_limits, quarantine_path=f"{version}-quarantine",
+    )
     registered = register_tables(spark, raw_root, version, names)
     return Published(raw_root, version, result, registered)
 
 
-def publish(spark: SparkSession, tables_dir: str, root: str | None = None) -> Published:
+def publish(spark: SparkSession, tables_dir: str, root: str | None = None,
+            quality_limits: dict[str, float] | None = None) -> Published:
+    """Land the raw zone, refresh a new processed version, and register both in the catalog."""
     root = root or job_dir(spark, "catalog")
     publish_raw_zone(spark, tables_dir, root)
-    return refresh_and_register(spark, f"{root}/raw", root)
+    return refresh_and_register(spark, f"{root}/raw", root, quality_limits=quality_limits)
 
 
 def register_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +109,8 @@ class StageFailed(RuntimeError):
     """A refresh stage failed; later stages did not run and the published table is unchanged."""
 
 
-def refresh_all(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def refresh_all(spark: SparkSession, tables_dir: str, root: str | None = None,
+                quality_limits: dict[str, float] | None = None) -> DataFrame:
     """Ingest, then refresh the processed table from the whole raw zone, then register.
 
     Stages run in order and the first failure stops the run.  The catalog keeps
@@ -121,7 +128,10 @@ def refresh_all(spark: SparkSession, tables_dir: str, root: str | None = None) -
     try:
         publish_raw_zone(spark, tables_dir, root)
         version = new_version(root)
-        refreshed = refresh_processed(spark, read_json_lines(spark, f"{root}/raw"), version)
+        refreshed = refresh_processed(
+            spark, read_json_lines(spark, f"{root}/raw"), version,
+            quality_limits=quality_limits, quarantine_path=f"{version}-quarantine",
+        )
     except Exception as exc:
         raise StageFailed(f"refresh failed: {exc}") from exc
     try:

@@ -13,10 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.operators.clean import clean_fields
+from reelhouse.operators.quality import enforce_limits, quality_rules, quarantine_reason
 from reelhouse.operators.refine import processed_rows
 from reelhouse.session import job_dir
 from reelhouse.sources.processed_store import read_partitioned, write_partitioned
-from reelhouse.sources.raw_zone import non_blank
+from reelhouse.sources.raw_zone import non_blank, scan_json_lines
 from reelhouse.sources.tables import read_table
 
 
@@ -44,13 +46,54 @@ class RefreshResult:
     rows_kept: int
 
 
-def refresh_processed(spark: SparkSession, lines: DataFrame, out_path: str, line_col: str = "line") -> RefreshResult:
+def check_quality(lines: DataFrame, limits: dict[str, float], line_col: str = "line") -> DataFrame:
+    """Rule violations of ``lines``; raises ``QualityGateError`` when a share exceeds its limit."""
+    scanned = scan_json_lines(lines, line_col=line_col, keep=())
+    raw = (
+        F.col("parse_ok"),
+        F.col("Year").alias("raw_year"),
+        F.col("Runtime").alias("raw_runtime"),
+        F.col("BoxOffice").alias("raw_box_office"),
+    )
+    report = quality_rules(clean_fields(scanned, keep=raw))
+    enforce_limits(report.collect(), limits)
+    return report
+
+
+def write_quarantine(lines: DataFrame, path: str) -> None:
+    """Write the lines the refresh drops, with the first reason that applies, as a table of their own."""
+    cols = [c for c in ("record_id", "source_file") if c in lines.columns]
+    scanned = scan_json_lines(lines, keep=(*cols, "line"))
+    checked = clean_fields(scanned, keep=(*cols, "line", "parse_ok"))
+    dropped = checked.withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull())
+    out = dropped.select(
+        *[F.col(c) if c in cols else F.lit(None).cast(t).alias(c) for c, t in (("record_id", "bigint"), ("source_file", "string"))],
+        "line", "reason",
+    )
+    out.write.mode("overwrite").parquet(path)
+
+
+def refresh_processed(
+    spark: SparkSession,
+    lines: DataFrame,
+    out_path: str,
+    line_col: str = "line",
+    quality_limits: dict[str, float] | None = None,
+    quarantine_path: str | None = None,
+) -> RefreshResult:
     """Replace the processed table at ``out_path`` with the rows of ``lines``.
 
     A rerun overwrites the whole folder, so decades absent from this run keep
     no rows; a run that keeps nothing leaves an empty folder that still reads
-    back with all 27 columns.
+    back with all 27 columns.  With ``quality_limits`` the data-quality rules
+    are checked first and the refresh stops, writing nothing, when a rule's
+    share of violations exceeds its limit.  With ``quarantine_path`` the
+    dropped lines are written there with their reasons.
     """
+    if quality_limits:
+        check_quality(lines, quality_limits, line_col)
+    if quarantine_path:
+        write_quarantine(lines, quarantine_path)
     read_obs = Observation("rows_read")
     kept_obs = Observation("rows_kept")
     readable = non_blank(lines, line_col)
@@ -67,6 +110,7 @@ def refresh_processed(spark: SparkSession, lines: DataFrame, out_path: str, line
 
 
 def raw_to_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh the processed table from every ``movie_records`` line and read it back."""
-    lines = read_table(spark, tables_dir, "movie_records").select("line")
-    return refresh_processed(spark, lines, f"{job_dir(spark, 'raw_to_processed')}/processed").table
+    """Refresh the processed table (and its quarantine) from every ``movie_records`` line and read it back."""
+    lines = read_table(spark, tables_dir, "movie_records").select("record_id", "source_file", "line")
+    root = job_dir(spark, "raw_to_processed")
+    return refresh_processed(spark, lines, f"{root}/processed", quarantine_path=f"{root}/quarantine").table

@@ -114,3 +114,27 @@ def test_decade_slice_union_law(spark, small_dir, decades):
     whole = processed_rows(spark.read.parquet(f"{small_dir}/movie_records.parquet").select("line"))
     expect = whole.where(F.col("decade").isin(decades))
     assert part.exceptAll(expect).count() == 0 and expect.exceptAll(part).count() == 0
+
+
+def test_quality_gate_stops_refresh(spark, scratch):
+    from reelhouse.operators.quality import QualityGateError
+
+    path = f"{scratch}/gated"
+    # Made-up lines: one film and two malformed lines, so half the lines are malformed.
+    lines = lines_df(spark, [film(1, 1995)], ["<html>", '{"Title": "cut'])
+    with pytest.raises(QualityGateError):
+        refresh_processed(spark, lines, path, quality_limits={"malformed_line": 0.5})
+    ok = refresh_processed(spark, lines, path, quality_limits={"malformed_line": 0.7}, quarantine_path=f"{scratch}/q")
+    assert ok.rows_kept == 1
+    reasons = sorted(r["reason"] for r in spark.read.parquet(f"{scratch}/q").collect())
+    assert reasons == ["malformed", "malformed"]
+
+
+def test_release_months(spark):
+    from reelhouse.operators.reports import release_month
+
+    # Made-up release texts: valid, impossible date, lower-case month, one-digit day, N/A.
+    texts = ["09 May 2023", "31 Feb 2020", "09 may 2023", "9 May 2023", "N/A", None, "29 Feb 2024"]
+    df = spark.createDataFrame([(t,) for t in texts], "released_date string")
+    got = [r[0] for r in df.select(release_month()).collect()]
+    assert got == [5, None, None, None, None, None, 2]
