@@ -16,7 +16,7 @@ def brute_outcome(resp):
     body, terr = resp["body"], resp["transport_error"]
     if body is None:
         return "error", terr if terr is not None else "no response"
-    text = body.strip(" \t\n\r\f\v ")
+    text = body.strip(" \t\n\r\f\v\u00a0")
     try:
         obj = json.loads(text)
     except ValueError:

@@ -25,7 +25,7 @@ def test_scan_flags_lines_that_are_not_one_object(spark):
     # Made-up raw lines: padded, BOM-prefixed, cut off, HTML, an array, blank.
     lines = [
         (1, '  {"Title": "A", "Year": "2001"}\t'),
-        (2, '﻿{"Title": "caf\\u00e9"}'),
+        (2, '\ufeff{"Title": "caf\\u00e9"}'),
         (3, '{"Title": "cut'),
         (4, "<html>502</html>"),
         (5, '[{"Title": "A"}]'),

@@ -45,7 +45,7 @@ def test_records_to_processed_with_restart(spark, small_dir, scratch):
     expect = processed_rows(lines.select("line"))
     assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
     kept, dropped = got.count(), spark.read.parquet(quarantine).count()
-    scanned = lines.where(F.trim(F.col("line"), F.lit(" \t\n\r\f\u000b ")) != "").count()
+    scanned = lines.where(F.trim(F.col("line"), F.lit(" \t\n\r\f\u000b\u00a0")) != "").count()
     assert kept + dropped == scanned
 
 
