@@ -60,7 +60,7 @@ scanned AS (
 
 CLEANED_CTE = f"""
 cleaned AS (
-  SELECT record_id, landed_at, parse_ok, "Year" AS raw_year, "Runtime" AS raw_runtime, "BoxOffice" AS raw_box_office,
+  SELECT record_id, landed_at, source_file, line, parse_ok, "Year" AS raw_year, "Runtime" AS raw_runtime, "BoxOffice" AS raw_box_office,
     "Title" AS title,
     {_int('"Year"')} AS year,
     "Rated" AS rating_certification,
@@ -93,7 +93,8 @@ processed AS (
     CASE WHEN imdb_votes >= 1000000 THEN 'Very Popular' WHEN imdb_votes >= 500000 THEN 'Popular'
          WHEN imdb_votes >= 100000 THEN 'Known' ELSE 'Niche' END AS popularity_tier,
     CASE WHEN year < 1970 THEN 'Classic' WHEN year < 1990 THEN 'Vintage' WHEN year < 2010 THEN 'Modern'
-         ELSE 'Contemporary' END AS era
+         ELSE 'Contemporary' END AS era,
+    record_id, landed_at
   FROM cleaned
   WHERE title IS NOT NULL AND year IS NOT NULL AND imdb_rating IS NOT NULL
 )"""
@@ -303,3 +304,263 @@ parsed AS (
 SELECT score_id, imdb_id, source, score_value, fetched_at,
   CASE WHEN v >= 0 AND v <= 100 THEN v END AS score_100
 FROM parsed"""
+
+
+# --- raw scan, cleaning, dimensions ---------------------------------------------
+
+_FIELD_LIST = ", ".join(f'"{f}"' for f in _FIELDS)
+
+SCAN_JSON_LINES = f"""WITH {SCANNED_LINES_CTE}
+SELECT record_id, {_FIELD_LIST}, parse_ok FROM scanned"""
+
+CLEAN_FIELDS = f"""WITH {SCANNED_LINES_CTE},{CLEANED_CTE}
+SELECT record_id, title, year, rating_certification, released_date, runtime_minutes, genres, director, writer,
+  actors, country, language, awards, plot, imdb_rating, imdb_votes, imdb_id, metascore, box_office_usd, type, poster_url
+FROM cleaned"""
+
+DERIVE_DIMENSIONS = f"""WITH {SCANNED_LINES_CTE},{CLEANED_CTE}
+SELECT record_id,
+  year - ((year % 10) + 10) % 10 AS decade,
+  CAST(sign(runtime_minutes) * ((abs(runtime_minutes) * 200 + 60) // 120) AS DOUBLE) / 100 AS runtime_hours,
+  CAST(len(genres) AS INTEGER) AS genre_count,
+  genres[1] AS primary_genre,
+  CASE WHEN imdb_rating >= 8.5 THEN 'Masterpiece' WHEN imdb_rating >= 7.5 THEN 'Great'
+       WHEN imdb_rating >= 6.5 THEN 'Good' WHEN imdb_rating >= 5.0 THEN 'Average' ELSE 'Below Average' END AS rating_category,
+  CASE WHEN imdb_votes >= 1000000 THEN 'Very Popular' WHEN imdb_votes >= 500000 THEN 'Popular'
+       WHEN imdb_votes >= 100000 THEN 'Known' ELSE 'Niche' END AS popularity_tier,
+  CASE WHEN year < 1970 THEN 'Classic' WHEN year < 1990 THEN 'Vintage' WHEN year < 2010 THEN 'Modern'
+       ELSE 'Contemporary' END AS era
+FROM cleaned"""
+
+# --- quality -----------------------------------------------------------------------
+
+_RULES = (
+    ("malformed_line", "NOT parse_ok"),
+    ("missing_title", f"parse_ok AND (title IS NULL OR trim(title, {_WS}) = '')"),
+    ("unparsed_year", "parse_ok AND year IS NULL"),
+    ("unparsed_rating", "parse_ok AND imdb_rating IS NULL"),
+    ("rating_out_of_range", "imdb_rating < 1 OR imdb_rating > 10"),
+    ("unparsed_runtime", "raw_runtime IS NOT NULL AND raw_runtime <> 'N/A' AND runtime_minutes IS NULL"),
+    ("unparsed_box_office", "raw_box_office IS NOT NULL AND raw_box_office <> 'N/A' AND box_office_usd IS NULL"),
+    ("not_a_movie", "parse_ok AND (type IS NULL OR type <> 'movie')"),
+)
+
+QUALITY_RULES = f"""WITH {SCANNED_LINES_CTE},{CLEANED_CTE},
+counts AS (SELECT COUNT(*) AS rows_checked,
+  {", ".join(f"COUNT(*) FILTER (WHERE coalesce({cond}, false)) AS {name}" for name, cond in _RULES)}
+  FROM cleaned)
+{" UNION ALL ".join(
+    f"SELECT '{name}' AS rule, {name} AS violations, rows_checked, "
+    f"CASE WHEN rows_checked > 0 THEN {name} / rows_checked ELSE 0.0 END AS share FROM counts"
+    for name, _ in _RULES)}"""
+
+QUARANTINE_RECORDS = f"""WITH {SCANNED_LINES_CTE},{CLEANED_CTE},
+reasons AS (SELECT record_id, source_file, line,
+  CASE WHEN NOT parse_ok THEN 'malformed' WHEN title IS NULL THEN 'no_title'
+       WHEN year IS NULL THEN 'no_year' WHEN imdb_rating IS NULL THEN 'no_rating' END AS reason FROM cleaned)
+SELECT record_id, source_file, line, reason FROM reasons WHERE reason IS NOT NULL"""
+
+SERIES_YEAR_RANGES = f"""WITH {SCANNED_LINES_CTE},{CLEANED_CTE},
+ranged AS (SELECT *, trim(raw_year, {_WS}) AS y FROM cleaned WHERE parse_ok)
+SELECT record_id, imdb_id, title, type,
+  CAST(regexp_extract(y, '^([0-9]{{4}})–([0-9]{{4}})?$', 1) AS INTEGER) AS start_year,
+  TRY_CAST(NULLIF(regexp_extract(y, '^([0-9]{{4}})–([0-9]{{4}})?$', 2), '') AS INTEGER) AS end_year,
+  regexp_extract(y, '^([0-9]{{4}})–([0-9]{{4}})?$', 2) = '' AS running
+FROM ranged WHERE regexp_matches(y, '^[0-9]{{4}}–([0-9]{{4}})?$')"""
+
+LATE_FILES = r"""
+WITH files AS (
+  SELECT source_file, MIN(landed_at) AS first_landed, COUNT(*) AS lines,
+    TRY_CAST(NULLIF(regexp_extract(source_file, 'dt=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '') AS DATE) AS file_date
+  FROM movie_records GROUP BY source_file
+)
+SELECT source_file, file_date, first_landed,
+  CAST(CAST(timezone('UTC', first_landed) AS DATE) - file_date AS INTEGER) AS days_late, lines
+FROM files WHERE CAST(timezone('UTC', first_landed) AS DATE) - file_date > 1"""
+
+DUPLICATE_LANDINGS = f"""WITH {SCANNED_LINES_CTE}
+SELECT "imdbID" AS imdb_id, COUNT(*) AS lines, COUNT(DISTINCT line) AS distinct_lines,
+  MIN(landed_at) AS first_landed, MAX(landed_at) AS last_landed, COUNT(DISTINCT source_file) AS files
+FROM scanned WHERE "imdbID" IS NOT NULL GROUP BY "imdbID" HAVING COUNT(*) > 1"""
+
+COLUMN_PROFILE = f"""{_PROCESSED}
+{" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    + (f"COUNT(*) FILTER (WHERE {c} = 'N/A')" if kind == "text" else
+       f"COUNT(*) FILTER (WHERE list_contains({c}, 'N/A'))" if kind == "list" else "0")
+    + " AS na_text FROM processed"
+    for c, kind in (
+        ("title", "text"), ("year", "num"), ("rating_certification", "text"), ("released_date", "text"),
+        ("runtime_minutes", "num"), ("genres", "list"), ("director", "text"), ("writer", "text"),
+        ("actors", "text"), ("country", "text"), ("language", "text"), ("awards", "text"), ("plot", "text"),
+        ("imdb_rating", "num"), ("imdb_votes", "num"), ("imdb_id", "text"), ("metascore", "num"),
+        ("box_office_usd", "num"), ("type", "text"), ("poster_url", "text"), ("decade", "num"),
+        ("runtime_hours", "num"), ("genre_count", "num"), ("primary_genre", "text"),
+        ("rating_category", "text"), ("popularity_tier", "text"), ("era", "text"),
+    ))}"""
+
+# --- more breakdowns over processed rows -------------------------------------------
+
+DIRECTOR_CAREERS = f"""{_PROCESSED},
+numbered AS (SELECT row_number() OVER () AS rid, * FROM processed),
+credits AS (SELECT DISTINCT rid, trim(part, {_WS}) AS director, imdb_id, year, imdb_rating
+            FROM (SELECT rid, unnest(string_split(director, ', ')) AS part, imdb_id, year, imdb_rating
+                  FROM numbered WHERE director IS NOT NULL))
+SELECT director, COUNT(*) AS rows, COUNT(DISTINCT imdb_id) AS distinct_films, MIN(year) AS first_year,
+  MAX(year) AS last_year, {_mean('imdb_rating', 2)} AS avg_rating, MAX(imdb_rating) AS best_rating
+FROM credits WHERE director <> '' AND director <> 'N/A' GROUP BY director"""
+
+GENRE_PAIRS = f"""{_PROCESSED},
+numbered AS (SELECT row_number() OVER () AS rid, genres FROM processed WHERE genres IS NOT NULL),
+listed AS (SELECT DISTINCT rid, unnest(genres) AS g FROM numbered)
+SELECT a.g AS genre_a, b.g AS genre_b, COUNT(*) AS films
+FROM listed a JOIN listed b ON a.rid = b.rid AND a.g < b.g GROUP BY a.g, b.g"""
+
+RELEASES_BY_MONTH = f"""{_PROCESSED},
+dated AS (SELECT *, CASE WHEN regexp_full_match(released_date, '[0-9]{{2}} (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{{4}}')
+                         THEN CAST(month(try_strptime(released_date, '%d %b %Y')) AS INTEGER) END AS month FROM processed)
+SELECT month, COUNT(*) AS films, {_mean('imdb_rating', 2)} AS avg_rating FROM dated GROUP BY month"""
+
+
+def _pearson(x: str, y: str) -> str:
+    both = f"{x} IS NOT NULL AND {y} IS NOT NULL"
+    return (
+        f"CASE WHEN COUNT(*) FILTER (WHERE {both}) >= 2 "
+        f"AND MIN({x}) FILTER (WHERE {both}) < MAX({x}) FILTER (WHERE {both}) "
+        f"AND MIN({y}) FILTER (WHERE {both}) < MAX({y}) FILTER (WHERE {both}) "
+        f"THEN corr({x}, {y}) END"
+    )
+
+
+METASCORE_VS_RATING = f"""{_PROCESSED}
+SELECT rating_category, COUNT(*) AS films, COUNT(metascore) AS with_metascore,
+  {_mean('metascore', 2)} AS avg_metascore, {_pearson('CAST(metascore AS DOUBLE)', 'imdb_rating')} AS pearson
+FROM processed GROUP BY rating_category"""
+
+BOX_OFFICE_VS_RATING = f"""{_PROCESSED}
+SELECT decade, COUNT(*) AS n, {_pearson('box_office_usd', 'imdb_rating')} AS pearson
+FROM processed WHERE box_office_usd IS NOT NULL GROUP BY GROUPING SETS ((decade), ())"""
+
+TOP_RATED_PER_DECADE = f"""{_PROCESSED},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY decade ORDER BY imdb_rating DESC NULLS LAST, {_ties()}) AS rank
+           FROM processed)
+SELECT decade, CAST(rank AS INTEGER) AS rank, title, year, imdb_id, imdb_rating FROM ranked WHERE rank <= 3"""
+
+# --- history -------------------------------------------------------------------------
+
+LATEST_CTE = """
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY imdb_id ORDER BY landed_at DESC, record_id DESC) AS rn,
+      COUNT(*) OVER (PARTITION BY imdb_id) AS versions
+    FROM processed WHERE imdb_id IS NOT NULL) WHERE rn = 1
+)"""
+
+_LATEST_COLS = (
+    "imdb_id, record_id, landed_at, title, year, director, actors, country, primary_genre, runtime_minutes, "
+    "imdb_rating, imdb_votes, box_office_usd, decade, rating_category, popularity_tier"
+)
+
+LATEST_FILM_RECORDS = f"""{_PROCESSED},{LATEST_CTE}
+SELECT {_LATEST_COLS}, versions FROM latest"""
+
+ACTOR_APPEARANCES = f"""{_PROCESSED},{LATEST_CTE},
+credits AS (SELECT DISTINCT imdb_id, trim(part, {_WS}) AS actor, imdb_rating, year
+            FROM (SELECT imdb_id, unnest(string_split(actors, ', ')) AS part, imdb_rating, year
+                  FROM latest WHERE actors IS NOT NULL))
+SELECT actor, COUNT(*) AS films, {_mean('imdb_rating', 2)} AS avg_rating, MIN(year) AS first_year, MAX(year) AS last_year
+FROM credits WHERE actor <> '' AND actor <> 'N/A' GROUP BY actor"""
+
+BOX_OFFICE_BY_DECADE = f"""{_PROCESSED},{LATEST_CTE}
+SELECT decade, COUNT(*) AS films, SUM(box_office_usd) AS total_usd, SUM(box_office_usd) / COUNT(*) AS avg_usd,
+  MAX(box_office_usd) AS max_usd
+FROM latest WHERE box_office_usd IS NOT NULL GROUP BY decade"""
+
+TOP_GROSSING_DIRECTORS = f"""{_PROCESSED},{LATEST_CTE}
+SELECT director, COUNT(*) AS films, SUM(box_office_usd) AS total_usd FROM latest
+WHERE box_office_usd IS NOT NULL AND director IS NOT NULL AND director <> 'N/A'
+GROUP BY director ORDER BY total_usd DESC NULLS LAST, director ASC NULLS LAST LIMIT 10"""
+
+VOTE_GROWTH = f"""{_PROCESSED},
+voted AS (SELECT *, row_number() OVER (PARTITION BY imdb_id ORDER BY landed_at, record_id) AS up,
+                    row_number() OVER (PARTITION BY imdb_id ORDER BY landed_at DESC, record_id DESC) AS down,
+                    COUNT(*) OVER (PARTITION BY imdb_id) AS n
+          FROM processed WHERE imdb_id IS NOT NULL AND imdb_votes IS NOT NULL),
+f AS (SELECT * FROM voted WHERE up = 1 AND n >= 2),
+l AS (SELECT * FROM voted WHERE down = 1 AND n >= 2)
+SELECT f.imdb_id, f.imdb_votes AS first_votes, l.imdb_votes AS last_votes,
+  CAST(l.imdb_votes AS BIGINT) - f.imdb_votes AS vote_change, f.imdb_rating AS first_rating, l.imdb_rating AS last_rating,
+  CAST((epoch_us(l.landed_at) - epoch_us(f.landed_at)) // 86400000000 AS INTEGER) AS days_between
+FROM f JOIN l ON f.imdb_id = l.imdb_id"""
+
+SNAPSHOT_DIFF = f"""{_PROCESSED},
+snap1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY imdb_id ORDER BY landed_at DESC, record_id DESC) AS rn
+          FROM processed WHERE imdb_id IS NOT NULL AND landed_at < TIMESTAMPTZ '2025-01-01 00:00:00+00') WHERE rn = 1),
+snap2 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY imdb_id ORDER BY landed_at DESC, record_id DESC) AS rn
+          FROM processed WHERE imdb_id IS NOT NULL AND landed_at < TIMESTAMPTZ '2025-07-01 00:00:00+00') WHERE rn = 1)
+SELECT s2.imdb_id, CASE WHEN s1.imdb_id IS NULL THEN 'added' ELSE 'changed' END AS change,
+  s1.imdb_rating AS old_rating, s2.imdb_rating AS new_rating, s1.imdb_votes AS old_votes, s2.imdb_votes AS new_votes
+FROM snap2 s2 LEFT JOIN snap1 s1 ON s1.imdb_id = s2.imdb_id
+WHERE s1.imdb_id IS NULL OR s1.imdb_rating IS DISTINCT FROM s2.imdb_rating OR s1.imdb_votes IS DISTINCT FROM s2.imdb_votes"""
+
+# --- scores and audience over current records ---------------------------------------
+
+ENRICHED_CTE = f"""
+normalized AS ({NORMALIZE_EXTERNAL_SCORES}),
+latest_scores AS (
+  SELECT imdb_id, source, score_100 FROM (
+    SELECT *, row_number() OVER (PARTITION BY imdb_id, source ORDER BY fetched_at DESC, score_id DESC) AS rn
+    FROM normalized WHERE score_100 IS NOT NULL) WHERE rn = 1
+),
+pivoted AS (
+  SELECT imdb_id,
+    MAX(score_100) FILTER (WHERE source = 'Festival Jury') AS festival_jury,
+    MAX(score_100) FILTER (WHERE source = 'Audience Meter') AS audience_meter,
+    MAX(score_100) FILTER (WHERE source = 'Critic Consensus') AS critic_consensus
+  FROM latest_scores GROUP BY imdb_id
+),
+enriched AS (
+  SELECT l.imdb_id, l.title, l.imdb_rating, CAST(CAST(l.imdb_rating AS DECIMAL(18,6)) * 10 AS DOUBLE) AS catalog_score,
+    p.festival_jury, p.audience_meter, p.critic_consensus,
+    CASE WHEN (p.festival_jury IS NOT NULL)::INT + (p.audience_meter IS NOT NULL)::INT + (p.critic_consensus IS NOT NULL)::INT > 0
+         THEN (0.0 + coalesce(p.festival_jury, 0.0) + coalesce(p.audience_meter, 0.0) + coalesce(p.critic_consensus, 0.0))
+              / ((p.festival_jury IS NOT NULL)::INT + (p.audience_meter IS NOT NULL)::INT + (p.critic_consensus IS NOT NULL)::INT)
+    END AS external_mean
+  FROM latest l LEFT JOIN pivoted p ON l.imdb_id = p.imdb_id
+)"""
+
+ENRICH_EXTERNAL_SCORES = f"""{_PROCESSED},{LATEST_CTE},{ENRICHED_CTE}
+SELECT * FROM enriched"""
+
+CRITIC_GAP = f"""{_PROCESSED},{LATEST_CTE},{ENRICHED_CTE}
+SELECT imdb_id, title, catalog_score, external_mean, catalog_score - external_mean AS gap FROM enriched
+WHERE external_mean IS NOT NULL AND imdb_rating IS NOT NULL
+ORDER BY abs(catalog_score - external_mean) DESC NULLS LAST, imdb_id ASC NULLS LAST LIMIT 20"""
+
+VIEWER_VS_CATALOG = f"""{_PROCESSED},{LATEST_CTE},{CURRENT_RATINGS_CTE},
+stats AS (SELECT imdb_id, COUNT(*) AS viewers, AVG(stars) AS mean_stars FROM current GROUP BY imdb_id)
+SELECT s.imdb_id, l.title, l.imdb_rating, s.viewers, s.mean_stars, s.mean_stars - l.imdb_rating AS diff
+FROM stats s JOIN latest l ON s.imdb_id = l.imdb_id WHERE l.imdb_rating IS NOT NULL"""
+
+# --- ingest state ----------------------------------------------------------------------
+
+LATEST_OUTCOME_PER_TITLE = f"""WITH {OUTCOMES_CTE},
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_title ORDER BY requested_at DESC, request_id DESC) AS rn
+         FROM outcomes) WHERE rn = 1),
+counts AS (SELECT request_title, COUNT(*) AS requests, COUNT(*) FILTER (WHERE status = 'found') AS found
+           FROM outcomes GROUP BY request_title)
+SELECT c.request_title, c.requests, c.found, l.status AS last_status, l.reason AS last_reason,
+  l.requested_at AS last_requested_at
+FROM counts c JOIN last l ON c.request_title IS NOT DISTINCT FROM l.request_title"""
+
+RESUME_INGEST = f"""WITH {OUTCOMES_CTE},
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_title ORDER BY requested_at DESC, request_id DESC) AS rn
+         FROM outcomes) WHERE rn = 1),
+counts AS (SELECT request_title, COUNT(*) AS attempts,
+             bool_or(status IN ('found', 'not_found')) AS answered FROM outcomes GROUP BY request_title)
+SELECT c.request_title, c.attempts, l.request_id AS last_request_id, l.reason AS last_reason
+FROM counts c JOIN last l ON c.request_title IS NOT DISTINCT FROM l.request_title WHERE NOT c.answered"""
+
+ERROR_REASONS_BY_DAY = f"""WITH {OUTCOMES_CTE}
+SELECT CAST(timezone('UTC', coalesce(fetched_at, requested_at)) AS DATE) AS day, status, reason, COUNT(*) AS requests
+FROM outcomes WHERE status <> 'found' GROUP BY 1, 2, 3"""

@@ -38,6 +38,33 @@ CASES = {
     "viewer_profiles": (audience_jobs.viewer_profiles, R.VIEWER_PROFILES),
     "unknown_film_ratings": (audience_jobs.unknown_film_ratings, R.UNKNOWN_FILM_RATINGS),
     "normalize_external_scores": (audience_jobs.normalize_external_scores, R.NORMALIZE_EXTERNAL_SCORES),
+    "scan_json_lines": (quality_jobs.scan_lines, R.SCAN_JSON_LINES),
+    "clean_fields": (quality_jobs.clean, R.CLEAN_FIELDS),
+    "derive_dimensions": (quality_jobs.dimensions, R.DERIVE_DIMENSIONS),
+    "quality_rules": (quality_jobs.quality_rules, R.QUALITY_RULES),
+    "quarantine_records": (quality_jobs.quarantine_records, R.QUARANTINE_RECORDS),
+    "series_year_ranges": (quality_jobs.series_year_ranges, R.SERIES_YEAR_RANGES),
+    "late_files": (quality_jobs.late_files, R.LATE_FILES),
+    "duplicate_landings": (quality_jobs.duplicate_landings, R.DUPLICATE_LANDINGS),
+    "column_profile": (quality_jobs.column_profile, R.COLUMN_PROFILE),
+    "director_careers": (catalog_reports.director_careers, R.DIRECTOR_CAREERS),
+    "genre_pairs": (catalog_reports.genre_pairs, R.GENRE_PAIRS),
+    "releases_by_month": (catalog_reports.releases_by_month, R.RELEASES_BY_MONTH),
+    "metascore_vs_rating": (catalog_reports.metascore_vs_rating, R.METASCORE_VS_RATING),
+    "box_office_vs_rating": (catalog_reports.box_office_vs_rating, R.BOX_OFFICE_VS_RATING),
+    "top_rated_per_decade": (catalog_reports.top_rated_per_decade, R.TOP_RATED_PER_DECADE),
+    "latest_film_records": (catalog_reports.latest_film_records, R.LATEST_FILM_RECORDS),
+    "actor_appearances": (catalog_reports.actor_appearances, R.ACTOR_APPEARANCES),
+    "box_office_by_decade": (catalog_reports.box_office_by_decade, R.BOX_OFFICE_BY_DECADE),
+    "top_grossing_directors": (catalog_reports.top_grossing_directors, R.TOP_GROSSING_DIRECTORS),
+    "vote_growth": (catalog_reports.vote_growth, R.VOTE_GROWTH),
+    "snapshot_diff": (catalog_reports.snapshot_diff, R.SNAPSHOT_DIFF),
+    "enrich_external_scores": (audience_jobs.enrich_external_scores, R.ENRICH_EXTERNAL_SCORES),
+    "critic_gap": (audience_jobs.critic_gap, R.CRITIC_GAP),
+    "viewer_vs_catalog": (audience_jobs.viewer_vs_catalog, R.VIEWER_VS_CATALOG),
+    "latest_outcome_per_title": (ingest_jobs.latest_outcome_per_title, R.LATEST_OUTCOME_PER_TITLE),
+    "resume_ingest": (ingest_jobs.resume_ingest, R.RESUME_INGEST),
+    "error_reasons_by_day": (ingest_jobs.error_reasons_by_day, R.ERROR_REASONS_BY_DAY),
 }
 
 TABLES = ("movie_records", "title_requests", "api_responses", "viewer_ratings", "external_scores")

@@ -12,7 +12,7 @@ import pytest
 from reelhouse.operators.refine import processed_rows
 from reelhouse.sources.raw_zone import RAW_FIELDS, scan_json_lines
 
-WS = " \t\n\r\f\v "
+WS = " \t\n\r\f\v\u00a0"
 INT_RE = re.compile(r"^[ \t\n\x0b\f\r]*([+-]?[0-9]+)(?:\.[0-9]*)?[ \t\n\x0b\f\r]*$")
 DEC_RE = re.compile(r"^[ \t\n\x0b\f\r]*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[ \t\n\x0b\f\r]*$")
 
@@ -49,7 +49,7 @@ def lenient_int(t):
 def lenient_double(t):
     if t is None or not DEC_RE.match(t):
         return None
-    return float(t.strip(" \t\n\r\f\v "))
+    return float(t.strip(" \t\n\r\f\v"))
 
 
 def processed(raw):
