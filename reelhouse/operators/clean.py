@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.functions.cached import per_context
 from reelhouse.functions.text import lenient_double, lenient_int, split_list
 
 # Raw text fields copied unchanged, as (processed name, raw JSON name).
@@ -42,6 +43,7 @@ def parse_box_office(c: Column) -> Column:
     return F.when(c.isNotNull() & (c != "N/A"), lenient_double(F.translate(c, "$,", "")))
 
 
+@per_context
 def cleaned_columns() -> dict[str, Column]:
     typed = {
         "year": lenient_int(F.col("Year")),

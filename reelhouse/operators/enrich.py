@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.functions.cached import per_context
+
 # Rating categories: lowest rating of each label, tested from the top; the rest is 'Below Average'.
 RATING_CATEGORIES = ((8.5, "Masterpiece"), (7.5, "Great"), (6.5, "Good"), (5.0, "Average"))
 RATING_FALLBACK = "Below Average"
@@ -39,6 +41,7 @@ def below_fold(c: Column, thresholds, fallback: str) -> Column:
     return out.otherwise(F.lit(fallback))
 
 
+@per_context
 def derived_columns() -> dict[str, Column]:
     year = F.col("year")
     minutes = F.col("runtime_minutes")

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.functions.cached import per_context
 from reelhouse.operators.clean import clean_fields
 from reelhouse.operators.enrich import with_dimensions
 from reelhouse.sources.processed_store import PROCESSED_COLUMNS
@@ -20,6 +21,7 @@ from reelhouse.sources.raw_zone import scan_json_lines
 REQUIRED_FIELDS = ("title", "year", "imdb_rating")
 
 
+@per_context
 def is_complete() -> Column:
     """A cleaned row the refresh keeps: title, year and rating all parsed."""
     cond = F.lit(True)

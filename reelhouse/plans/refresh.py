@@ -110,7 +110,10 @@ def refresh_processed(
 
 
 def raw_to_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh the processed table (and its quarantine) from every ``movie_records`` line and read it back."""
-    lines = read_table(spark, tables_dir, "movie_records").select("record_id", "source_file", "line")
-    root = job_dir(spark, "raw_to_processed")
-    return refresh_processed(spark, lines, f"{root}/processed", quarantine_path=f"{root}/quarantine").table
+    """Refresh the processed table from every ``movie_records`` line and read it back.
+
+    The quarantine of dropped lines is written beside it by the quarantine job,
+    so this refresh parses each line once.
+    """
+    lines = read_table(spark, tables_dir, "movie_records").select("line")
+    return refresh_processed(spark, lines, f"{job_dir(spark, 'raw_to_processed')}/processed").table

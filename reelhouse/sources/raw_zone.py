@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelhouse.functions.cached import per_context
 from reelhouse.functions.text import BYTE_ORDER_MARK, strip_ws
 
 # The top-level members of a film object that the raw scan exposes, by their JSON names.
@@ -55,7 +56,12 @@ def member_text(parsed: Column, name: str) -> Column:
 
 
 def non_blank(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    return lines.where(strip_ws(F.col(line_col)) != "")
+    return lines.where(_non_blank(line_col))
+
+
+@per_context
+def _non_blank(line_col: str) -> Column:
+    return strip_ws(F.col(line_col)) != ""
 
 
 def scan_json_lines(
@@ -70,15 +76,19 @@ def scan_json_lines(
     landing time, file).  Blank lines give no row; repeated lines give
     repeated rows.
     """
-    body = json_text(F.col(line_col))
-    staged = non_blank(lines, line_col).select(*keep, body.alias("_text")).select(
-        *keep, "_text", parsed_once(F.col("_text")).alias("_v")
-    )
+    text, parsed, field_cols = _scan_columns(line_col, tuple(fields))
+    staged = non_blank(lines, line_col).select(*keep, text).select(*keep, "_text", parsed)
+    return staged.select(*keep, *field_cols)
+
+
+@per_context
+def _scan_columns(line_col: str, fields: tuple[str, ...]):
     ok = is_json_object(F.col("_text"), F.col("_v"))
-    return staged.select(
-        *keep,
-        *[F.when(ok, member_text(F.col("_v"), f)).alias(f) for f in fields],
-        ok.alias("parse_ok"),
+    field_cols = [F.when(ok, member_text(F.col("_v"), f)).alias(f) for f in fields]
+    return (
+        json_text(F.col(line_col)).alias("_text"),
+        parsed_once(F.col("_text")).alias("_v"),
+        [*field_cols, ok.alias("parse_ok")],
     )
 
 
