@@ -58,9 +58,14 @@ def costar_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similar_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten most similar films per film; current ratings are staged once since sizing and the product both read them."""
     from reelhouse.operators.similarity import similar_films as neighbours
+    from reelhouse.sources.staging import Staging
 
-    return neighbours(audience.current_ratings(_ratings(spark, tables_dir)))
+    current = Staging(spark, "similar_films").write(
+        audience.current_ratings(_ratings(spark, tables_dir)).select("viewer_id", "imdb_id", "stars"), "current"
+    )
+    return neighbours(current)
 
 
 @dataclass
