@@ -41,9 +41,11 @@ _FIELDS = (
 )
 _FIELD_SQL = ",\n    ".join(f"json_extract_string(j, '$.{f}') AS \"{f}\"" for f in _FIELDS)
 
-SCANNED_LINES_CTE = f"""
+def _scanned_cte(source: str) -> str:
+    """Scanned raw lines of ``source`` (a relation with record_id, landed_at, source_file, line)."""
+    return f"""
 raw_trim AS (
-  SELECT record_id, landed_at, source_file, line, trim(line, {_WS}) AS t0 FROM movie_records
+  SELECT record_id, landed_at, source_file, line, trim(line, {_WS}) AS t0 FROM {source}
 ),
 raw_text AS (
   SELECT *, trim(CASE WHEN starts_with(t0, chr(65279)) THEN substr(t0, 2) ELSE t0 END, {_WS}) AS t
@@ -58,6 +60,9 @@ scanned AS (
   FROM raw_obj
 )"""
 
+
+SCANNED_LINES_CTE = _scanned_cte("movie_records")
+
 CLEANED_CTE = f"""
 cleaned AS (
   SELECT record_id, landed_at, source_file, line, parse_ok, "Year" AS raw_year, "Runtime" AS raw_runtime, "BoxOffice" AS raw_box_office,
@@ -564,3 +569,84 @@ FROM counts c JOIN last l ON c.request_title IS NOT DISTINCT FROM l.request_titl
 ERROR_REASONS_BY_DAY = f"""WITH {OUTCOMES_CTE}
 SELECT CAST(timezone('UTC', coalesce(fetched_at, requested_at)) AS DATE) AS day, status, reason, COUNT(*) AS requests
 FROM outcomes WHERE status <> 'found' GROUP BY 1, 2, 3"""
+
+
+# --- published tables and streams -------------------------------------------------
+
+_PROCESSED_COLUMNS = (
+    "title, year, rating_certification, released_date, runtime_minutes, genres, director, writer, actors, country, "
+    "language, awards, plot, imdb_rating, imdb_votes, imdb_id, metascore, box_office_usd, type, poster_url, decade, "
+    "runtime_hours, genre_count, primary_genre, rating_category, popularity_tier, era"
+)
+
+RAW_TO_PROCESSED = f"""{_PROCESSED}
+SELECT {_PROCESSED_COLUMNS} FROM processed"""
+
+STREAM_RECORDS_TO_PROCESSED = RAW_TO_PROCESSED
+
+DECADE_SLICE = f"""{_PROCESSED}
+SELECT {_PROCESSED_COLUMNS} FROM processed WHERE decade IN (1990, 2000)"""
+
+INCREMENTAL_LOAD = f"""{_PROCESSED},
+stored AS (SELECT * FROM processed WHERE landed_at < TIMESTAMPTZ '2025-07-01 00:00:00+00'),
+batch AS (SELECT * FROM processed WHERE landed_at >= TIMESTAMPTZ '2025-07-01 00:00:00+00')
+SELECT {_PROCESSED_COLUMNS}, 'stored' AS batch FROM stored
+UNION ALL
+SELECT {_PROCESSED_COLUMNS}, 'appended' AS batch FROM batch
+WHERE imdb_id IS NULL OR imdb_id NOT IN (SELECT imdb_id FROM stored WHERE imdb_id IS NOT NULL)"""
+
+UPSERT_LATEST = f"""{_PROCESSED},{LATEST_CTE}
+SELECT {_LATEST_COLS} FROM latest"""
+
+STREAM_LATEST_FILM_STATE = f"""{_PROCESSED},{LATEST_CTE}
+SELECT imdb_id, record_id, landed_at, title, year, imdb_rating, imdb_votes, decade, versions FROM latest"""
+
+STREAM_RATING_COUNTS = FILM_VIEWER_STATS
+
+REGISTER_TABLES = f"""{_PROCESSED}
+SELECT 'movies' AS table_name, (SELECT COUNT(*) FROM scanned) AS row_count, CAST(NULL AS INTEGER) AS partitions
+UNION ALL
+SELECT 'processed_movies', COUNT(*), CAST(COUNT(DISTINCT decade) AS INTEGER) FROM processed"""
+
+RUN_REPORTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, (SELECT COUNT(*) FROM ({sql})) AS result_rows"
+    for name, sql in (
+        ("top_rated", TOP_RATED), ("by_decade", BY_DECADE), ("best_directors", BEST_DIRECTORS),
+        ("popular_genres", POPULAR_GENRES), ("era_comparison", ERA_COMPARISON),
+        ("box_office_hits", BOX_OFFICE_HITS), ("popularity_score", POPULARITY_SCORE),
+    )
+)
+
+INGEST_TITLES = LOOKUP_OUTCOMES
+
+STREAM_INGEST_RESPONSES = f"""WITH {OUTCOMES_CTE}
+SELECT DISTINCT c.response_id, c.request_id, a.fetched_at, a.landed_at, a.body
+FROM classified c JOIN api_responses a ON a.response_id = c.response_id
+WHERE c.status = 'found'"""
+
+STREAM_TRENDING_FILMS = """
+WITH windows AS (
+  SELECT imdb_id, (floor(epoch(rated_at) / 21600) - k) * 21600 AS start_s
+  FROM viewer_ratings, range(0, 4) AS r(k)
+),
+counts AS (SELECT start_s, imdb_id, COUNT(*) AS ratings FROM windows GROUP BY start_s, imdb_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY start_s ORDER BY ratings DESC, imdb_id ASC) AS rank FROM counts)
+SELECT to_timestamp(start_s) AS window_start, to_timestamp(start_s + 86400) AS window_end,
+  CAST(rank AS INTEGER) AS rank, imdb_id, ratings
+FROM ranked WHERE rank <= 5"""
+
+_REFRESH_SOURCE = f"""(
+  SELECT record_id, landed_at, source_file, line FROM movie_records
+  UNION ALL
+  SELECT NULL, NULL, NULL, trim(a.body, {_WS}) FROM outcomes o JOIN api_responses a ON a.response_id = o.response_id
+  WHERE o.status = 'found'
+  QUALIFY row_number() OVER (PARTITION BY o.request_id ORDER BY a.fetched_at) = 1
+)"""
+
+REFRESH_ALL = f"""WITH {OUTCOMES_CTE},{_scanned_cte(_REFRESH_SOURCE)},{CLEANED_CTE},{PROCESSED_CTE}
+SELECT
+  (SELECT COUNT(*) FROM outcomes) AS requested,
+  (SELECT COUNT(*) FROM outcomes WHERE status = 'found') AS succeeded,
+  (SELECT COUNT(*) FROM outcomes WHERE status <> 'found') AS failed,
+  (SELECT COUNT(*) FROM scanned) AS rows_read,
+  (SELECT COUNT(*) FROM processed) AS rows_kept"""

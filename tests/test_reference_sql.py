@@ -7,7 +7,8 @@ import duckdb
 import pytest
 
 from reelhouse.operators import reference_sql as R
-from reelhouse.plans import audience_jobs, catalog_reports, ingest_jobs, publish, quality_jobs
+from reelhouse.plans import audience_jobs, catalog_reports, incremental, ingest_jobs, publish, quality_jobs, refresh
+from reelhouse.streaming import jobs as streams
 
 CASES = {
     "top_rated": (catalog_reports.top_rated, R.TOP_RATED),
@@ -65,12 +66,27 @@ CASES = {
     "latest_outcome_per_title": (ingest_jobs.latest_outcome_per_title, R.LATEST_OUTCOME_PER_TITLE),
     "resume_ingest": (ingest_jobs.resume_ingest, R.RESUME_INGEST),
     "error_reasons_by_day": (ingest_jobs.error_reasons_by_day, R.ERROR_REASONS_BY_DAY),
+    "raw_to_processed": (refresh.raw_to_processed, R.RAW_TO_PROCESSED),
+    "stream_records_to_processed": (streams.stream_records_to_processed, R.STREAM_RECORDS_TO_PROCESSED),
+    "decade_slice": (publish.decade_slice, R.DECADE_SLICE),
+    "incremental_load": (incremental.incremental_load, R.INCREMENTAL_LOAD),
+    "upsert_latest": (incremental.upsert_latest, R.UPSERT_LATEST),
+    "stream_latest_film_state": (streams.stream_latest_film_state, R.STREAM_LATEST_FILM_STATE),
+    "stream_rating_counts": (streams.stream_rating_counts, R.STREAM_RATING_COUNTS),
+    "register_tables": (publish.register_catalog, R.REGISTER_TABLES),
+    "run_reports": (publish.run_reports, R.RUN_REPORTS),
+    "ingest_titles": (ingest_jobs.ingest_titles, R.INGEST_TITLES),
+    "stream_ingest_responses": (streams.stream_ingest_responses, R.STREAM_INGEST_RESPONSES),
+    "stream_trending_films": (streams.stream_trending_films, R.STREAM_TRENDING_FILMS),
+    "refresh_all": (publish.refresh_all, R.REFRESH_ALL),
 }
 
 TABLES = ("movie_records", "title_requests", "api_responses", "viewer_ratings", "external_scores")
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if getattr(v, "tzinfo", None) is not None:
