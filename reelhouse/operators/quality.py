@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -153,7 +151,3 @@ def duplicate_landings(scanned: DataFrame) -> DataFrame:
         F.count_distinct("source_file").alias("files"),
     )
     return grouped.where(F.col("lines") > 1)
-
-
-def union_all(frames):
-    return reduce(lambda a, b: a.unionByName(b), frames)
