@@ -35,7 +35,12 @@ def cast_edges(films: DataFrame, column: str = "actors") -> tuple[DataFrame, Dat
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(v, c): each vertex labelled with the smallest vertex of its component."""
+    """(v, c): each vertex labelled with the smallest vertex of its component.
+
+    Each round carries a vertex's previous label along, so the written round
+    records whether the label changed and convergence is checked by scanning
+    that flag instead of joining two rounds.
+    """
     staging = Staging(vertices.sparkSession, "components")
     edges = staging.write(edges, "edges")
     labels = staging.round(
@@ -46,19 +51,24 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         1,
     )
     for i in range(max_rounds):
-        via_edges = edges.join(labels.withColumnRenamed("v", "dst"), "dst").select(F.col("src").alias("v"), "c")
-        relaxed = labels.unionByName(via_edges).groupBy("v").agg(F.min("c").alias("c"))
+        current = labels.select("v", "c")
+        via_edges = edges.join(current.withColumnRenamed("v", "dst"), "dst").select(
+            F.col("src").alias("v"), "c", F.lit(None).cast("string").alias("old")
+        )
+        relaxed = (
+            current.withColumn("old", F.col("c"))
+            .unionByName(via_edges)
+            .groupBy("v")
+            .agg(F.min("c").alias("c"), F.max("old").alias("old"))
+        )
         a, b = relaxed.alias("a"), relaxed.alias("b")
+        new_label = F.least(F.col("a.c"), F.coalesce(F.col("b.c"), F.col("a.c")))
         jumped = a.join(b, F.col("a.c") == F.col("b.v"), "left").select(
-            F.col("a.v").alias("v"), F.least(F.col("a.c"), F.coalesce(F.col("b.c"), F.col("a.c"))).alias("c")
-        )
-        new_labels = staging.round(jumped, i)
-        changed = (
-            new_labels.join(labels.withColumnRenamed("c", "old"), "v").where(F.col("c") != F.col("old")).limit(1).count()
+            F.col("a.v").alias("v"), new_label.alias("c"), (new_label != F.col("a.old")).alias("changed")
         )
-        labels = new_labels
-        if changed == 0:
-            return labels
+        labels = staging.round(jumped, i)
+        if labels.where("changed").limit(1).count() == 0:
+            return labels.select("v", "c")
     raise NoConvergence(f"labels still changing after {max_rounds} rounds")
 
 
