@@ -17,41 +17,50 @@ def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def film_viewer_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewers and their mean, lowest and highest current stars per film."""
     return audience.film_viewer_stats(_ratings(spark, tables_dir))
 
 
 def viewer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating events, films rated, mean stars and activity range per viewer."""
     return audience.viewer_profiles(_ratings(spark, tables_dir))
 
 
 def approx_viewers_per_film(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating rows and an estimate of distinct viewers per film."""
     return audience.approx_viewers_per_film(_ratings(spark, tables_dir))
 
 
 def viewer_vs_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewers' mean stars next to the catalogue rating, per film."""
     stats = audience.film_viewer_stats(_ratings(spark, tables_dir))
     return audience.viewer_vs_catalog(stats, latest_records(spark, tables_dir))
 
 
 def unknown_film_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings whose film id matches no film in the raw catalogue."""
     lines = read_table(spark, tables_dir, "movie_records").select("line")
     ids = scan_json_lines(lines, keep=(), fields=("imdbID",)).selectExpr("imdbID AS imdb_id")
     return audience.unknown_film_ratings(_ratings(spark, tables_dir), ids)
 
 
 def normalize_external_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Second-source scores parsed onto one 0-100 scale."""
     return scores.normalize_external_scores(read_table(spark, tables_dir, "external_scores"))
 
 
 def enrich_external_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current catalogue record with its latest second-source scores and their mean."""
     return scores.enrich_external_scores(latest_records(spark, tables_dir), normalize_external_scores(spark, tables_dir))
 
 
 def critic_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty films whose catalogue score and second-source mean differ the most."""
     return scores.critic_gap(enrich_external_scores(spark, tables_dir))
 
 
 def costar_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actors grouped into connected casts through chains of shared films."""
     from reelhouse.operators.graph import costar_components as components
 
     return components(latest_records(spark, tables_dir))
@@ -90,4 +99,5 @@ def recommend_with_report(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 
 def recommend_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten unrated films per active viewer from the bias model fitted on training ratings."""
     return recommend_with_report(spark, tables_dir).recommendations

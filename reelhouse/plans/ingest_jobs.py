@@ -19,6 +19,7 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def details(spark: SparkSession, tables_dir: str, with_body: bool = False) -> DataFrame:
+    """Every request with its chosen response's classification (bodies included when asked)."""
     requests, responses = _inputs(spark, tables_dir)
     return ingest.outcome_details(requests, responses, with_body)
 
@@ -47,10 +48,12 @@ def ingest_to_raw(requests: DataFrame, responses: DataFrame, raw_path: str) -> I
 
 
 def lookup_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One outcome per requested title: found, not_found or error, with the reason."""
     return ingest.lookup_outcomes(*_inputs(spark, tables_dir))
 
 
 def ingest_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classify every request, write found bodies to the raw zone as JSON Lines, return the outcomes."""
     from reelhouse.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
@@ -59,42 +62,52 @@ def ingest_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that yielded no film, with kind of failure and reason."""
     return ingest.reject_report(lookup_outcomes(spark, tables_dir))
 
 
 def ingest_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, successes and failures of the ingest."""
     return ingest.ingest_tally(lookup_outcomes(spark, tables_dir))
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcomes, timing and success rate per ingest run."""
     return ingest.run_summary(details(spark, tables_dir))
 
 
 def resume_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles the service never answered, to request again after a stopped run."""
     return ingest.resume_ingest(details(spark, tables_dir))
 
 
 def latest_outcome_per_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current lookup state of every requested title across runs."""
     return ingest.latest_outcome_per_title(details(spark, tables_dir))
 
 
 def title_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each found response is the film asked for: exact, case/space or different."""
     return ingest.title_mismatches(details(spark, tables_dir))
 
 
 def error_reasons_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed lookups per UTC day, kind and reason."""
     return ingest.error_reasons_by_day(details(spark, tables_dir))
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests answered more than once: retries versus identical repeated deliveries."""
     return ingest.duplicate_deliveries(read_table(spark, tables_dir, "api_responses"))
 
 
 def landing_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 99th-percentile fetch-to-landing delay per fetch day."""
     return ingest.landing_delay_quantiles(read_table(spark, tables_dir, "api_responses"))
 
 
 def new_titles_to_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested titles (normalised) not yet in the raw catalogue."""
     lines = read_table(spark, tables_dir, "movie_records").select("line")
     titles = scan_json_lines(lines, keep=(), fields=("Title",)).where("parse_ok").select("Title")
     return ingest.new_titles_to_fetch(read_table(spark, tables_dir, "title_requests"), titles)

@@ -35,6 +35,7 @@ class Published:
 
 
 def new_version(root: str) -> str:
+    """A fresh version folder for one refresh of the processed table."""
     return f"{root}/processed/version={uuid.uuid4().hex[:12]}"
 
 
@@ -82,6 +83,7 @@ def read_decades(spark: SparkSession, processed_path: str, decades: Iterable[int
 
 
 def decade_slice(spark: SparkSession, tables_dir: str, decades: Iterable[int] = DEFAULT_DECADES) -> DataFrame:
+    """Refresh the processed table, then read only the chosen decades' partitions."""
     lines = read_table(spark, tables_dir, "movie_records").select("line")
     out = f"{job_dir(spark, 'decade_slice')}/processed"
     refresh_processed(spark, lines, out)
@@ -100,6 +102,7 @@ def save_reports(spark: SparkSession, table: str, results_root: str) -> DataFram
 
 
 def run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish and register the tables, then run and save the seven shipped reports."""
     root = job_dir(spark, "catalog")
     publish(spark, tables_dir, root)
     return save_reports(spark, CatalogNames().processed_table, f"{root}/results")

@@ -34,14 +34,17 @@ def _records(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
 
 
 def scan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw film fields of every non-blank landed line, as text, with parse_ok."""
     return scan_json_lines(_records(spark, tables_dir, "record_id", "line"))
 
 
 def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed, renamed film columns of every scanned line."""
     return clean_fields(scan_lines(spark, tables_dir))
 
 
 def dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Derived dimensions of every cleaned line."""
     from reelhouse.operators.enrich import derive_dimensions
 
     return derive_dimensions(clean(spark, tables_dir))
@@ -56,6 +59,7 @@ def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows breaking each data-quality rule, with their share of all scanned rows."""
     return quality.quality_rules(checked_lines(_records(spark, tables_dir, "record_id", "line")))
 
 
@@ -70,38 +74,46 @@ def quarantine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL and literal 'N/A' counts of every processed column."""
     return quality.column_profile(processed(spark, tables_dir))
 
 
 def type_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records and kept rows per kind of title."""
     return quality.type_breakdown(checked_lines(_records(spark, tables_dir, "record_id", "line")).where("parse_ok"))
 
 
 def series_year_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series with year ranges, which the refresh drops, with start and end years."""
     return quality.series_year_ranges(checked_lines(_records(spark, tables_dir, "record_id", "line")))
 
 
 def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw files first landed more than a day after the date in their path."""
     return quality.late_files(_records(spark, tables_dir, "source_file", "landed_at"))
 
 
 def duplicate_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films landed more than once: lines, distinct line texts, landing range, files."""
     lines = _records(spark, tables_dir, "record_id", "source_file", "landed_at", "line")
     scanned = scan_json_lines(lines, keep=("source_file", "landed_at", "line"), fields=("imdbID",))
     return quality.duplicate_landings(scanned)
 
 
 def infer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level members of the raw objects with their inferred types and coverage."""
     return infer_raw_schema(_records(spark, tables_dir, "line"))
 
 
 def approx_distinct_films_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and an estimate of distinct films per decade."""
     return processed(spark, tables_dir).groupBy("decade").agg(
         F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("imdb_id", 0.01).alias("approx_films")
     )
 
 
 def approx_runtime_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate runtime quartiles per decade."""
     q = F.percentile_approx("runtime_minutes", [0.25, 0.5, 0.75], 10_000)
     return (
         processed(spark, tables_dir)

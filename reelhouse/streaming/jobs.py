@@ -179,12 +179,14 @@ def run_trending_counts(ratings: DataFrame, changelog_path: str, checkpoint: str
 # --- jobs over landed tables ---------------------------------------------------
 
 def stream_ingest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream landed responses and return every found delivery once, as appended to the raw zone."""
     root = run_dir(spark, "stream_ingest_responses")
     run_ingest_responses(table_stream(spark, tables_dir, "api_responses"), f"{root}/found", f"{root}/raw", f"{root}/checkpoint")
     return spark.read.schema(FOUND_SCHEMA).parquet(f"{root}/found").select(*FOUND_SCHEMA.fieldNames())
 
 
 def stream_outcome_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream landed responses and return hourly delivery counts per class by fetch time."""
     root = run_dir(spark, "stream_outcome_windows")
     run_outcome_windows(table_stream(spark, tables_dir, "api_responses"), f"{root}/deliveries", f"{root}/windows", f"{root}/checkpoint")
     return Changelog(f"{root}/windows").current(spark, ["window_start", "class"]).select(
@@ -193,12 +195,14 @@ def stream_outcome_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_records_to_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream raw lines into the decade-partitioned processed table and return it."""
     root = run_dir(spark, "stream_records_to_processed")
     run_records_to_processed(table_stream(spark, tables_dir, "movie_records"), f"{root}/processed", f"{root}/quarantine", f"{root}/checkpoint")
     return spark.read.schema(PROCESSED_SCHEMA).parquet(f"{root}/processed").select(*PROCESSED_COLUMNS)
 
 
 def stream_latest_film_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream raw lines, keep the newest processed row per film, and return the current table."""
     root = run_dir(spark, "stream_latest_film_state")
     run_latest_film_state(table_stream(spark, tables_dir, "movie_records"), f"{root}/films", f"{root}/checkpoint")
     return Changelog(f"{root}/films").current(spark, ["imdb_id"]).select(
@@ -207,6 +211,7 @@ def stream_latest_film_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream ratings, keep each viewer's current rating per film, and return per-film statistics."""
     root = run_dir(spark, "stream_rating_counts")
     run_current_ratings(table_stream(spark, tables_dir, "viewer_ratings"), f"{root}/ratings", f"{root}/checkpoint")
     current = Changelog(f"{root}/ratings").current(spark, ["viewer_id", "imdb_id"]).where(F.col("stars").isNotNull())
@@ -214,6 +219,7 @@ def stream_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_trending_films(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Stream ratings into sliding 24-hour windows and return the five most-rated films per window."""
     root = run_dir(spark, "stream_trending_films")
     run_trending_counts(table_stream(spark, tables_dir, "viewer_ratings"), f"{root}/counts", f"{root}/checkpoint")
     counts = Changelog(f"{root}/counts").current(spark, ["window_start", "window_end", "imdb_id"])
