@@ -46,7 +46,7 @@ def split_holdout(current: DataFrame, modulus: int = 10) -> tuple[DataFrame, Dat
     return current.where(~held), current.where(held)
 
 
-def fit_biases(train: DataFrame, staging: Staging, film_reg: float = 5.0, viewer_reg: float = 5.0, rounds: int = 4) -> BiasModel:
+def fit_biases(train: DataFrame, staging: Staging, film_reg: float = 5.0, viewer_reg: float = 5.0, rounds: int = 3) -> BiasModel:
     stars = F.col("stars").cast("double")
     mean = train.agg(F.avg(stars)).first()[0] or 0.0
     ratings = staging.write(train.select("viewer_id", "imdb_id", stars.alias("stars")), "training")
@@ -115,9 +115,7 @@ def global_rank(df: DataFrame, order, staging: Staging, name: str) -> DataFrame:
 def recommend(model: BiasModel, train: DataFrame, current: DataFrame, staging: Staging, k: int = 10) -> DataFrame:
     """Top k films per active viewer among training films the viewer has no current rating of."""
     films = model.film_offsets.select("imdb_id", "film_offset")
-    ranked = staging.write(
-        global_rank(films, (F.col("film_offset").desc(), F.col("imdb_id").asc()), staging, "films-sorted"), "films-ranked"
-    )
+    ranked = global_rank(films, (F.col("film_offset").desc(), F.col("imdb_id").asc()), staging, "films-sorted")
     active = train.groupBy("viewer_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_TRAINING_RATINGS)
     rated = current.select("viewer_id", "imdb_id").join(active.select("viewer_id"), "viewer_id", "left_semi")
     rated_ranked = rated.join(ranked.select("imdb_id"), "imdb_id", "left_semi")
