@@ -131,3 +131,15 @@ def test_costar_components_real_casts(spark, small_dir):
         members[find(n)].append(n)
     expect = {n: (min(ms), len(ms)) for ms in members.values() for n in ms}
     assert got == expect
+
+
+def test_global_rank_positions_are_exact(spark):
+    from reelhouse.operators.recommend import global_rank
+
+    # Made-up scores with ties, spread over many partitions.
+    rows = [(f"f{i:04d}", float((i * 37) % 101)) for i in range(1000)]
+    df = spark.createDataFrame(rows, "imdb_id string, film_offset double").repartition(13)
+    ranked = global_rank(df, (F.col("film_offset").desc(), F.col("imdb_id").asc()), Staging(spark, "test-rank"), "sorted")
+    got = [r["imdb_id"] for r in ranked.orderBy("position").collect()]
+    assert got == [f for f, _ in sorted(rows, key=lambda r: (-r[1], r[0]))]
+    assert sorted(r["position"] for r in ranked.select("position").collect()) == list(range(1, 1001))
