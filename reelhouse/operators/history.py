@@ -31,8 +31,7 @@ def latest_film_records(p: DataFrame, columns=LATEST_COLUMNS) -> DataFrame:
         p.where(F.col("imdb_id").isNotNull())
         .groupBy("imdb_id")
         .agg(_newest(*columns).alias("s"), F.count(F.lit(1)).alias("versions"))
-        .select("imdb_id", "s.landed_at", "s.record_id", *[f"s.{c}" for c in columns], "versions")
-        .select("imdb_id", "record_id", "landed_at", *columns, "versions")
+        .select("imdb_id", "s.record_id", "s.landed_at", *[f"s.{c}" for c in columns], "versions")
     )
 
 
