@@ -47,23 +47,27 @@ def publish_raw_zone(spark: SparkSession, tables_dir: str, root: str) -> str:
 
 
 def refresh_and_register(spark: SparkSession, raw_root: str, root: str, names: CatalogNames = CatalogNames(),
-                         quality_limits: dict[str, float] | None = None) -> Published:
-    """Refresh a new processed version (and its quarantine) from every raw line, then register both tables."""
+                         quality_limits: dict[str, float] | None = None, quarantine: bool = False) -> Published:
+    """Refresh a new processed version from every raw line, then register both tables.
+
+    With ``quarantine`` the dropped lines are also written beside the version
+    (this reads and parses the raw lines a second time).
+    """
     version = new_version(root)
     result = refresh_processed(
         spark, read_json_lines(spark, raw_root), version,
-        quality_limits=quality_limits, quarantine_path=f"{version}-quarantine",
+        quality_limits=quality_limits, quarantine_path=f"{version}-quarantine" if quarantine else None,
     )
     registered = register_tables(spark, raw_root, version, names)
     return Published(raw_root, version, result, registered)
 
 
 def publish(spark: SparkSession, tables_dir: str, root: str | None = None,
-            quality_limits: dict[str, float] | None = None) -> Published:
+            quality_limits: dict[str, float] | None = None, quarantine: bool = False) -> Published:
     """Land the raw zone, refresh a new processed version, and register both in the catalog."""
     root = root or job_dir(spark, "catalog")
     publish_raw_zone(spark, tables_dir, root)
-    return refresh_and_register(spark, f"{root}/raw", root, quality_limits=quality_limits)
+    return refresh_and_register(spark, f"{root}/raw", root, quality_limits=quality_limits, quarantine=quarantine)
 
 
 def register_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +117,7 @@ class StageFailed(RuntimeError):
 
 
 def refresh_all(spark: SparkSession, tables_dir: str, root: str | None = None,
-                quality_limits: dict[str, float] | None = None) -> DataFrame:
+                quality_limits: dict[str, float] | None = None, quarantine: bool = False) -> DataFrame:
     """Ingest, then refresh the processed table from the whole raw zone, then register.
 
     Stages run in order and the first failure stops the run.  The catalog keeps
@@ -133,7 +137,7 @@ def refresh_all(spark: SparkSession, tables_dir: str, root: str | None = None,
         version = new_version(root)
         refreshed = refresh_processed(
             spark, read_json_lines(spark, f"{root}/raw"), version,
-            quality_limits=quality_limits, quarantine_path=f"{version}-quarantine",
+            quality_limits=quality_limits, quarantine_path=f"{version}-quarantine" if quarantine else None,
         )
     except Exception as exc:
         raise StageFailed(f"refresh failed: {exc}") from exc
