@@ -17,6 +17,7 @@ from reelhouse.functions.responses import classify, is_found, json_line, with_pa
 from reelhouse.operators import audience
 from reelhouse.operators.quality import quarantine_reason
 from reelhouse.operators.clean import clean_fields
+from reelhouse.operators.enrich import with_dimensions
 from reelhouse.operators.refine import processed_rows
 from reelhouse.operators.topk import asc_last, top_k_per_group
 from reelhouse.session import run_dir
@@ -102,29 +103,51 @@ def run_outcome_windows(responses: DataFrame, deliveries_path: str, changelog_pa
 
 # --- refresh: raw lines to the processed table --------------------------------
 
-def run_records_to_processed(records: DataFrame, table_path: str, quarantine_path: str, checkpoint_root: str) -> None:
-    """Turn each landed line into a processed row (decade-partitioned file sink) or a quarantine row.
+STREAM_TABLE_SCHEMA = T.StructType(PROCESSED_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+
 
-    Both are stateless per-row plans written with Spark's exactly-once file
-    sink, which records committed files so a restart neither loses nor
-    repeats rows.
+def run_records_to_processed(records: DataFrame, table_path: str, quarantine_path: str, checkpoint_root: str) -> None:
+    """Turn each landed line into a processed row or a quarantine row, parsing it once.
+
+    Each micro-batch is parsed once and cached while both outputs are written:
+    processed rows into the decade-partitioned table (one ``batch=<id>`` folder
+    inside each decade, replaced by dynamic partition overwrite) and dropped
+    lines, with their reason, into the quarantine's ``batch=<id>`` folder.  A
+    replayed batch rewrites exactly its own folders, so a restart neither
+    loses nor repeats rows.
     """
-    kept = processed_rows(records.select("line"))
-    run_to_end(
-        kept.writeStream.format("parquet").option("path", table_path).partitionBy(PARTITION_COLUMN)
-        .option("checkpointLocation", f"{checkpoint_root}/processed").trigger(availableNow=True).start()
-    )
     scanned = scan_json_lines(records, keep=("record_id", "source_file", "line"))
-    checked = clean_fields(scanned, keep=("record_id", "source_file", "line", "parse_ok"))
-    dropped = checked.withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull()).select(
-        "record_id", "source_file", "line", "reason"
-    )
+    checked = with_dimensions(clean_fields(scanned, keep=("record_id", "source_file", "line", "parse_ok")))
+    staged = checked.withColumn("reason", quarantine_reason())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            kept = batch.where(F.col("reason").isNull()).select(*PROCESSED_COLUMNS).withColumn("batch", F.lit(batch_id))
+            (
+                kept.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(PARTITION_COLUMN, "batch")
+                .parquet(table_path)
+            )
+            dropped = batch.where(F.col("reason").isNotNull()).select("record_id", "source_file", "line", "reason")
+            dropped.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
     run_to_end(
-        dropped.writeStream.format("parquet").option("path", quarantine_path)
-        .option("checkpointLocation", f"{checkpoint_root}/quarantine").trigger(availableNow=True).start()
+        staged.writeStream.foreachBatch(write)
+        .option("checkpointLocation", f"{checkpoint_root}/refresh").trigger(availableNow=True).start()
     )
 
 
+def read_stream_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The processed rows the streaming refresh has written (its batch folders hidden)."""
+    part = [f for f in STREAM_TABLE_SCHEMA.fields if f.name in (PARTITION_COLUMN, "batch")]
+    rest = [f for f in STREAM_TABLE_SCHEMA.fields if f.name not in (PARTITION_COLUMN, "batch")]
+    return spark.read.schema(T.StructType(rest + part)).parquet(table_path).select(*PROCESSED_COLUMNS)
+
+
 # --- upsert: one current row per film ----------------------------------------
 
 STATE_COLUMNS = ("title", "year", "imdb_rating", "imdb_votes", "decade")
@@ -198,7 +221,7 @@ def stream_records_to_processed(spark: SparkSession, tables_dir: str) -> DataFra
     """Stream raw lines into the decade-partitioned processed table and return it."""
     root = run_dir(spark, "stream_records_to_processed")
     run_records_to_processed(table_stream(spark, tables_dir, "movie_records"), f"{root}/processed", f"{root}/quarantine", f"{root}/checkpoint")
-    return spark.read.schema(PROCESSED_SCHEMA).parquet(f"{root}/processed").select(*PROCESSED_COLUMNS)
+    return read_stream_table(spark, f"{root}/processed")
 
 
 def stream_latest_film_state(spark: SparkSession, tables_dir: str) -> DataFrame:

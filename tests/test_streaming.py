@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from reelhouse.operators import audience
 from reelhouse.operators.history import latest_film_records
 from reelhouse.operators.refine import processed_rows
-from reelhouse.sources.processed_store import PROCESSED_COLUMNS, PROCESSED_SCHEMA
 from reelhouse.streaming import jobs
 from reelhouse.streaming.changelog import Changelog
 from reelhouse.streaming.sources import table_stream
@@ -40,7 +39,7 @@ def test_records_to_processed_with_restart(spark, small_dir, scratch):
     for part in ("part=002", "part=003"):
         shutil.move(os.path.join(staged, part), os.path.join(landing, part))
     jobs.run_records_to_processed(table_stream(spark, landing, "movie_records"), out, quarantine, ckpt)
-    got = spark.read.schema(PROCESSED_SCHEMA).parquet(out).select(*PROCESSED_COLUMNS)
+    got = jobs.read_stream_table(spark, out)
     lines = spark.read.parquet(f"{small_dir}/movie_records.parquet")
     expect = processed_rows(lines.select("line"))
     assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
