@@ -153,8 +153,33 @@ def read_stream_table(spark: SparkSession, table_path: str) -> DataFrame:
 STATE_COLUMNS = ("title", "year", "imdb_rating", "imdb_votes", "decade")
 
 
-def run_latest_film_state(records: DataFrame, changelog_path: str, checkpoint: str) -> None:
-    """Keep the newest processed row of each film (by landing time, then line key) as streaming state."""
+FILM_STATE_SCHEMA = T.StructType([
+    T.StructField("imdb_id", T.StringType()),
+    T.StructField("record_id", T.LongType()),
+    T.StructField("landed_at", T.TimestampType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("imdb_rating", T.DoubleType()),
+    T.StructField("imdb_votes", T.IntegerType()),
+    T.StructField("decade", T.IntegerType()),
+    T.StructField("versions", T.LongType()),
+])
+
+
+def run_latest_film_state(records: DataFrame, table_path: str, checkpoint: str) -> None:
+    """Keep the newest processed row of each film as streaming state and upsert it into a film table.
+
+    The state (one row per film, by landing time then line key, with its
+    version count) is aggregated by Spark; each micro-batch's changed films
+    are merged into the one-row-per-film table at ``table_path`` by film id,
+    rewriting only the decade folders they touch.  Merging the same batch
+    again gives the same table, so replays after a restart are harmless.
+    """
+    from reelhouse.plans.incremental import merge_latest
+    from reelhouse.session import ensure_checkpoint_dir
+
+    spark = records.sparkSession
+    ensure_checkpoint_dir(spark)
     rows = processed_rows(records.select("record_id", "landed_at", "line"), carry=("record_id", "landed_at"))
     state = (
         rows.where(F.col("imdb_id").isNotNull())
@@ -162,13 +187,41 @@ def run_latest_film_state(records: DataFrame, changelog_path: str, checkpoint: s
         .agg(F.max(F.struct("landed_at", "record_id", *STATE_COLUMNS)).alias("s"), F.count(F.lit(1)).alias("versions"))
         .select("imdb_id", "s.record_id", "s.landed_at", *[f"s.{c}" for c in STATE_COLUMNS], "versions")
     )
-    log = Changelog(changelog_path)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        updates = batch.select(*FILM_STATE_SCHEMA.fieldNames())
+        if _has_table(spark, table_path):
+            merge_latest(spark, updates, table_path, FILM_STATE_SCHEMA)
+        else:
+            write_film_table(updates, table_path)
+
     run_to_end(
-        state.writeStream.outputMode("update").foreachBatch(log.write_batch)
+        state.writeStream.outputMode("update").foreachBatch(upsert)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
 
 
+def _has_table(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except Exception:
+        return False
+
+
+def write_film_table(films: DataFrame, path: str) -> None:
+    from reelhouse.sources.processed_store import write_partitioned
+
+    write_partitioned(films.checkpoint(), path)
+
+
+def read_film_table(spark: SparkSession, path: str) -> DataFrame:
+    """The one-row-per-film table the streaming upsert maintains."""
+    from reelhouse.sources.processed_store import read_partitioned
+
+    return read_partitioned(spark, path, FILM_STATE_SCHEMA)
+
+
 # --- ratings: current rating per viewer and film ------------------------------
 
 def run_current_ratings(ratings: DataFrame, changelog_path: str, checkpoint: str) -> None:
@@ -228,9 +281,7 @@ def stream_latest_film_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream raw lines, keep the newest processed row per film, and return the current table."""
     root = run_dir(spark, "stream_latest_film_state")
     run_latest_film_state(table_stream(spark, tables_dir, "movie_records"), f"{root}/films", f"{root}/checkpoint")
-    return Changelog(f"{root}/films").current(spark, ["imdb_id"]).select(
-        "imdb_id", "record_id", "landed_at", *STATE_COLUMNS, "versions"
-    )
+    return read_film_table(spark, f"{root}/films")
 
 
 def stream_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

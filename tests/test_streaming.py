@@ -51,9 +51,9 @@ def test_records_to_processed_with_restart(spark, small_dir, scratch):
 def test_latest_film_state_matches_batch(spark, small_dir, scratch):
     landing = os.path.join(scratch, "landing")
     split_landing(spark, small_dir, "movie_records", landing, 3)
-    log = os.path.join(scratch, "films")
-    jobs.run_latest_film_state(table_stream(spark, landing, "movie_records"), log, os.path.join(scratch, "ckpt"))
-    got = Changelog(log).current(spark, ["imdb_id"])
+    table = os.path.join(scratch, "films")
+    jobs.run_latest_film_state(table_stream(spark, landing, "movie_records"), table, os.path.join(scratch, "ckpt"))
+    got = jobs.read_film_table(spark, table)
     lines = spark.read.parquet(f"{small_dir}/movie_records.parquet").select("record_id", "landed_at", "line")
     expect = latest_film_records(processed_rows(lines, carry=("record_id", "landed_at"))).select(*got.columns)
     assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
