@@ -66,13 +66,15 @@ def run_ingest_responses(responses: DataFrame, table_path: str, raw_path: str, c
 # --- live outcome health ------------------------------------------------------
 
 def run_outcome_windows(responses: DataFrame, deliveries_path: str, changelog_path: str, checkpoint_root: str,
-                        allowed_lateness: str = "2 hours") -> None:
+                        allowed_lateness: str = "2 hours", closed_path: str | None = None) -> None:
     """Hourly counts of delivery classes by fetch time.
 
     Stage one drops identical repeated deliveries into a deliveries folder
     (exactly-once file sink); stage two streams that folder, drops rows later
-    than the watermark on fetch time, and keeps per-window counts, writing each
-    batch's updated windows to a changelog.
+    than the watermark on fetch time, and keeps per-window counts.  Closed
+    windows are emitted once, when their end passes the watermark, to
+    ``closed_path`` (append mode); every batch's updated windows, open ones
+    included, go to a changelog whose newest row per window is the live count.
     """
     distinct = responses.withWatermark("landed_at", "1 hour").dropDuplicates(["response_id", "landed_at"])
     parsed = with_parsed_body(distinct)
@@ -99,6 +101,11 @@ def run_outcome_windows(responses: DataFrame, deliveries_path: str, changelog_pa
         counts.writeStream.outputMode("update").foreachBatch(log.write_batch)
         .option("checkpointLocation", f"{checkpoint_root}/windows").trigger(availableNow=True).start()
     )
+    if closed_path:
+        run_to_end(
+            counts.writeStream.outputMode("append").format("parquet").option("path", closed_path)
+            .option("checkpointLocation", f"{checkpoint_root}/closed").trigger(availableNow=True).start()
+        )
 
 
 # --- refresh: raw lines to the processed table --------------------------------
@@ -264,7 +271,10 @@ def stream_ingest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_outcome_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream landed responses and return hourly delivery counts per class by fetch time."""
     root = run_dir(spark, "stream_outcome_windows")
-    run_outcome_windows(table_stream(spark, tables_dir, "api_responses"), f"{root}/deliveries", f"{root}/windows", f"{root}/checkpoint")
+    run_outcome_windows(
+        table_stream(spark, tables_dir, "api_responses"), f"{root}/deliveries", f"{root}/windows", f"{root}/checkpoint",
+        closed_path=f"{root}/closed",
+    )
     return Changelog(f"{root}/windows").current(spark, ["window_start", "class"]).select(
         "window_start", "window_end", "class", "deliveries"
     )

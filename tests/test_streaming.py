@@ -89,7 +89,8 @@ def test_outcome_windows_bounds(spark, small_dir, scratch):
     landing = os.path.join(scratch, "landing")
     split_landing(spark, small_dir, "api_responses", landing, 2)
     root = os.path.join(scratch, "w")
-    jobs.run_outcome_windows(table_stream(spark, landing, "api_responses"), f"{root}/d", f"{root}/log", f"{root}/ckpt")
+    jobs.run_outcome_windows(table_stream(spark, landing, "api_responses"), f"{root}/d", f"{root}/log", f"{root}/ckpt",
+                             closed_path=f"{root}/closed")
     got = {(r["window_start"], r["class"]): r["deliveries"] for r in Changelog(f"{root}/log").current(spark, ["window_start", "class"]).collect()}
     from reelhouse.functions.responses import classify
 
@@ -99,3 +100,5 @@ def test_outcome_windows_bounds(spark, small_dir, scratch):
     upper = {(r["w"], r["c"]): r["count"] for r in allrows.groupBy("w", "c").count().collect()}
     assert all(got[k] <= upper[k] for k in got)
     assert sum(got.values()) >= 0.9 * sum(upper.values())
+    closed = {(r["window_start"], r["class"]): r["deliveries"] for r in spark.read.parquet(f"{root}/closed").collect()}
+    assert all(closed[k] == got[k] for k in closed)
