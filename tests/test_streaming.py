@@ -102,3 +102,41 @@ def test_outcome_windows_bounds(spark, small_dir, scratch):
     assert sum(got.values()) >= 0.9 * sum(upper.values())
     closed = {(r["window_start"], r["class"]): r["deliveries"] for r in spark.read.parquet(f"{root}/closed").collect()}
     assert all(closed[k] == got[k] for k in closed)
+
+
+def _run_in_two_parts(landing, scratch, run):
+    """Run a stream over the first half of the landed files, then again after the rest land."""
+    staged = os.path.join(scratch, "later")
+    os.makedirs(staged, exist_ok=True)
+    parts = sorted(os.listdir(landing))
+    later = parts[len(parts) // 2:]
+    for part in later:
+        shutil.move(os.path.join(landing, part), os.path.join(staged, part))
+    run()
+    for part in later:
+        shutil.move(os.path.join(staged, part), os.path.join(landing, part))
+    run()
+
+
+def test_film_state_resumes_after_stop(spark, small_dir, scratch):
+    landing = os.path.join(scratch, "landing")
+    split_landing(spark, small_dir, "movie_records", landing, 4)
+    table, ckpt = os.path.join(scratch, "films"), os.path.join(scratch, "ckpt")
+    _run_in_two_parts(landing, scratch, lambda: jobs.run_latest_film_state(
+        table_stream(spark, landing, "movie_records"), table, ckpt))
+    got = jobs.read_film_table(spark, table)
+    lines = spark.read.parquet(f"{small_dir}/movie_records.parquet").select("record_id", "landed_at", "line")
+    expect = latest_film_records(processed_rows(lines, carry=("record_id", "landed_at"))).select(*got.columns)
+    assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
+
+
+def test_rating_counts_resume_after_stop(spark, small_dir, scratch):
+    landing = os.path.join(scratch, "landing")
+    split_landing(spark, small_dir, "viewer_ratings", landing, 4)
+    log, ckpt = os.path.join(scratch, "ratings"), os.path.join(scratch, "ckpt")
+    _run_in_two_parts(landing, scratch, lambda: jobs.run_current_ratings(
+        table_stream(spark, landing, "viewer_ratings"), log, ckpt))
+    current = Changelog(log).current(spark, ["viewer_id", "imdb_id"]).where(F.col("stars").isNotNull())
+    got = audience.film_stats(current)
+    expect = audience.film_viewer_stats(spark.read.parquet(f"{small_dir}/viewer_ratings.parquet")).select(*got.columns)
+    assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
