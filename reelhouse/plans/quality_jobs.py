@@ -105,6 +105,13 @@ def infer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return infer_raw_schema(_records(spark, tables_dir, "line"))
 
 
+def processed_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column names and types of the processed rows refreshed from the landed lines."""
+    from reelhouse.sources.schema_report import processed_schema_report
+
+    return processed_schema_report(spark, processed(spark, tables_dir).schema)
+
+
 def approx_distinct_films_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and an estimate of distinct films per decade."""
     return processed(spark, tables_dir).groupBy("decade").agg(

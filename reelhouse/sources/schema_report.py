@@ -46,7 +46,7 @@ def infer_raw_schema(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return grouped.select("field", data_type.alias("data_type"), "lines_present")
 
 
-def processed_schema_report(spark: SparkSession) -> DataFrame:
-    """The processed table's column names and types, in table order."""
-    rows = [(f.name, f.dataType.simpleString()) for f in PROCESSED_SCHEMA.fields]
+def processed_schema_report(spark: SparkSession, schema=PROCESSED_SCHEMA) -> DataFrame:
+    """Column names and types (lower-case DDL) of a processed table schema, in table order."""
+    rows = [(f.name, f.dataType.simpleString()) for f in schema.fields]
     return spark.createDataFrame(rows, "column_name string, data_type string")

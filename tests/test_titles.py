@@ -79,3 +79,10 @@ def test_infer_schema(spark, data_dir):
         expect[name] = (next(iter(ks)) if len(ks) == 1 and "other" not in ks else "string", n)
     got = {r["field"]: (r["data_type"], r["lines_present"]) for r in quality_jobs.infer_schema(spark, folder).collect()}
     assert got == expect
+
+
+def test_processed_schema_report(spark, small_dir):
+    rows = quality_jobs.processed_schema(spark, small_dir).collect()
+    assert len(rows) == 27
+    assert (rows[0]["column_name"], rows[0]["data_type"]) == ("title", "string")
+    assert ("genres", "array<string>") in [(r[0], r[1]) for r in rows]
