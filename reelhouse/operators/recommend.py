@@ -46,10 +46,14 @@ def split_holdout(current: DataFrame, modulus: int = 10) -> tuple[DataFrame, Dat
     return current.where(~held), current.where(held)
 
 
-def fit_biases(train: DataFrame, staging: Staging, film_reg: float = 5.0, viewer_reg: float = 5.0, rounds: int = 3) -> BiasModel:
+def fit_biases(train: DataFrame, staging: Staging, film_reg: float = 5.0, viewer_reg: float = 5.0, rounds: int = 3,
+               stage_input: bool = True) -> BiasModel:
+    """Fit mean, film and viewer offsets; ``stage_input=False`` when ``train`` already reads staged files."""
     stars = F.col("stars").cast("double")
     mean = train.agg(F.avg(stars)).first()[0] or 0.0
-    ratings = staging.write(train.select("viewer_id", "imdb_id", stars.alias("stars")), "training")
+    ratings = train.select("viewer_id", "imdb_id", stars.alias("stars"))
+    if stage_input:
+        ratings = staging.write(ratings, "training")
     viewer = None
     film = None
     for i in range(rounds):

@@ -91,7 +91,7 @@ def recommend_with_report(spark: SparkSession, tables_dir: str, k: int = 10) ->
     staging = Staging(spark, "recommend_films")
     current = staging.write(audience.current_ratings(_ratings(spark, tables_dir)), "current")
     train, holdout = recommend.split_holdout(current)
-    model = recommend.fit_biases(train, staging)
+    model = recommend.fit_biases(train, staging, stage_input=False)
     return Recommendations(
         recommend.recommend(model, train, current, staging, k),
         recommend.holdout_rmse(model, train, holdout),
