@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from reelhouse.operators.history import LATEST_COLUMNS, latest_film_records
 from reelhouse.operators.refine import processed_rows
-from reelhouse.session import ensure_checkpoint_dir, job_dir
+from reelhouse.session import ensure_checkpoint_dir, run_dir
 from reelhouse.sources.processed_store import PARTITION_COLUMN, PROCESSED_SCHEMA, read_partitioned, write_partitioned
 from reelhouse.sources.tables import read_table
 
@@ -40,7 +40,7 @@ def append_new_films(spark: SparkSession, batch: DataFrame, table_path: str) ->
 
 def incremental_load(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Store the rows landed before ``cutoff``, then append only new films landed from it on."""
-    path = f"{job_dir(spark, 'incremental_load')}/processed"
+    path = f"{run_dir(spark, 'incremental_load')}/processed"
     stored = processed_rows(_landed(spark, tables_dir, True, cutoff).select("line"))
     write_partitioned(stored.withColumn("batch", F.lit("stored")), path)
     batch = processed_rows(_landed(spark, tables_dir, False, cutoff).select("line"))
@@ -77,7 +77,7 @@ def merge_latest(spark: SparkSession, updates: DataFrame, table_path: str, schem
 def upsert_latest(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Current film table as of ``cutoff``, then merged with the records landed from it on."""
     ensure_checkpoint_dir(spark)
-    path = f"{job_dir(spark, 'upsert_latest')}/films"
+    path = f"{run_dir(spark, 'upsert_latest')}/films"
 
     def latest(before: bool) -> DataFrame:
         rows = processed_rows(_landed(spark, tables_dir, before, cutoff), carry=("record_id", "landed_at"))

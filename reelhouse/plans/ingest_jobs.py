@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.responses import FOUND
 from reelhouse.operators import ingest
-from reelhouse.session import job_dir
+from reelhouse.session import run_dir
 from reelhouse.sources.raw_zone import scan_json_lines
 from reelhouse.sources.tables import read_table
 
@@ -37,12 +37,11 @@ def ingest_to_raw(requests: DataFrame, responses: DataFrame, raw_path: str) -> I
 
     The outcomes (bodies included) are checkpointed once, so the written lines,
     the returned outcomes, the rejects and the tally all come from one
-    evaluation and agree with each other.  The raw folder is replaced.
+    evaluation and agree with each other.  ``raw_path`` must be a new folder;
+    the run's lines replace earlier ones by being published in their place.
     """
     full = ingest.outcome_details(requests, responses, with_body=True).checkpoint()
-    full.where(F.col("status") == FOUND).select(F.col("raw_line").alias("value")).write.mode(
-        "overwrite"
-    ).text(raw_path)
+    full.where(F.col("status") == FOUND).select(F.col("raw_line").alias("value")).write.mode("errorifexists").text(raw_path)
     outcomes = full.select(*ingest.OUTCOME_COLUMNS)
     return IngestResult(outcomes, raw_path, ingest.reject_report(outcomes), ingest.ingest_tally(outcomes))
 
@@ -58,7 +57,7 @@ def ingest_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ensure_checkpoint_dir(spark)
     requests, responses = _inputs(spark, tables_dir)
-    return ingest_to_raw(requests, responses, f"{job_dir(spark, 'ingest_titles')}/raw").outcomes
+    return ingest_to_raw(requests, responses, f"{run_dir(spark, 'ingest_titles')}/raw").outcomes
 
 
 def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators import reports
 from reelhouse.plans.ingest_jobs import ingest_to_raw
 from reelhouse.plans.refresh import RefreshResult, refresh_processed
-from reelhouse.session import ensure_checkpoint_dir, job_dir
+from reelhouse.session import ensure_checkpoint_dir, run_dir
 from reelhouse.sources.catalog import CatalogNames, register_tables
 from reelhouse.sources.processed_store import read_partitioned
 from reelhouse.sources.raw_zone import land_lines, read_json_lines
@@ -65,7 +65,7 @@ def refresh_and_register(spark: SparkSession, raw_root: str, root: str, names: C
 def publish(spark: SparkSession, tables_dir: str, root: str | None = None,
             quality_limits: dict[str, float] | None = None, quarantine: bool = False) -> Published:
     """Land the raw zone, refresh a new processed version, and register both in the catalog."""
-    root = root or job_dir(spark, "catalog")
+    root = root or run_dir(spark, "catalog")
     publish_raw_zone(spark, tables_dir, root)
     return refresh_and_register(spark, f"{root}/raw", root, quality_limits=quality_limits, quarantine=quarantine)
 
@@ -89,7 +89,7 @@ def read_decades(spark: SparkSession, processed_path: str, decades: Iterable[int
 def decade_slice(spark: SparkSession, tables_dir: str, decades: Iterable[int] = DEFAULT_DECADES) -> DataFrame:
     """Refresh the processed table, then read only the chosen decades' partitions."""
     lines = read_table(spark, tables_dir, "movie_records").select("line")
-    out = f"{job_dir(spark, 'decade_slice')}/processed"
+    out = f"{run_dir(spark, 'decade_slice')}/processed"
     refresh_processed(spark, lines, out)
     return read_decades(spark, out, decades)
 
@@ -100,14 +100,14 @@ def save_reports(spark: SparkSession, table: str, results_root: str) -> DataFram
     counts = []
     for name, report in reports.SHIPPED_REPORTS.items():
         path = f"{results_root}/{name}"
-        report(source).write.mode("overwrite").parquet(path)
+        report(source).write.mode("errorifexists").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "report string, result_rows long")
 
 
 def run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish and register the tables, then run and save the seven shipped reports."""
-    root = job_dir(spark, "catalog")
+    root = run_dir(spark, "catalog")
     publish(spark, tables_dir, root)
     return save_reports(spark, CatalogNames().processed_table, f"{root}/results")
 
@@ -124,7 +124,7 @@ def refresh_all(spark: SparkSession, tables_dir: str, root: str | None = None,
     pointing at the previous version until registration succeeds.
     """
     ensure_checkpoint_dir(spark)
-    root = root or job_dir(spark, "refresh_all")
+    root = root or run_dir(spark, "refresh_all")
     try:
         requests = read_table(spark, tables_dir, "title_requests")
         responses = read_table(spark, tables_dir, "api_responses")

@@ -66,9 +66,9 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the quarantine table next to the processed table and read it back."""
     from reelhouse.plans.refresh import write_quarantine
-    from reelhouse.session import job_dir
+    from reelhouse.session import run_dir
 
-    path = f"{job_dir(spark, 'raw_to_processed')}/quarantine"
+    path = f"{run_dir(spark, 'raw_to_processed')}/quarantine"
     write_quarantine(_records(spark, tables_dir, "record_id", "source_file", "line"), path)
     return spark.read.parquet(path)
 

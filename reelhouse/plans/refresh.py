@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators.clean import clean_fields
 from reelhouse.operators.quality import enforce_limits, quality_rules, quarantine_reason
 from reelhouse.operators.refine import processed_rows
-from reelhouse.session import job_dir
+from reelhouse.session import run_dir
 from reelhouse.sources.processed_store import read_partitioned, write_partitioned
 from reelhouse.sources.raw_zone import non_blank, scan_json_lines
 from reelhouse.sources.tables import read_table
@@ -70,7 +70,7 @@ def write_quarantine(lines: DataFrame, path: str) -> None:
         *[F.col(c) if c in cols else F.lit(None).cast(t).alias(c) for c, t in (("record_id", "bigint"), ("source_file", "string"))],
         "line", "reason",
     )
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
 
 
 def refresh_processed(
@@ -81,11 +81,13 @@ def refresh_processed(
     quality_limits: dict[str, float] | None = None,
     quarantine_path: str | None = None,
 ) -> RefreshResult:
-    """Replace the processed table at ``out_path`` with the rows of ``lines``.
+    """Write the processed rows of ``lines`` as a new table version at ``out_path``.
 
-    A rerun overwrites the whole folder, so decades absent from this run keep
-    no rows; a run that keeps nothing leaves an empty folder that still reads
-    back with all 27 columns.  With ``quality_limits`` the data-quality rules
+    ``out_path`` must be a new folder: a refresh replaces the previous table
+    by being published in its place (see ``plans.publish``), so decades absent
+    from this run keep no rows and a stopped run leaves the published table
+    untouched.  A run that keeps nothing leaves an empty folder that still
+    reads back with all 27 columns.  With ``quality_limits`` the data-quality rules
     are checked first and the refresh stops, writing nothing, when a rule's
     share of violations exceeds its limit.  With ``quarantine_path`` the
     dropped lines are written there with their reasons.
@@ -116,4 +118,4 @@ def raw_to_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
     so this refresh parses each line once.
     """
     lines = read_table(spark, tables_dir, "movie_records").select("line")
-    return refresh_processed(spark, lines, f"{job_dir(spark, 'raw_to_processed')}/processed").table
+    return refresh_processed(spark, lines, f"{run_dir(spark, 'raw_to_processed')}/processed").table

@@ -3,7 +3,9 @@
 Jobs that publish tables, checkpoint lineage or keep streaming progress write
 under the shared folder the session names in ``spark.checkpoint.dir``.  The
 library never invents a machine-local folder: callers (tests, local runs)
-set that setting when their cluster does not.
+set that setting when their cluster does not.  Every run writes into a folder
+of its own, so no run deletes another run's output; a new result replaces an
+old one by being published (registered or returned) in its place.
 """
 
 from __future__ import annotations
@@ -25,11 +27,6 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """A stable folder for one job's published output; reruns replace its content."""
-    return f"{shared_dir(spark)}/reelhouse/{job}"
-
-
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, never shared with another run."""
     return f"{shared_dir(spark)}/reelhouse/{job}/run-{uuid.uuid4().hex[:12]}"

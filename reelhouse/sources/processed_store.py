@@ -45,14 +45,15 @@ def _file_order(schema: T.StructType) -> T.StructType:
     return T.StructType(rest + part)
 
 
-def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as Parquet with one directory per decade.
 
     Rows are rebalanced on the decade first so each decade is written as a few
     well-sized files rather than one small file per task; adaptive execution
     splits a decade that holds a large share of the rows across several tasks.
-    ``overwrite`` uses static partition overwrite, so decades absent from the
-    new data do not survive from an earlier run.
+    By default the folder must not exist yet, so existing data is never
+    removed; a caller may pass ``append``, or ``overwrite`` (static partition
+    overwrite) for a folder its own run wrote.
     """
     (
         df.hint("rebalance", PARTITION_COLUMN)

@@ -93,12 +93,12 @@ def _scan_columns(line_col: str, fields: tuple[str, ...]):
 
 
 def land_lines(lines: DataFrame, path: str, line_col: str = "line") -> None:
-    """Write the non-blank lines as JSON Lines text files under ``path``, replacing its content.
+    """Write the non-blank lines as JSON Lines text files under ``path`` (a new folder).
 
     Each line is written without its surrounding white space and byte-order
     mark, so a line never spills over two lines of the file.
     """
-    non_blank(lines, line_col).select(json_text(F.col(line_col)).alias("value")).write.mode("overwrite").text(path)
+    non_blank(lines, line_col).select(json_text(F.col(line_col)).alias("value")).write.mode("errorifexists").text(path)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:

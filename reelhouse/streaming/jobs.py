@@ -209,8 +209,9 @@ def run_latest_film_state(records: DataFrame, table_path: str, checkpoint: str)
 
 
 def _has_table(spark: SparkSession, path: str) -> bool:
+    """Whether the film table folder exists (it may hold no rows yet)."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        read_film_table(spark, path).limit(0).collect()
         return True
     except Exception:
         return False

@@ -24,14 +24,29 @@ def film(i, year, rating="7.0"):
 
 
 def test_refresh_counts_and_replaces_decades(spark, scratch):
-    path = f"{scratch}/processed"
     # Made-up raw lines: two films, a cut-off line and a blank line.
-    first = refresh_processed(spark, lines_df(spark, [film(1, 1995), film(2, 2004)], ['{"Title": "cut', "   "]), path)
+    first = refresh_processed(spark, lines_df(spark, [film(1, 1995), film(2, 2004)], ['{"Title": "cut', "   "]),
+                              f"{scratch}/processed/version=1")
     assert (first.rows_read, first.rows_kept) == (3, 2)
     assert sorted(r["decade"] for r in first.table.collect()) == [1990, 2000]
-    second = refresh_processed(spark, lines_df(spark, [film(3, 2011)]), path)
+    second = refresh_processed(spark, lines_df(spark, [film(3, 2011)]), f"{scratch}/processed/version=2")
     assert [r["decade"] for r in second.table.collect()] == [2010]
     assert tuple(second.table.columns) == PROCESSED_COLUMNS
+    names = CatalogNames(database="reelhouse_versions_db")
+    land_lines(lines_df(spark, [film(3, 2011)]), f"{scratch}/raw")
+    register_tables(spark, f"{scratch}/raw", first.path, names).collect()
+    register_tables(spark, f"{scratch}/raw", second.path, names).collect()
+    assert [r[0] for r in spark.sql(f"SELECT decade FROM {names.processed_table}").collect()] == [2010]
+
+
+def test_writers_never_replace_existing_folders(spark, scratch):
+    import pyspark.errors
+
+    path = f"{scratch}/taken"
+    refresh_processed(spark, lines_df(spark, [film(1, 1995)]), path)
+    with pytest.raises(pyspark.errors.AnalysisException):
+        refresh_processed(spark, lines_df(spark, [film(2, 2004)]), path)
+    assert [r["title"] for r in read_partitioned(spark, path).collect()] == ["F1"]
 
 
 def test_empty_refresh_keeps_schema(spark, scratch):
