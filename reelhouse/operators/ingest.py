@@ -162,18 +162,24 @@ def duplicate_deliveries(responses: DataFrame) -> DataFrame:
 def new_titles_to_fetch(requests: DataFrame, catalogue_titles: DataFrame) -> DataFrame:
     """Requested titles (normalised) that match no catalogue title, so only new films are fetched.
 
-    ``catalogue_titles`` has one column ``Title``.
+    ``catalogue_titles`` has one column ``Title``.  Titles are de-duplicated
+    before normalisation, so the Python normaliser runs once per distinct
+    title rather than once per landed line or request.
     """
-    known = catalogue_titles.select(title_key(F.col("Title")).alias("title_key")).where(
-        F.col("title_key").isNotNull()
-    ).distinct()
-    keyed = requests.select(title_key(F.col("request_title")).alias("title_key"), "request_title").where(
+    known = (
+        catalogue_titles.where(F.col("Title").isNotNull())
+        .distinct()
+        .select(title_key(F.col("Title")).alias("title_key"))
+        .distinct()
+    )
+    per_title = requests.groupBy("request_title").agg(F.count(F.lit(1)).alias("n"))
+    keyed = per_title.select(title_key(F.col("request_title")).alias("title_key"), "request_title", "n").where(
         F.col("title_key") != ""
     )
     return (
         keyed.join(known, "title_key", "left_anti")
         .groupBy("title_key")
-        .agg(F.count(F.lit(1)).alias("requests"), F.min("request_title").alias("sample_title"))
+        .agg(F.sum("n").alias("requests"), F.min("request_title").alias("sample_title"))
     )
 
 
