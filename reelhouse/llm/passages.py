@@ -23,18 +23,28 @@ HASHES = 3
 ENOUGH = 2
 FACTORS = mixed(np.arange(101, 101 + HASHES, dtype=np.uint64)) | np.uint64(1)
 PASSAGE_WORDS = 50
+WORD = r"[^ \t\n\x0B\f\r]+"
 SIMILARITY = 0.8
 
 
 def compact_windows(values: np.ndarray, least: int) -> list[tuple[int, int, int]]:
-    """(first, smallest, end) of every window of at least `least` values that no larger one with the same minimum contains."""
+    """(first, smallest, end) of every window of at least `least` values that no larger one with the same minimum contains.
+
+    A minimum that occurs several times splits its window at every place.
+    """
     out, open_ = [], [(0, len(values))]
     while open_:
         first, end = open_.pop()
-        if end - first >= least:
-            at = first + int(values[first:end].argmin())
-            out.append((first, at, end))
-            open_ += [(first, at), (at + 1, end)]
+        window = values[first:end]
+        at = int(window.argmin())
+        out.append((first, first + at, end))
+        before = first
+        for place in (first + np.flatnonzero(window[at:] == window[at]) + at).tolist():
+            if place - before >= least:
+                open_.append((before, place))
+            before = place + 1
+        if end - before >= least:
+            open_.append((before, end))
     return out
 
 
@@ -125,16 +135,24 @@ def repeated_passages(documents: DataFrame, words: int = PASSAGE_WORDS) -> DataF
     """(doc_id, first_word, end_word, earlier_id) of every passage that a document with a smaller id has too.
 
     A passage has about `words` words or more, and at least 0.8 of its shingles occur
-    in earlier documents; `earlier_id` is the one that holds most of them. Texts
-    that are null, empty or shorter have no passages, nor have rows without an id.
+    in earlier documents; `earlier_id` is the one that holds most of them. An exact
+    copy of an earlier text is one passage. Texts that are null, empty or shorter have
+    no passages, nor have rows without an id.
     """
     staging = Staging(documents.sparkSession, "passages")
     least = words - SHINGLE_WORDS + 1
     known = documents.where("doc_id IS NOT NULL")
+    texts = known.select("doc_id", F.md5("text").alias("digest"), F.regexp_count("text", F.lit(WORD)).alias("words")).where(F.col("words") >= words)
+    originals = texts.groupBy("digest").agg(F.min("doc_id").alias("earlier_id"), F.max("doc_id").alias("last_id")).where("earlier_id < last_id")
+    copies = staging.write(
+        texts.join(originals, "digest").where("earlier_id < doc_id")
+        .select("doc_id", F.lit(0).alias("first_word"), F.col("words").alias("end_word"), "earlier_id"), "copies"
+    )
     windows = window_rows(known, least)
-    shared = windows.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key")
-    shingles = staging.write(candidate_shingles(known, windows.join(shared, "key", "left_semi"), least), "shingles")
-    earliest = shingles.groupBy("shingle").agg(F.min("doc_id").alias("earlier_id"), F.max("doc_id").alias("last_id")).where("earlier_id < last_id")
+    shared = windows.groupBy("key").count().where("count > 1").select("key")
+    met = windows.join(shared, "key", "left_semi").join(copies, "doc_id", "left_anti").drop("key")
+    shingles = candidate_shingles(known, staging.write(met, "windows"), least)
+    earliest = shingles.groupBy("shingle").agg(F.min("doc_id").alias("earlier_id"))
     repeats = shingles.join(earliest, "shingle").where("earlier_id < doc_id").groupBy("doc_id").agg(
         F.collect_list("at").alias("at"), F.collect_list("earlier_id").alias("earlier")
     )
@@ -157,7 +175,7 @@ def repeated_passages(documents: DataFrame, words: int = PASSAGE_WORDS) -> DataF
                     ["doc_id", "first_word", "end_word", "earlier_id"],
                 )
 
-    return repeats.mapInArrow(run, f"doc_id {key}, first_word int, end_word int, earlier_id {key}")
+    return repeats.mapInArrow(run, f"doc_id {key}, first_word int, end_word int, earlier_id {key}").unionByName(copies)
 
 
 def cut_passages(documents: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
