@@ -19,26 +19,19 @@ def as_decimal(c: Column, precision: int = 28, scale: int = _SCALE) -> Column:
     return c.try_cast(f"decimal({precision},{scale})")
 
 
-def round_half_up(c: Column, places: int) -> Column:
-    """Round half up on the value's decimal form; result is DOUBLE."""
-    return F.round(c.try_cast("decimal(32,12)"), places).cast("double")
-
-
 def rounded_mean(c: Column, places: int) -> Column:
     """Aggregate: mean of the non-NULL values, rounded half up on the exact mean.
 
     The sum is taken exactly as DECIMAL and divided once by the count at a
-    scale of 22 places, far below any rounding boundary, then rounded.
+    scale of 22 places, far below any rounding boundary, then rounded.  Values
+    or sums too large for that have no digits near the rounding boundary; the
+    mean is then taken in DOUBLE, over all values.
     """
     d = as_decimal(c)
-    total = F.sum(d).cast("decimal(22,6)")
+    total = F.try_sum(d).try_cast("decimal(22,6)")
     n = F.count(d).cast("decimal(19,0)")
-    return F.when(n > 0, F.round(total / n, places).cast("double"))
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den as DOUBLE, NULL when den is zero."""
-    return F.when(den != 0, num.cast("double") / den.cast("double"))
+    exact = F.when(F.count(d) == F.count(c), F.round(total / n, places).cast("double"))
+    return F.when(F.count(c) > 0, F.coalesce(exact, F.round(F.avg(c.cast("double")), places)))
 
 
 def pearson(x: Column, y: Column) -> Column:

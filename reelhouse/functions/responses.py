@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import strip_ws
-from reelhouse.sources.raw_zone import is_json_object, member_text, parsed_once
+from reelhouse.sources.raw_zone import is_json_object, member_text, parsed_once, single_value
 
 FOUND, NOT_FOUND, ERROR = "found", "not_found", "error"
 # Reasons given for failures, in the words the ingest reports use.
@@ -27,7 +27,7 @@ def body_text(body: Column) -> Column:
 
 
 def parsed_body(text: Column) -> Column:
-    return F.try_parse_json(text)
+    return single_value(text)
 
 
 def member_is_string(parsed: Column, name: str) -> Column:

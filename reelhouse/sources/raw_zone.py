@@ -40,14 +40,26 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     return text.startswith("{") & text.endswith("}") & parsed.isNotNull()
 
 
+def single_value(text: Column) -> Column:
+    """The text as a VARIANT, NULL unless it is exactly one JSON value.
+
+    The parser stops after the first value, so the text is parsed as the only
+    element of a list: anything after it breaks the list or adds an element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    only = F.transform(F.array(listed), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "variant").isNull(), F.try_variant_get(v, "$[0]", "variant")))
+    return F.get(only, F.lit(0))
+
+
 def parsed_once(text: Column) -> Column:
-    """Generator column: the text parsed as a VARIANT (NULL if it is not JSON), one row per input row.
+    """Generator column: the text parsed as a VARIANT (NULL if it is not one JSON value), one row per input row.
 
     Produced through a one-element ``explode`` so the parse is evaluated once:
     filters on fields read from the VARIANT stay above the generator instead
     of being pushed below it with the parse inlined into them.
     """
-    return F.explode(F.array(F.try_parse_json(text)))
+    return F.explode(F.array(single_value(text)))
 
 
 def member_text(parsed: Column, name: str) -> Column:

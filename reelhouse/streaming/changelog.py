@@ -27,3 +27,7 @@ class Changelog:
         values = [c for c in log.columns if c not in (*keys, "batch")]
         newest = log.groupBy(*keys).agg(F.max(F.struct("batch", *values)).alias("_v"))
         return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+    def total(self, spark: SparkSession, keys: Sequence[str], count: str) -> DataFrame:
+        """The sum of ``count`` per key over all batches, for batches that each count only their own rows."""
+        return spark.read.parquet(self.path).groupBy(*keys).agg(F.sum(count).alias(count))

@@ -37,12 +37,11 @@ FOUND_SCHEMA = T.StructType([
 
 # --- ingest: found bodies to the raw zone -------------------------------------
 
-def run_ingest_responses(responses: DataFrame, table_path: str, raw_path: str, checkpoint: str,
-                         late_after: str = "1 hour") -> None:
+def run_ingest_responses(responses: DataFrame, table_path: str, raw_path: str, checkpoint: str) -> None:
     """Append each found delivery once to a Parquet table and its body to the raw zone as JSON Lines.
 
-    Identical repeated deliveries are dropped with state that the landing-time
-    watermark bounds.  Both outputs are written per micro-batch into a folder
+    Identical repeated deliveries are dropped by their key, which is remembered
+    without a time limit: files may arrive in any order, so no row is ever late.  Both outputs are written per micro-batch into a folder
     named after the batch, with overwrite, so a replayed batch replaces its own
     output.
     """
@@ -51,8 +50,7 @@ def run_ingest_responses(responses: DataFrame, table_path: str, raw_path: str, c
     found = (
         parsed.where(is_found(F.col("body"), text=text, v=v))
         .withColumn("_line", json_line(F.col("body"), text=text, v=v))
-        .withWatermark("landed_at", late_after)
-        .dropDuplicates(["response_id", "landed_at"])
+        .dropDuplicates(["response_id"])
         .select(*FOUND_SCHEMA.fieldNames(), "_line")
     )
 
@@ -76,7 +74,7 @@ def run_outcome_windows(responses: DataFrame, deliveries_path: str, changelog_pa
     ``closed_path`` (append mode); every batch's updated windows, open ones
     included, go to a changelog whose newest row per window is the live count.
     """
-    distinct = responses.withWatermark("landed_at", "1 hour").dropDuplicates(["response_id", "landed_at"])
+    distinct = responses.dropDuplicates(["response_id"])
     parsed = with_parsed_body(distinct)
     status, _ = classify(F.col("body"), F.col("transport_error"), text=F.col("_body_text"), v=F.col("_body"))
     classes = parsed.select("response_id", "fetched_at", "landed_at", status.alias("class"))
@@ -245,17 +243,21 @@ def run_current_ratings(ratings: DataFrame, changelog_path: str, checkpoint: str
 
 
 def run_trending_counts(ratings: DataFrame, changelog_path: str, checkpoint: str,
-                        length: str = "24 hours", slide: str = "6 hours", allowed_lateness: str = "1 day") -> None:
-    """Ratings per film in sliding windows, kept as state until the watermark passes the window."""
-    counts = (
-        ratings.withWatermark("rated_at", allowed_lateness)
-        .groupBy(F.window("rated_at", length, slide), "imdb_id")
-        .agg(F.count(F.lit(1)).alias("ratings"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "imdb_id", "ratings")
-    )
+                        length: str = "24 hours", slide: str = "6 hours") -> None:
+    """Ratings per film in sliding windows.
+
+    Each micro-batch writes the counts of its own rows, and readers add the
+    batches up.  Nothing is kept as state, so ratings count however late they are.
+    """
     log = Changelog(changelog_path)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(F.window("rated_at", length, slide), "imdb_id").agg(F.count(F.lit(1)).alias("ratings"))
+        log.write_batch(counts.select(
+            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "imdb_id", "ratings"), batch_id)
+
     run_to_end(
-        counts.writeStream.outputMode("update").foreachBatch(log.write_batch)
+        ratings.writeStream.foreachBatch(count)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
 
@@ -307,6 +309,6 @@ def stream_trending_films(spark: SparkSession, tables_dir: str, k: int = 5) -> D
     """Stream ratings into sliding 24-hour windows and return the five most-rated films per window."""
     root = run_dir(spark, "stream_trending_films")
     run_trending_counts(table_stream(spark, tables_dir, "viewer_ratings"), f"{root}/counts", f"{root}/checkpoint")
-    counts = Changelog(f"{root}/counts").current(spark, ["window_start", "window_end", "imdb_id"])
+    counts = Changelog(f"{root}/counts").total(spark, ["window_start", "window_end", "imdb_id"], "ratings")
     ranked = top_k_per_group(counts, ["window_start"], (F.col("ratings").desc(), asc_last("imdb_id")), k)
     return ranked.select("window_start", "window_end", F.col("rank").cast("int"), "imdb_id", "ratings")

@@ -4,27 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.sources.tables import table_path
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` as they land in ``tables_dir``.
 
-    Only files named ``<name>.parquet``, at any depth below ``tables_dir``,
-    are picked up; each micro-batch takes at most ``files_per_batch`` new files.
+    The table may be one file or a folder of part files.  A micro-batch takes
+    all new files unless ``files_per_batch`` bounds it.
     """
-    options = {"pathGlobFilter": f"{name}.parquet", "recursiveFileLookup": "true"}
-    schema = spark.read.options(**options).parquet(tables_dir).schema
-    return (
-        spark.readStream.schema(schema)
-        .options(**options)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(tables_dir)
-    )
+    # A file source wants a folder or a pattern; the last letter as a pattern matches both kinds of table.
+    path = table_path(tables_dir, name)
+    return _files(spark, f"{path[:-1]}[{path[-1]}]", spark.read.parquet(path).schema, files_per_batch)
 
 
-def folder_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 64) -> DataFrame:
+def folder_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files written under ``path`` (for example by another stream's sink)."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return _files(spark, path, schema, files_per_batch)
+
+
+def _files(spark: SparkSession, path: str, schema, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def run_to_end(query) -> None:

@@ -100,3 +100,12 @@ def test_title_key_normalisation(spark):
     df = spark.createDataFrame([(t,) for t in titles], "t string")
     got = [r[0] for r in df.select(title_key(F.col("t"))).collect()]
     assert got == ["the café", "the café", "the café", None]
+
+
+def test_two_objects_are_not_one(spark):
+    from reelhouse.sources.raw_zone import scan_json_lines
+
+    lines = ['{"Title":"a"}', '{"Title":"a"}{"Title":"b"}', '{"Title":"a"},{"Title":"b"}', '{"Title":"a"} {}', '["Title"]', '{"Title":']
+    got = scan_json_lines(spark.createDataFrame(list(enumerate(lines)), "record_id long, line string")).orderBy("record_id").collect()
+    assert [r.parse_ok for r in got] == [True, False, False, False, False, False]
+    assert got[0].Title == "a"

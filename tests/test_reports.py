@@ -88,3 +88,15 @@ def test_box_office_vs_rating_has_overall_row(golden):
     got = {d: (n, p) for d, n, p in rows(reports.box_office_vs_rating(golden), "decade", "n", "pearson")}
     assert got[None][0] == 4 and got[1970] == (2, pytest.approx(1.0))
     assert got[2010] == (1, None)
+
+
+def test_extreme_values_stay_in_the_mean(spark):
+    from reelhouse.functions.numeric import rounded_mean
+
+    def mean(*values):
+        return spark.createDataFrame([(v,) for v in values], "v double").agg(rounded_mean(F.col("v"), 2)).first()[0]
+
+    assert mean(1e20, 0.0) == 5e19
+    assert mean(1e30, 0.0, None) == 5e29
+    assert mean(1.0, 1.01) == 1.01
+    assert mean(None) is None

@@ -4,6 +4,7 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -22,9 +23,9 @@ def split_landing(spark, src_dir, name, dst, parts):
     table = table.sort_by(order)
     size = -(-table.num_rows // parts)
     for i in range(parts):
-        folder = os.path.join(dst, f"part={i:03d}")
+        folder = os.path.join(dst, f"{name}.parquet")
         os.makedirs(folder, exist_ok=True)
-        pq.write_table(table.slice(i * size, size), os.path.join(folder, f"{name}.parquet"))
+        pq.write_table(table.slice(i * size, size), os.path.join(folder, f"part-{i:03d}.parquet"))
 
 
 def test_records_to_processed_with_restart(spark, small_dir, scratch):
@@ -32,12 +33,14 @@ def test_records_to_processed_with_restart(spark, small_dir, scratch):
     split_landing(spark, small_dir, "movie_records", landing, 4)
     staged = os.path.join(scratch, "later")
     os.makedirs(staged)
-    for part in ("part=002", "part=003"):
-        shutil.move(os.path.join(landing, part), os.path.join(staged, part))
+    landing_files = os.path.join(landing, "movie_records.parquet")
+    for part in ("part-002.parquet", "part-003.parquet"):
+        shutil.move(os.path.join(landing_files, part), os.path.join(staged, part))
     out, quarantine, ckpt = (os.path.join(scratch, x) for x in ("out", "quarantine", "ckpt"))
     jobs.run_records_to_processed(table_stream(spark, landing, "movie_records"), out, quarantine, ckpt)
-    for part in ("part=002", "part=003"):
-        shutil.move(os.path.join(staged, part), os.path.join(landing, part))
+    landing_files = os.path.join(landing, "movie_records.parquet")
+    for part in ("part-002.parquet", "part-003.parquet"):
+        shutil.move(os.path.join(staged, part), os.path.join(landing_files, part))
     jobs.run_records_to_processed(table_stream(spark, landing, "movie_records"), out, quarantine, ckpt)
     got = jobs.read_stream_table(spark, out)
     lines = spark.read.parquet(f"{small_dir}/movie_records.parquet")
@@ -85,7 +88,30 @@ def test_ingest_responses_once_per_delivery(spark, small_dir, scratch):
     assert spark.read.text(raw).count() == got.count()
 
 
-def test_outcome_windows_bounds(spark, small_dir, scratch):
+@pytest.mark.parametrize("partitions", ["8", "200"])
+def test_outcome_windows_count_every_delivery(spark, small_dir, scratch, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        check_outcome_windows(spark, small_dir, scratch)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_trending_counts_do_not_depend_on_arrival_order(spark, small_dir, scratch):
+    landing = os.path.join(scratch, "landing")
+    split_landing(spark, small_dir, "viewer_ratings", landing, 3)
+    folder = os.path.join(landing, "viewer_ratings.parquet")
+    for age, part in enumerate(sorted(os.listdir(folder))):
+        os.utime(os.path.join(folder, part), (1_700_000_000 - age * 1000,) * 2)
+    log = os.path.join(scratch, "log")
+    jobs.run_trending_counts(table_stream(spark, landing, "viewer_ratings", files_per_batch=1), log, os.path.join(scratch, "ckpt"))
+    got = Changelog(log).total(spark, ["window_start", "imdb_id"], "ratings")
+    ratings = spark.read.parquet(f"{small_dir}/viewer_ratings.parquet")
+    assert got.agg(F.sum("ratings")).first()[0] == 4 * ratings.count()
+
+
+def check_outcome_windows(spark, small_dir, scratch):
     landing = os.path.join(scratch, "landing")
     split_landing(spark, small_dir, "api_responses", landing, 2)
     root = os.path.join(scratch, "w")
@@ -98,8 +124,7 @@ def test_outcome_windows_bounds(spark, small_dir, scratch):
     allrows = spark.read.parquet(f"{small_dir}/api_responses.parquet").dropDuplicates(["response_id"]).select(
         F.window("fetched_at", "1 hour").start.alias("w"), status.alias("c"))
     upper = {(r["w"], r["c"]): r["count"] for r in allrows.groupBy("w", "c").count().collect()}
-    assert all(got[k] <= upper[k] for k in got)
-    assert sum(got.values()) >= 0.9 * sum(upper.values())
+    assert got == upper
     closed = {(r["window_start"], r["class"]): r["deliveries"] for r in spark.read.parquet(f"{root}/closed").collect()}
     assert all(closed[k] == got[k] for k in closed)
 
@@ -108,6 +133,8 @@ def _run_in_two_parts(landing, scratch, run):
     """Run a stream over the first half of the landed files, then again after the rest land."""
     staged = os.path.join(scratch, "later")
     os.makedirs(staged, exist_ok=True)
+    (table,) = os.listdir(landing)
+    landing = os.path.join(landing, table)
     parts = sorted(os.listdir(landing))
     later = parts[len(parts) // 2:]
     for part in later:
