@@ -3,17 +3,16 @@
 Every permutation of the shingle fingerprints gives two signature entries, the
 smallest and the largest value, so half the hash evaluations fill a signature.
 Entries are cut into bands; documents that share a band meet in a bucket. Exact
-copies are folded into one member first. Buckets are then worked off in rounds: a
-few pivots per bucket are compared with all members not yet connected to them, the
-confirmed links are merged into components, and the pivots leave the bucket. A
-bucket is done when its members are connected or all were pivots, so no link
-between different texts is missed and a group of copies costs about one
-comparison per member.
+copies are folded into one member first. Each bucket's members are compared with two
+of them, which connects most groups at about one comparison per member. Buckets that
+still hold unconnected members are compared in full, in blocks of bounded size, so no
+link between different texts is missed and no pair that isn't one is written.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from reelhouse.sources.staging import Staging
 
 BAND_ROWS = 5
 BANDS = 18
+BLOCK_MEMBERS = 500
 #: Odd factors and offsets of the permutations, one per row of half the bands.
 FACTORS = mixed(np.arange(1, BAND_ROWS * BANDS // 2 + 1, dtype=np.uint64)) | np.uint64(1)
 OFFSETS = mixed(FACTORS)
@@ -77,33 +77,77 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return shared.where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
+def merge(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """`labels` (doc_id, component) after joining the components that `links` (a, b) connect."""
+    ends = links.join(labels.toDF("a", "src"), "a").join(labels.toDF("b", "dst"), "b").select("src", "dst").distinct()
+    edges = ends.union(ends.select("dst", "src"))
+    merged = connected_components(edges.select(F.col("src").alias("v")).distinct(), edges)
+    return labels.join(merged.toDF("component", "merged"), "component", "left").select(
+        "doc_id", F.coalesce("merged", "component").alias("component")
+    )
+
+
+def unconnected(entries: DataFrame, labels: DataFrame) -> DataFrame:
+    """(key, doc_id, component) of the buckets whose members are not all in one component."""
+    placed = entries.join(labels, "doc_id")
+    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    return placed.join(apart, "key", "left_semi").select("key", "doc_id", "component")
+
+
+def overlaps(owner: np.ndarray, shingles: np.ndarray, members: int) -> np.ndarray:
+    """How many shingles every two members share."""
+    _, column, count = np.unique(shingles, return_inverse=True, return_counts=True)
+    common = count[column] > 1
+    owner, column = owner[common], np.unique(column[common], return_inverse=True)[1]
+    shared = np.zeros((members, members), dtype=np.float32)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        a, b = np.searchsorted(column, (first, first + 4096))
+        held = np.zeros((members, 4096), dtype=np.float32)
+        held[owner[a:b], column[a:b] - first] = 1
+        shared += held @ held.T
+    return shared
+
+
+def compare_blocks(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all members of each bucket that are linked at all.
+
+    A large bucket is dealt into blocks of about BLOCK_MEMBERS; every two blocks meet in
+    a task of their own. Buckets with the same members are compared once.
+    """
+    sizes = entries.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("doc_id") % (1 << 40)).alias("members"))
+    once = sizes.groupBy("n", "members").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("n") / BLOCK_MEMBERS).alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    met = entries.join(once, "key").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = met.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "component").join(sets, "doc_id")
+
+    def linked(group: pd.DataFrame) -> pd.DataFrame:
+        size = group["shingles"].str.len().to_numpy()
+        shared = overlaps(np.repeat(np.arange(len(group)), size), np.concatenate(group["shingles"].to_numpy()), len(group))
+        near = np.triu(100 * shared >= percent * (size[:, None] + size - shared), 1)
+        component, ids, found = group["component"].to_numpy().copy(), group["doc_id"].to_numpy(), []
+        for a, b in np.argwhere(near):
+            if component[a] != component[b]:
+                found.append((ids[a], ids[b]))
+                component[component == component[b]] = component[a]
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    key = entries.schema["doc_id"].dataType.simpleString()
+    return dealt.groupBy("key", "i", "j").applyInPandas(linked, f"a {key}, b {key}")
+
+
 def link_members(entries: DataFrame, sets: DataFrame, percent: int, staging: Staging) -> DataFrame:
     """(doc_id, component) of all members of the buckets `entries` (key, doc_id)."""
-    labels = staging.write(entries.select("doc_id").distinct().withColumn("component", F.col("doc_id")), "labels")
-    round_, pivots_per_bucket = 0, 2
-    while True:
-        placed = entries.join(labels, "doc_id")
-        apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-        entries = staging.write(placed.join(apart, "key", "left_semi"), f"entries-{round_}")
-        if entries.isEmpty():
-            return labels
-        salt = F.pmod(F.xxhash64("doc_id", F.lit(round_)), F.lit(pivots_per_bucket))
-        pivots = entries.groupBy("key", salt.alias("salt")).agg(F.min(F.struct("doc_id", "component")).alias("pivot"))
-        pairs = entries.join(pivots, "key").where(F.col("component") != F.col("pivot.component")).select(
-            F.least("doc_id", "pivot.doc_id").alias("a"), F.greatest("doc_id", "pivot.doc_id").alias("b")
-        )
-        links = staging.write(confirmed(pairs.distinct(), sets, percent), f"links-{round_}")
-        if not links.isEmpty():
-            ends = links.join(labels.toDF("a", "src"), "a").join(labels.toDF("b", "dst"), "b").select("src", "dst").distinct()
-            edges = ends.union(ends.select("dst", "src"))
-            merged = connected_components(edges.select(F.col("src").alias("v")).distinct(), edges)
-            labels = staging.write(
-                labels.join(merged.toDF("component", "merged"), "component", "left")
-                .select("doc_id", F.coalesce("merged", "component").alias("component")), f"labels-{round_}"
-            )
-        used = pivots.select("key", F.col("pivot.doc_id").alias("doc_id"))
-        entries = entries.select("key", "doc_id").join(used, ["key", "doc_id"], "left_anti")
-        round_, pivots_per_bucket = round_ + 1, pivots_per_bucket * 8
+    labels = entries.select("doc_id").distinct().withColumn("component", F.col("doc_id"))
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
+    pivots = entries.groupBy("key", half.alias("half")).agg(F.min("doc_id").alias("pivot"))
+    pairs = entries.join(pivots, "key").where(F.col("doc_id") != F.col("pivot")).select(
+        F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")
+    )
+    labels = staging.write(merge(labels, staging.write(confirmed(pairs.distinct(), sets, percent), "first links")), "labels")
+    left = staging.write(unconnected(entries, labels), "unconnected")
+    return merge(labels, staging.write(compare_blocks(left, sets, percent), "further links"))
 
 
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
