@@ -1,16 +1,17 @@
 """Language identification by words first, then ever shorter character n-grams.
 
 A known word scores its log frequency in each language. An unseen word is read as
-character n-grams: from each position the longest known n-gram is scored, with a
-penalty for each step down. Frequencies come from Spark aggregations over a
+character n-grams: at each position the longest known n-gram is scored, and the word
+counts for less the shorter they are. Frequencies come from Spark aggregations over a
 bounded sample of labelled texts.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,40 @@ from reelhouse.llm.batches import with_results
 
 LETTERS = r"[\p{L}\p{M}]+"
 WORD = re.compile(r"[^\W\d_]+")
-LONGEST = 5
-STEP_DOWN = np.log(0.4)
+LONGEST = 4
+STEP_DOWN = 0.4
+MEAN_WORD = 6
 UNKNOWN = "und"
-MEMO = 200_000
+MEMO = 100_000
+
+
+class Scores:
+    """One table with the scores of words and, after them, of n-grams; each n-gram counts for part of a word, shorter ones for less."""
+
+    def __init__(self, words: dict[str, np.ndarray], grams: dict[str, np.ndarray], languages: int):
+        self.words = {word: i for i, word in enumerate(words)}
+        self.grams = {gram: i + len(words) for i, gram in enumerate(grams)}
+        share = [scores * STEP_DOWN ** (LONGEST - len(gram)) / MEAN_WORD for gram, scores in grams.items()]
+        self.table = np.array([*words.values(), *share]).reshape(-1, languages)
+        self.unseen = lru_cache(maxsize=MEMO)(self.longest_grams)
+
+    def longest_grams(self, word: str) -> tuple[int, ...]:
+        """The rows of the longest known n-gram that ends at each position of a word."""
+        padded, found = f"^{word}$", []
+        for end in range(2, len(padded) + 1):
+            for start in range(max(end - LONGEST, 0), end):
+                gram = self.grams.get(padded[start:end])
+                if gram is not None:
+                    found.append(gram)
+                    break
+        return tuple(found)
+
+    def total(self, words: list[str]) -> np.ndarray:
+        rows = list(map(self.words.get, words))
+        if None in rows:
+            unseen = chain.from_iterable(self.unseen(word) for word, row in zip(words, rows, strict=True) if row is None)
+            rows = [*(row for row in rows if row is not None), *unseen]
+        return self.table[rows].sum(axis=0) if rows else np.zeros(self.table.shape[1])
 
 
 @dataclass
@@ -34,37 +65,16 @@ class LanguageModel:
     languages: list[str]
     words: dict[str, np.ndarray]
     grams: dict[str, np.ndarray]
-    memo: dict[str, np.ndarray] = field(default_factory=dict)
-
-    def unseen(self, word: str) -> np.ndarray:
-        """The mean over positions of the longest known n-gram's scores."""
-        padded = f"^{word}$"
-        total = np.zeros(len(self.languages))
-        for i in range(1, len(padded)):
-            for size in range(min(LONGEST, i + 1), 0, -1):
-                found = self.grams.get(padded[i + 1 - size : i + 1])
-                if found is not None:
-                    total += found + (LONGEST - size) * STEP_DOWN
-                    break
-        return total / len(word)
-
-    def word_scores(self, word: str) -> np.ndarray:
-        known = self.words.get(word)
-        if known is not None:
-            return known
-        scores = self.memo.get(word)
-        if scores is None:
-            if len(self.memo) >= MEMO:
-                self.memo.clear()
-            scores = self.memo[word] = self.unseen(word)
-        return scores
-
-    def predict(self, text: str | None) -> tuple[str, float]:
+
+    def scores(self) -> Scores:
+        return Scores(self.words, self.grams, len(self.languages))
+
+    def predict(self, text: str | None, scores: Scores) -> tuple[str, float]:
         """The likeliest language and its posterior probability; `und` and 0 for a text without letters."""
-        counts = Counter(WORD.findall((text or "").lower()))
-        if not counts or not self.languages:
+        words = WORD.findall((text or "").lower())
+        if not words or not self.languages:
             return UNKNOWN, 0.0
-        total = np.array(list(counts.values()), dtype=np.float64) @ np.array([self.word_scores(w) for w in counts])
+        total = scores.total(words)
         odds = np.exp(total - total.max())
         return self.languages[int(total.argmax())], float(odds.max() / odds.sum())
 
@@ -110,8 +120,12 @@ def fit_language(texts: DataFrame, per_language: int = 1500, most_words: int = 5
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score) of every whole text."""
 
+    prepared: list[Scores] = []
+
     def compute(texts: pa.Array):
-        found = [model.predict(t) for t in texts.to_pylist()]
+        if not prepared:
+            prepared.append(model.scores())
+        found = [model.predict(t, prepared[0]) for t in texts.to_pylist()]
         return [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
 
     return with_results(documents, ["doc_id"], "lang_pred string, score double", compute)
