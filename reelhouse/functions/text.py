@@ -21,7 +21,7 @@ WHITE_SPACE = " \t\n\r\f\u000b\u00a0"
 BYTE_ORDER_MARK = "\ufeff"
 
 # An integer, optionally followed by a fractional part that is dropped.
-_INT_TEXT = r"^\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*$"
+_INT_TEXT = r"^\s*([+-]?[0-9]+)(?:\.[0-9]+)?\s*$"
 # A plain decimal number with an optional exponent (no NaN, Infinity or hex).
 _DECIMAL_TEXT = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 

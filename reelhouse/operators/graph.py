@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import name_list
+from reelhouse.operators.skew import join_hot_key
 from reelhouse.sources.staging import Staging
 
 
@@ -52,7 +53,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     )
     for i in range(max_rounds):
         current = labels.select("v", "c")
-        via_edges = edges.join(current.withColumnRenamed("v", "dst"), "dst").select(
+        via_edges = join_hot_key(edges, current.withColumnRenamed("v", "dst"), "dst", spread_by="src").select(
             F.col("src").alias("v"), "c", F.lit(None).cast("string").alias("old")
         )
         relaxed = (
@@ -61,10 +62,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             .groupBy("v")
             .agg(F.min("c").alias("c"), F.max("old").alias("old"))
         )
-        a, b = relaxed.alias("a"), relaxed.alias("b")
-        new_label = F.least(F.col("a.c"), F.coalesce(F.col("b.c"), F.col("a.c")))
-        jumped = a.join(b, F.col("a.c") == F.col("b.v"), "left").select(
-            F.col("a.v").alias("v"), new_label.alias("c"), (new_label != F.col("a.old")).alias("changed")
+        onward = relaxed.select(F.col("v").alias("c"), F.col("c").alias("next"))
+        new_label = F.least(F.col("c"), F.coalesce(F.col("next"), F.col("c")))
+        jumped = join_hot_key(relaxed, onward, "c", spread_by="v", how="left").select(
+            "v", new_label.alias("c"), (new_label != F.col("old")).alias("changed")
         )
         labels = staging.round(jumped, i)
         if labels.where("changed").limit(1).count() == 0:

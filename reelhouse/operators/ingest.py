@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.responses import ERROR, FOUND, NOT_FOUND, classify, json_line, with_parsed_body
 from reelhouse.functions.text import title_key
+from reelhouse.operators.recommend import global_rank
 from reelhouse.sources.raw_zone import member_text
+from reelhouse.sources.staging import Staging
 
 OUTCOME_COLUMNS = ("request_id", "run_id", "request_title", "response_id", "status", "reason")
 
@@ -122,19 +124,41 @@ def latest_outcome_per_title(details: DataFrame) -> DataFrame:
     )
 
 
-def title_mismatches(details: DataFrame) -> DataFrame:
-    """Found responses whose returned title is not the one requested, by kind of difference."""
-    found = details.where(F.col("status") == FOUND)
+def match_kind() -> Column:
+    """How the returned title compares with the requested one."""
     req, ret = F.col("request_title"), F.col("returned_title")
     kind = (
         F.when(req == ret, F.lit("exact"))
         .when(title_key(req) == title_key(ret), F.lit("case_or_space"))
         .otherwise(F.lit("different"))
     )
-    return found.select(
+    return F.coalesce(kind, F.lit("different"))
+
+
+def title_mismatches(details: DataFrame) -> DataFrame:
+    """Found responses whose returned title is not the one requested, by kind of difference."""
+    return details.where(F.col("status") == FOUND).select(
         "request_id", "request_title", "returned_title",
         F.col("returned_imdb_id").alias("imdb_id"),
-        F.coalesce(kind, F.lit("different")).alias("match_kind"),
+        match_kind().alias("match_kind"),
+    )
+
+
+def title_match_rate_by_run(details: DataFrame) -> DataFrame:
+    """Found films per run and how many of them have another title than the one requested."""
+    kinds = details.select("run_id", (F.col("status") == FOUND).alias("found"), match_kind().alias("kind"))
+    counts = kinds.groupBy("run_id").agg(
+        F.count_if("found").alias("found"), F.count_if(F.col("found") & (F.col("kind") == "different")).alias("different")
+    )
+    return counts.withColumn("mismatch_share", F.when(F.col("found") > 0, F.col("different") / F.col("found")))
+
+
+def plan_daily_fetches(titles: DataFrame, quota: int, staging: Staging) -> DataFrame:
+    """``titles`` (title_key, requests, sample_title) with their place in line and the day to fetch them."""
+    ranked = global_rank(titles, (F.col("requests").desc(), F.col("title_key").asc()), staging, "titles")
+    return ranked.select(
+        "title_key", F.col("sample_title").alias("request_title"), "requests", "position",
+        F.ceil(F.col("position") / quota).alias("fetch_day"),
     )
 
 

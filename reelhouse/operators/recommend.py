@@ -18,9 +18,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.skew import join_hot_key
 from reelhouse.operators.topk import top_k_per_group
 from reelhouse.sources.staging import Staging
 
@@ -57,7 +58,7 @@ def fit_biases(train: DataFrame, staging: Staging, film_reg: float = 5.0, viewer
     viewer = None
     film = None
     for i in range(rounds):
-        with_viewer = ratings if viewer is None else ratings.join(viewer, "viewer_id", "left")
+        with_viewer = ratings if viewer is None else join_hot_key(ratings, viewer, "viewer_id", "imdb_id", "left")
         v_off = F.coalesce(F.col("viewer_offset"), F.lit(0.0)) if viewer is not None else F.lit(0.0)
         film = staging.write(
             with_viewer.groupBy("imdb_id").agg(
@@ -66,7 +67,7 @@ def fit_biases(train: DataFrame, staging: Staging, film_reg: float = 5.0, viewer
             f"film-{i % 2}",
         )
         viewer = staging.write(
-            ratings.join(film, "imdb_id").groupBy("viewer_id").agg(
+            join_hot_key(ratings, film, "imdb_id", "viewer_id").groupBy("viewer_id").agg(
                 (F.sum(F.col("stars") - F.lit(mean) - F.col("film_offset")) / (F.count(F.lit(1)) + F.lit(viewer_reg))).alias(
                     "viewer_offset"
                 )
@@ -116,7 +117,16 @@ def global_rank(df: DataFrame, order, staging: Staging, name: str) -> DataFrame:
     )
 
 
-def recommend(model: BiasModel, train: DataFrame, current: DataFrame, staging: Staging, k: int = 10) -> DataFrame:
+def rank_salts(k: int, salts: int) -> Column:
+    """Over how many tasks to deal the viewers that need a rank.
+
+    All viewers need the first k ranks; rank k + d is needed only by those who rated
+    d films or more, whose number falls at least as fast as 1 / d.
+    """
+    return F.ceil(F.lit(salts) / F.greatest(F.col("position") - F.lit(k), F.lit(1))).cast("int")
+
+
+def recommend(model: BiasModel, train: DataFrame, current: DataFrame, staging: Staging, k: int = 10, salts: int = 64) -> DataFrame:
     """Top k films per active viewer among training films the viewer has no current rating of."""
     films = model.film_offsets.select("imdb_id", "film_offset")
     ranked = global_rank(films, (F.col("film_offset").desc(), F.col("imdb_id").asc()), staging, "films-sorted")
@@ -127,7 +137,9 @@ def recommend(model: BiasModel, train: DataFrame, current: DataFrame, staging: S
         rated_ranked.groupBy("viewer_id").agg(F.count(F.lit(1)).alias("d")), "viewer_id", "left"
     ).select("viewer_id", (F.lit(k) + F.coalesce(F.col("d"), F.lit(0))).alias("need"))
     positions = need.select("viewer_id", F.explode(F.sequence(F.lit(1), F.col("need").cast("long"))).alias("position"))
-    candidates = positions.join(ranked, "position").join(rated, ["viewer_id", "imdb_id"], "left_anti")
+    dealt = positions.withColumn("salt", F.pmod(F.xxhash64("viewer_id"), rank_salts(k, salts)).cast("int"))
+    repeated = ranked.withColumn("salt", F.explode(F.sequence(F.lit(0), rank_salts(k, salts) - 1)))
+    candidates = dealt.join(repeated, ["position", "salt"]).drop("salt").join(rated, ["viewer_id", "imdb_id"], "left_anti")
     best = top_k_per_group(candidates, ["viewer_id"], (F.col("position").asc(),), k)
     scored = best.join(model.viewer_offsets, "viewer_id", "left")
     raw = F.lit(model.mean) + F.col("film_offset") + F.coalesce(F.col("viewer_offset"), F.lit(0.0))

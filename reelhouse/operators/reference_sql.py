@@ -11,7 +11,7 @@ from __future__ import annotations
 
 # White space trimmed around raw lines and bodies: space, tab, LF, CR, FF, VT, no-break space.
 _WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11) || chr(160)"
-_INT_RE = r"'^\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*$'"
+_INT_RE = r"'^\s*([+-]?[0-9]+)(?:\.[0-9]+)?\s*$'"
 _DEC_RE = r"'^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$'"
 
 

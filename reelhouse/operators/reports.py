@@ -315,3 +315,18 @@ def top_grossing_directors(latest: DataFrame, k: int = 10) -> DataFrame:
     )
     totals = known.groupBy("director").agg(_count("films"), F.sum("box_office_usd").alias("total_usd"))
     return top_k(totals, (desc_last("total_usd"), asc_last("director")), k)
+
+
+CUBE_FILTERS = ("decade", "primary_genre", "rating_category", "popularity_tier")
+
+
+def dashboard_cube(p: DataFrame) -> DataFrame:
+    """Rows, films and means for every subset of the filters; ``grouped_by`` names the subset."""
+    rolled_up = F.grouping_id()
+    bits = [1 << (len(CUBE_FILTERS) - 1 - i) for i in range(len(CUBE_FILTERS))]
+    cube = p.cube(*CUBE_FILTERS).agg(
+        rolled_up.alias("rolled_up"), F.count(F.lit(1)).alias("row_count"), F.count_distinct("imdb_id").alias("films"),
+        rounded_mean(F.col("imdb_rating"), 2).alias("avg_rating"), rounded_mean(F.col("runtime_minutes"), 0).alias("avg_runtime"),
+    )
+    used = [F.when(F.col("rolled_up").bitwiseAND(F.lit(bit)) == 0, F.lit(name)) for name, bit in zip(CUBE_FILTERS, bits, strict=True)]
+    return cube.select(F.concat_ws(",", *used).alias("grouped_by"), *CUBE_FILTERS, "row_count", "films", "avg_rating", "avg_runtime")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.topk import asc_last, desc_last, top_k
+from reelhouse.sources.raw_zone import is_json_object, member_text, parsed_lines
 
 # The second sources and the output column each one fills.
 SOURCES = (
@@ -36,6 +37,26 @@ def normalize_external_scores(scores: DataFrame) -> DataFrame:
     return scores.withColumn("score_100", score_100(F.col("score_value")))
 
 
+def unpack_ratings(lines: DataFrame) -> DataFrame:
+    """One row per object in the ``Ratings`` list of each raw film record (``record_id``, ``line``).
+
+    ``position`` counts from 1 over the whole list, entries that are no objects included.
+    """
+    def text(name: str) -> Column:
+        member = F.try_variant_get("entry", f"$.{name}", "variant")
+        return F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get("entry", f"$.{name}", "string"))
+
+    records = parsed_lines(lines).where(is_json_object(F.col("_text"), F.col("_v")))
+    entries = records.select(
+        "record_id", member_text(F.col("_v"), "imdbID").alias("imdb_id"),
+        F.posexplode(F.try_variant_get("_v", "$.Ratings", "array<variant>")).alias("place", "entry"),
+    ).where(F.schema_of_variant("entry").startswith("OBJECT"))
+    unpacked = entries.select(
+        "record_id", (F.col("place") + 1).alias("position"), "imdb_id", text("Source").alias("source"), text("Value").alias("value")
+    )
+    return unpacked.withColumn("score_100", score_100(F.col("value")))
+
+
 def latest_scores_by_film(normalized: DataFrame) -> DataFrame:
     """One row per film with the latest usable score of each source as its own column."""
     latest = (

@@ -6,8 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.operators import audience, scores
-from reelhouse.plans.catalog_reports import latest_records
+from reelhouse.operators import audience, history, scores
+from reelhouse.plans.catalog_reports import latest_records, processed
+from reelhouse.session import run_dir
+from reelhouse.sources.catalog import save_published
 from reelhouse.sources.raw_zone import scan_json_lines
 from reelhouse.sources.tables import read_table
 
@@ -99,5 +101,24 @@ def recommend_with_report(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 
 def recommend_films(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten unrated films per active viewer from the bias model fitted on training ratings."""
-    return recommend_with_report(spark, tables_dir).recommendations
+    """Ten unrated films per active viewer from the bias model fitted on training ratings.
+
+    The model's error on held-out ratings, and that of the films' means, is published
+    as ``recommendation_error``.
+    """
+    result = recommend_with_report(spark, tables_dir)
+    save_published(result.holdout_error, f"{run_dir(spark, 'recommend_films')}/error", "recommendation_error")
+    return result.recommendations
+
+
+def catalog_at_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every viewer rating with the film's catalogue values known when it was given."""
+    from reelhouse.sources.staging import Staging
+
+    films = processed(spark, tables_dir, carry=("record_id", "landed_at"))
+    return history.catalog_at_rating(_ratings(spark, tables_dir), films, Staging(spark, "catalog_at_rating"))
+
+
+def unpack_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every entry of the raw film records' nested rating lists, on one 0-100 scale."""
+    return scores.unpack_ratings(read_table(spark, tables_dir, "movie_records").select("record_id", "line"))

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import history, reports
 from reelhouse.operators.refine import processed_rows
+from reelhouse.sources.catalog import save_published
+from reelhouse.sources.staging import Staging
 from reelhouse.sources.tables import read_table
 
 
@@ -171,3 +173,15 @@ def snapshot_diff(spark: SparkSession, tables_dir: str, t1: str = SNAPSHOT_T1, t
 
     p = processed(spark, tables_dir, carry=("record_id", "landed_at"))
     return history.snapshot_diff(p, F.to_timestamp(F.lit(t1)), F.to_timestamp(F.lit(t2)))
+
+
+def film_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every film's periods of unchanged catalogue values, stored and published as ``film_history``."""
+    staging = Staging(spark, "film_history")
+    periods = history.film_history(processed(spark, tables_dir, carry=("record_id", "landed_at")), staging)
+    return save_published(periods, f"{staging.root}/history", "film_history")
+
+
+def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and means for every combination of decade, genre, rating category and popularity tier, with subtotals."""
+    return reports.dashboard_cube(processed(spark, tables_dir))

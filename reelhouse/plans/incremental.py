@@ -16,6 +16,7 @@ from reelhouse.operators.history import LATEST_COLUMNS, latest_film_records
 from reelhouse.operators.refine import processed_rows
 from reelhouse.session import ensure_checkpoint_dir, run_dir
 from reelhouse.sources.processed_store import PARTITION_COLUMN, PROCESSED_SCHEMA, read_partitioned, write_partitioned
+from reelhouse.sources.staging import Staging
 from reelhouse.sources.tables import read_table
 
 DEFAULT_CUTOFF = "2025-07-01 00:00:00+00:00"
@@ -51,10 +52,11 @@ def incremental_load(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT
 def merge_latest(spark: SparkSession, updates: DataFrame, table_path: str, schema: T.StructType) -> None:
     """Upsert one-row-per-film ``updates`` into the decade-partitioned table at ``table_path``.
 
-    Only decades holding a replaced row or an update are rewritten; their new
+    The updates are written once, so their source is read once. Only decades holding a replaced row or an update are rewritten; their new
     content is staged with a checkpoint first, so the table is never read while
     it is being overwritten.  A decade left with no rows is emptied.
     """
+    updates = Staging(spark, "merge").write(updates, "updates")
     target = read_partitioned(spark, table_path, schema)
     replaced = target.join(updates.select("imdb_id"), "imdb_id", "left_semi")
     touched = replaced.select(PARTITION_COLUMN).unionByName(updates.select(PARTITION_COLUMN)).distinct()

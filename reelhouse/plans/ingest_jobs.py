@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.responses import FOUND
 from reelhouse.operators import ingest
 from reelhouse.session import run_dir
+from reelhouse.sources.catalog import publish_folder, save_published
 from reelhouse.sources.raw_zone import scan_json_lines
 from reelhouse.sources.tables import read_table
 
@@ -52,12 +53,21 @@ def lookup_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Classify every request, write found bodies to the raw zone as JSON Lines, return the outcomes."""
+    """Classify every request, write found bodies to the raw zone as JSON Lines, return the outcomes.
+
+    Published beside them: the lines as ``ingested_lines``, the failures as
+    ``ingest_rejects`` and the counts as ``ingest_counts``.
+    """
     from reelhouse.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
     requests, responses = _inputs(spark, tables_dir)
-    return ingest_to_raw(requests, responses, f"{run_dir(spark, 'ingest_titles')}/raw").outcomes
+    root = run_dir(spark, "ingest_titles")
+    result = ingest_to_raw(requests, responses, f"{root}/raw")
+    save_published(result.rejects, f"{root}/rejects", "ingest_rejects")
+    save_published(result.tally, f"{root}/counts", "ingest_counts")
+    publish_folder(spark, result.raw_path, "ingested_lines", file_format="text")
+    return result.outcomes
 
 
 def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,6 +100,11 @@ def title_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.title_mismatches(details(spark, tables_dir))
 
 
+def title_match_rate_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ingest run, the share of found films whose title is not the one requested."""
+    return ingest.title_match_rate_by_run(details(spark, tables_dir))
+
+
 def error_reasons_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed lookups per UTC day, kind and reason."""
     return ingest.error_reasons_by_day(details(spark, tables_dir))
@@ -110,3 +125,10 @@ def new_titles_to_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "movie_records").select("line")
     titles = scan_json_lines(lines, keep=(), fields=("Title",)).where("parse_ok").select("Title")
     return ingest.new_titles_to_fetch(read_table(spark, tables_dir, "title_requests"), titles)
+
+
+def plan_daily_fetches(spark: SparkSession, tables_dir: str, quota: int = 1000) -> DataFrame:
+    """A day for every title still to fetch, most requested first and at most ``quota`` titles a day."""
+    from reelhouse.sources.staging import Staging
+
+    return ingest.plan_daily_fetches(new_titles_to_fetch(spark, tables_dir), quota, Staging(spark, "plan_daily_fetches"))

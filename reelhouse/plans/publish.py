@@ -18,7 +18,7 @@ from reelhouse.operators import reports
 from reelhouse.plans.ingest_jobs import ingest_to_raw
 from reelhouse.plans.refresh import RefreshResult, refresh_processed
 from reelhouse.session import ensure_checkpoint_dir, run_dir
-from reelhouse.sources.catalog import CatalogNames, register_tables
+from reelhouse.sources.catalog import CatalogNames, register_tables, save_published
 from reelhouse.sources.processed_store import read_partitioned
 from reelhouse.sources.raw_zone import land_lines, read_json_lines
 from reelhouse.sources.tables import read_table
@@ -95,13 +95,12 @@ def decade_slice(spark: SparkSession, tables_dir: str, decades: Iterable[int] =
 
 
 def save_reports(spark: SparkSession, table: str, results_root: str) -> DataFrame:
-    """Run the seven shipped reports over ``table`` and save each under ``results_root/<report>``."""
+    """Run the seven shipped reports over ``table``; each is saved under ``results_root`` and published as ``report_<name>``."""
     source = spark.table(table)
     counts = []
     for name, report in reports.SHIPPED_REPORTS.items():
-        path = f"{results_root}/{name}"
-        report(source).write.mode("errorifexists").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        saved = save_published(report(source), f"{results_root}/{name}", f"report_{name}")
+        counts.append((name, saved.count()))
     return spark.createDataFrame(counts, "report string, result_rows long")
 
 

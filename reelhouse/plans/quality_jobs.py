@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators import quality
 from reelhouse.operators.clean import clean_fields
 from reelhouse.operators.refine import is_complete
+from reelhouse.operators.ingest import utc_date
 from reelhouse.plans.catalog_reports import processed
+from reelhouse.plans.refresh import raw_to_processed, refresh_processed
+from reelhouse.session import job_dir, run_dir
+from reelhouse.sources.catalog import CatalogNames, publish_folder, save_published
 from reelhouse.sources.raw_zone import scan_json_lines
-from reelhouse.sources.schema_report import infer_raw_schema
+from reelhouse.sources.schema_report import infer_raw_schema, processed_schema_report
 from reelhouse.sources.tables import read_table
+from reelhouse.streaming.changelog import Changelog
+
 
 def checked_lines(lines: DataFrame, carry: tuple[str, ...] = ("record_id",)) -> DataFrame:
     """Scanned raw rows with their cleaned columns, keeping the raw fields rules look at.
@@ -64,13 +72,32 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the quarantine table next to the processed table and read it back."""
-    from reelhouse.plans.refresh import write_quarantine
-    from reelhouse.session import run_dir
+    """Refresh the processed table with the quarantine of the lines it drops beside it, and return the quarantine."""
+    root = run_dir(spark, "raw_to_processed")
+    lines = _records(spark, tables_dir, "record_id", "source_file", "line")
+    refresh_processed(spark, lines, f"{root}/processed", quarantine_path=f"{root}/quarantine")
+    publish_folder(spark, f"{root}/quarantine", "quarantined_lines")
+    return spark.read.parquet(f"{root}/quarantine")
+
 
-    path = f"{run_dir(spark, 'raw_to_processed')}/quarantine"
-    write_quarantine(_records(spark, tables_dir, "record_id", "source_file", "line"), path)
-    return spark.read.parquet(path)
+def refresh_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows read, kept and quarantined by a refresh at the end of each day on which lines landed.
+
+    The counts are added to a stored history; of a day that was counted before, the newest row stays.
+    """
+    day = utc_date(F.col("landed_at")).alias("refresh_date")
+    days = _records(spark, tables_dir, "landed_at").select(day).distinct()
+    checked = checked_lines(_records(spark, tables_dir, "landed_at", "line"), carry=("landed_at",))
+    landed = checked.groupBy(day).agg(F.count(F.lit(1)).alias("read"), F.count_if(is_complete()).alias("kept"))
+    # One row per calendar day, so a single task can add them up.
+    until = Window.orderBy("refresh_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    read, kept = (F.coalesce(F.sum(c).over(until), F.lit(0)) for c in ("read", "kept"))
+    counts = days.join(landed, "refresh_date", "left").select(
+        "refresh_date", read.alias("rows_read"), kept.alias("rows_kept"), (read - kept).alias("rows_quarantined")
+    )
+    log = Changelog(job_dir(spark, "refresh_history", tables_dir))
+    log.write_batch(counts, time.time_ns() // 1000)
+    return log.current(spark, ["refresh_date"])
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,15 +128,18 @@ def duplicate_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def infer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top-level members of the raw objects with their inferred types and coverage."""
+    """Top-level members of the raw objects with their inferred types and coverage.
+
+    The processed table's columns and types are published beside them as ``processed_columns``.
+    """
+    save_published(processed_schema_report(spark).coalesce(1), f"{run_dir(spark, 'infer_schema')}/processed", "processed_columns")
     return infer_raw_schema(_records(spark, tables_dir, "line"))
 
 
 def processed_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Column names and types of the processed rows refreshed from the landed lines."""
-    from reelhouse.sources.schema_report import processed_schema_report
-
-    return processed_schema_report(spark, processed(spark, tables_dir).schema)
+    """Column names and types of the processed table as stored by a refresh of the landed lines."""
+    raw_to_processed(spark, tables_dir)
+    return processed_schema_report(spark, spark.table(CatalogNames().processed_table).schema)
 
 
 def approx_distinct_films_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:

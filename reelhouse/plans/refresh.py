@@ -17,6 +17,7 @@ from reelhouse.operators.clean import clean_fields
 from reelhouse.operators.quality import enforce_limits, quality_rules, quarantine_reason
 from reelhouse.operators.refine import processed_rows
 from reelhouse.session import run_dir
+from reelhouse.sources.catalog import register_processed, save_published
 from reelhouse.sources.processed_store import read_partitioned, write_partitioned
 from reelhouse.sources.raw_zone import non_blank, scan_json_lines
 from reelhouse.sources.tables import read_table
@@ -112,10 +113,14 @@ def refresh_processed(
 
 
 def raw_to_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh the processed table from every ``movie_records`` line and read it back.
+    """Refresh the processed table from every ``movie_records`` line, publish it and read it back.
 
-    The quarantine of dropped lines is written beside it by the quarantine job,
-    so this refresh parses each line once.
+    The rows read and kept are published as ``refresh_counts``. The quarantine of
+    dropped lines is a job of its own, so this refresh parses each line once.
     """
-    lines = read_table(spark, tables_dir, "movie_records").select("line")
-    return refresh_processed(spark, lines, f"{run_dir(spark, 'raw_to_processed')}/processed").table
+    lines, root = read_table(spark, tables_dir, "movie_records").select("line"), run_dir(spark, "raw_to_processed")
+    result = refresh_processed(spark, lines, f"{root}/processed")
+    counts = spark.createDataFrame([(result.rows_read, result.rows_kept)], "rows_read long, rows_kept long")
+    save_published(counts.coalesce(1), f"{root}/counts", "refresh_counts")
+    register_processed(spark, result.path)
+    return result.table

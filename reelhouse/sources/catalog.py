@@ -2,13 +2,14 @@
 
 The raw folder is exposed as a JSON table with the all-text raw schema (blank
 lines are skipped, malformed lines are rows with NULL fields), and the
-processed folder as a Parquet table partitioned by decade.  Re-registering
-drops only the catalog entries, never the files, and recovers partitions so
-every decade written by the latest refresh is visible.
+processed folder as a Parquet table partitioned by decade.  Every version is a
+table under a name of its own; the published name is a view, switched to the new
+version in one step once that is complete.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,32 +57,70 @@ def ensure_database(spark: SparkSession, names: CatalogNames = CatalogNames()) -
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{names.database}` LOCATION {_quote(location)}")
 
 
-def register_raw(spark: SparkSession, raw_path: str, names: CatalogNames = CatalogNames()) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {names.raw_table}")
+def _version(table: str) -> str:
+    return f"{table}_{uuid.uuid4().hex[:12]}"
+
+
+def _switch(spark: SparkSession, name: str, source: str) -> None:
+    """Make ``name`` read ``source`` from now on, in one step."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {source}")
+
+
+def publish_folder(spark: SparkSession, path: str, name: str, names: CatalogNames = CatalogNames(), file_format: str = "parquet") -> None:
+    """Let ``name`` in the database read the files at ``path``, in place of an earlier run's."""
+    ensure_database(spark, names)
+    _switch(spark, f"{names.database}.{name}", f"{file_format}.`{path}`")
+
+
+def save_published(df: DataFrame, path: str, name: str) -> DataFrame:
+    """Write ``df`` into the new folder ``path``, publish it as ``name`` and return what was stored."""
+    spark = df.sparkSession
+    df.write.mode("errorifexists").parquet(path)
+    publish_folder(spark, path, name)
+    return spark.read.parquet(path)
+
+
+def create_raw_version(spark: SparkSession, raw_path: str, names: CatalogNames = CatalogNames()) -> str:
+    """A table of its own over the raw lines at ``raw_path``; nothing published changes."""
+    table = _version(names.raw_table)
     spark.sql(
-        f"CREATE TABLE {names.raw_table} ({_ddl(raw_schema())}) USING json "
+        f"CREATE TABLE {table} ({_ddl(raw_schema())}) USING json "
         f"OPTIONS (recursiveFileLookup 'true') LOCATION {_quote(raw_path)}"
     )
+    return table
 
 
-def register_processed(spark: SparkSession, processed_path: str, names: CatalogNames = CatalogNames()) -> None:
+def create_processed_version(spark: SparkSession, processed_path: str, names: CatalogNames = CatalogNames()) -> str:
+    """A table of its own over the processed rows at ``processed_path``; nothing published changes."""
     part = [f for f in PROCESSED_SCHEMA.fields if f.name == PARTITION_COLUMN][0]
-    spark.sql(f"DROP TABLE IF EXISTS {names.processed_table}")
+    table = _version(names.processed_table)
     spark.sql(
-        f"CREATE TABLE {names.processed_table} ({_ddl(PROCESSED_SCHEMA, skip=(PARTITION_COLUMN,))}, "
+        f"CREATE TABLE {table} ({_ddl(PROCESSED_SCHEMA, skip=(PARTITION_COLUMN,))}, "
         f"`{part.name}` {part.dataType.simpleString()}) USING parquet PARTITIONED BY ({part.name}) "
         f"LOCATION {_quote(processed_path)}"
     )
-    spark.catalog.recoverPartitions(names.processed_table)
+    spark.catalog.recoverPartitions(table)
+    return table
+
+
+def register_processed(spark: SparkSession, processed_path: str, names: CatalogNames = CatalogNames()) -> None:
+    """Publish the processed rows at ``processed_path``; until that is complete readers see the earlier version."""
+    ensure_database(spark, names)
+    _switch(spark, names.processed_table, create_processed_version(spark, processed_path, names))
 
 
 def register_tables(
     spark: SparkSession, raw_path: str, processed_path: str, names: CatalogNames = CatalogNames()
 ) -> DataFrame:
-    """Register both tables (again) and report each one's rows as read through the catalog."""
+    """Publish both tables and report each one's rows as read through the catalog.
+
+    Both versions exist before either name is switched, so a failure leaves the
+    earlier tables published.
+    """
     ensure_database(spark, names)
-    register_raw(spark, raw_path, names)
-    register_processed(spark, processed_path, names)
+    raw, processed = create_raw_version(spark, raw_path, names), create_processed_version(spark, processed_path, names)
+    _switch(spark, names.raw_table, raw)
+    _switch(spark, names.processed_table, processed)
     raw_count = spark.table(names.raw_table).agg(
         F.lit(names.raw).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
         F.lit(None).cast("int").alias("partitions"),

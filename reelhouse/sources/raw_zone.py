@@ -25,6 +25,7 @@ RAW_FIELDS = (
     "imdbRating", "imdbVotes", "imdbID", "Type", "BoxOffice", "Response", "Error",
 )
 
+NUMBER = r"-?[0-9][0-9.eE+-]*"
 LINE_SCHEMA = T.StructType([T.StructField("line", T.StringType())])
 
 
@@ -63,7 +64,7 @@ def parsed_once(text: Column) -> Column:
 
 
 def member_text(parsed: Column, name: str) -> Column:
-    """A top-level member as text: strings decoded, numbers and booleans as JSON text."""
+    """A top-level member as text: strings decoded, numbers and booleans as text."""
     return F.try_variant_get(parsed, f"$.{name}", "string")
 
 
@@ -88,20 +89,36 @@ def scan_json_lines(
     landing time, file).  Blank lines give no row; repeated lines give
     repeated rows.
     """
-    text, parsed, field_cols = _scan_columns(line_col, tuple(fields))
-    staged = non_blank(lines, line_col).select(*keep, text).select(*keep, "_text", parsed)
-    return staged.select(*keep, *field_cols)
+    return parsed_lines(lines, line_col, keep).select(*keep, *_field_columns(tuple(fields)))
+
+
+def parsed_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ("record_id",)) -> DataFrame:
+    """Every non-blank line as `_text` and, parsed once, as the VARIANT `_v`; `_numbers` tells if a film field is a bare number."""
+    text, numbers, parsed = _parse_columns(line_col)
+    return non_blank(lines, line_col).select(*keep, text).select(*keep, "_text", numbers, parsed)
+
+
+def written_number(name: str) -> Column:
+    """A member's number as the line writes it (7.30 stays 7.30), '' where the member is none."""
+    return F.regexp_extract("_text", rf'"{name}"\s*:\s*({NUMBER})', 1)
 
 
 @per_context
-def _scan_columns(line_col: str, fields: tuple[str, ...]):
+def _parse_columns(line_col: str):
+    numbers = F.col("_text").rlike(rf'"(?:{"|".join(RAW_FIELDS)})"\s*:\s*{NUMBER}')
+    return json_text(F.col(line_col)).alias("_text"), numbers.alias("_numbers"), parsed_once(F.col("_text")).alias("_v")
+
+
+@per_context
+def _field_columns(fields: tuple[str, ...]):
     ok = is_json_object(F.col("_text"), F.col("_v"))
-    field_cols = [F.when(ok, member_text(F.col("_v"), f)).alias(f) for f in fields]
-    return (
-        json_text(F.col(line_col)).alias("_text"),
-        parsed_once(F.col("_text")).alias("_v"),
-        [*field_cols, ok.alias("parse_ok")],
-    )
+
+    def field(name: str) -> Column:
+        # An object within the line may have a member of the same name: only the value parsed counts.
+        same = written_number(name).try_cast("double") == F.try_variant_get("_v", f"$.{name}", "double")
+        return F.when(ok & F.col("_numbers") & same, written_number(name)).when(ok, member_text(F.col("_v"), name)).alias(name)
+
+    return [*(field(f) for f in fields), ok.alias("parse_ok")]
 
 
 def land_lines(lines: DataFrame, path: str, line_col: str = "line") -> None:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.sources.processed_store import PROCESSED_SCHEMA
-from reelhouse.sources.raw_zone import is_json_object, json_text, non_blank
+from reelhouse.sources.processed_store import PARTITION_COLUMN, PROCESSED_SCHEMA
+from reelhouse.sources.raw_zone import is_json_object, parsed_lines
 
 _ARRAY_OF_STRING_OBJECTS = r"^ARRAY<OBJECT<([A-Za-z0-9_]+: STRING(, [A-Za-z0-9_]+: STRING)*)>>$"
 
@@ -33,10 +33,8 @@ def value_kind(variant_type: Column) -> Column:
 
 def infer_raw_schema(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """One row per top-level member name: the type its non-null values imply and the lines carrying it."""
-    text = json_text(F.col(line_col))
-    parsed = non_blank(lines, line_col).select(text.alias("t"), F.try_parse_json(text).alias("v"))
-    objects = parsed.where(is_json_object(F.col("t"), F.col("v")))
-    members = objects.select(F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("field", "value"))
+    objects = parsed_lines(lines, line_col, keep=()).where(is_json_object(F.col("_text"), F.col("_v")))
+    members = objects.select(F.explode(F.try_variant_get("_v", "$", "map<string,variant>")).alias("field", "value"))
     kinds = members.select("field", value_kind(F.schema_of_variant("value")).alias("kind"))
     grouped = kinds.groupBy("field").agg(
         F.count(F.lit(1)).alias("lines_present"), F.collect_set("kind").alias("kinds")
@@ -47,6 +45,6 @@ def infer_raw_schema(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def processed_schema_report(spark: SparkSession, schema=PROCESSED_SCHEMA) -> DataFrame:
-    """Column names and types (lower-case DDL) of a processed table schema, in table order."""
-    rows = [(f.name, f.dataType.simpleString()) for f in schema.fields]
-    return spark.createDataFrame(rows, "column_name string, data_type string")
+    """Column names and types (lower-case DDL) of a processed table schema, and which column its folders are named by."""
+    rows = [(f.name, f.dataType.simpleString(), f.name == PARTITION_COLUMN) for f in schema.fields]
+    return spark.createDataFrame(rows, "column_name string, data_type string, is_partition boolean")

@@ -17,20 +17,16 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A small table stored as one row group is read by a single task; parsing
-    it then leaves the other cores idle.  Large inputs already have more
-    partitions than cores and are returned untouched, so no shuffle is added
-    where the data is big.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+#: Session setting: into how many partitions to deal every scanned table. Unset, scans stay as Spark splits them.
+SCAN_PARTITIONS = "spark.reelhouse.scanPartitions"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one landed table; column pruning and filters reach the Parquet scan."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+    """Read one landed table; column pruning and filters reach the Parquet scan.
+
+    Tables stored as one row group are read by one task. A session over such tables
+    can name a number of partitions in SCAN_PARTITIONS to parse them on all cores.
+    """
+    table = spark.read.parquet(table_path(tables_dir, name))
+    partitions = spark.conf.get(SCAN_PARTITIONS, None)
+    return table.repartition(int(partitions)) if partitions else table

@@ -4,7 +4,9 @@ Each ``run_*`` function takes a streaming DataFrame plus the folders it may
 write (outputs and checkpoints), runs until the available input is processed,
 and can be called again later to continue from its checkpoint.  The
 ``(spark, tables_dir)`` functions at the end stream a landed table through the
-corresponding job into fresh folders and return the job's final table.
+corresponding job and return the job's final table.  Their outputs and progress
+lie in ``work_dir``, by default one folder per job and source, so a later call
+takes in only what has landed since.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from reelhouse.operators.clean import clean_fields
 from reelhouse.operators.enrich import with_dimensions
 from reelhouse.operators.refine import processed_rows
 from reelhouse.operators.topk import asc_last, top_k_per_group
-from reelhouse.session import run_dir
+from reelhouse.session import job_dir
 from reelhouse.sources.processed_store import PARTITION_COLUMN, PROCESSED_COLUMNS, PROCESSED_SCHEMA
 from reelhouse.sources.raw_zone import scan_json_lines
 from reelhouse.streaming.changelog import Changelog
@@ -264,16 +266,16 @@ def run_trending_counts(ratings: DataFrame, changelog_path: str, checkpoint: str
 
 # --- jobs over landed tables ---------------------------------------------------
 
-def stream_ingest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_responses(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream landed responses and return every found delivery once, as appended to the raw zone."""
-    root = run_dir(spark, "stream_ingest_responses")
+    root = work_dir or job_dir(spark, "stream_ingest_responses", tables_dir)
     run_ingest_responses(table_stream(spark, tables_dir, "api_responses"), f"{root}/found", f"{root}/raw", f"{root}/checkpoint")
     return spark.read.schema(FOUND_SCHEMA).parquet(f"{root}/found").select(*FOUND_SCHEMA.fieldNames())
 
 
-def stream_outcome_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_outcome_windows(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream landed responses and return hourly delivery counts per class by fetch time."""
-    root = run_dir(spark, "stream_outcome_windows")
+    root = work_dir or job_dir(spark, "stream_outcome_windows", tables_dir)
     run_outcome_windows(
         table_stream(spark, tables_dir, "api_responses"), f"{root}/deliveries", f"{root}/windows", f"{root}/checkpoint",
         closed_path=f"{root}/closed",
@@ -283,31 +285,31 @@ def stream_outcome_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def stream_records_to_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_records_to_processed(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream raw lines into the decade-partitioned processed table and return it."""
-    root = run_dir(spark, "stream_records_to_processed")
+    root = work_dir or job_dir(spark, "stream_records_to_processed", tables_dir)
     run_records_to_processed(table_stream(spark, tables_dir, "movie_records"), f"{root}/processed", f"{root}/quarantine", f"{root}/checkpoint")
     return read_stream_table(spark, f"{root}/processed")
 
 
-def stream_latest_film_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_latest_film_state(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream raw lines, keep the newest processed row per film, and return the current table."""
-    root = run_dir(spark, "stream_latest_film_state")
+    root = work_dir or job_dir(spark, "stream_latest_film_state", tables_dir)
     run_latest_film_state(table_stream(spark, tables_dir, "movie_records"), f"{root}/films", f"{root}/checkpoint")
     return read_film_table(spark, f"{root}/films")
 
 
-def stream_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_rating_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream ratings, keep each viewer's current rating per film, and return per-film statistics."""
-    root = run_dir(spark, "stream_rating_counts")
+    root = work_dir or job_dir(spark, "stream_rating_counts", tables_dir)
     run_current_ratings(table_stream(spark, tables_dir, "viewer_ratings"), f"{root}/ratings", f"{root}/checkpoint")
     current = Changelog(f"{root}/ratings").current(spark, ["viewer_id", "imdb_id"]).where(F.col("stars").isNotNull())
     return audience.film_stats(current)
 
 
-def stream_trending_films(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def stream_trending_films(spark: SparkSession, tables_dir: str, k: int = 5, work_dir: str | None = None) -> DataFrame:
     """Stream ratings into sliding 24-hour windows and return the five most-rated films per window."""
-    root = run_dir(spark, "stream_trending_films")
+    root = work_dir or job_dir(spark, "stream_trending_films", tables_dir)
     run_trending_counts(table_stream(spark, tables_dir, "viewer_ratings"), f"{root}/counts", f"{root}/checkpoint")
     counts = Changelog(f"{root}/counts").total(spark, ["window_start", "window_end", "imdb_id"], "ratings")
     ranked = top_k_per_group(counts, ["window_start"], (F.col("ratings").desc(), asc_last("imdb_id")), k)

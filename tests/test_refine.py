@@ -51,10 +51,10 @@ def test_lenient_numbers(spark):
 
     from reelhouse.functions.text import lenient_double, lenient_int
 
-    vals = [" 42 ", "12.7", "-3.9", "+5", "1e3", "N/A", "", "3000000000", "2008–2013", None, "12."]
+    vals = [" 42 ", "12.7", "-3.9", "+5", "1e3", "N/A", "", "3000000000", "2008–2013", None, "12.", "12.0"]
     df = spark.createDataFrame([(v,) for v in vals], "s string")
     ints = [r[0] for r in df.select(lenient_int(F.col("s"))).collect()]
-    assert ints == [42, 12, -3, 5, None, None, None, None, None, None, 12]
+    assert ints == [42, 12, -3, 5, None, None, None, None, None, None, None, 12]
     dvals = ["7.3", " 1e3 ", "NaN", "Infinity", "0x1p3", "7.3d", ".5", "-2.", None]
     ddf = spark.createDataFrame([(v,) for v in dvals], "s string")
     doubles = [r[0] for r in ddf.select(lenient_double(F.col("s"))).collect()]
