@@ -25,7 +25,8 @@ RAW_FIELDS = (
     "imdbRating", "imdbVotes", "imdbID", "Type", "BoxOffice", "Response", "Error",
 )
 
-NUMBER = r"-?[0-9][0-9.eE+-]*"
+#: A film field whose value is a JSON number; quotes within strings are escaped, so text never matches.
+BARE_NUMBER = rf'("(?:{"|".join(RAW_FIELDS)})"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}}])'
 LINE_SCHEMA = T.StructType([T.StructField("line", T.StringType())])
 
 
@@ -92,33 +93,27 @@ def scan_json_lines(
     return parsed_lines(lines, line_col, keep).select(*keep, *_field_columns(tuple(fields)))
 
 
-def parsed_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ("record_id",)) -> DataFrame:
-    """Every non-blank line as `_text` and, parsed once, as the VARIANT `_v`; `_numbers` tells if a film field is a bare number."""
-    text, numbers, parsed = _parse_columns(line_col)
-    return non_blank(lines, line_col).select(*keep, text).select(*keep, "_text", numbers, parsed)
+def parsed_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ("record_id",), as_text: bool = True) -> DataFrame:
+    """Every non-blank line as `_text` and, parsed once, as the VARIANT `_v`.
 
-
-def written_number(name: str) -> Column:
-    """A member's number as the line writes it (7.30 stays 7.30), '' where the member is none."""
-    return F.regexp_extract("_text", rf'"{name}"\s*:\s*({NUMBER})', 1)
+    With ``as_text`` bare numbers of film fields become strings first, which keeps them as the line writes them (7.30).
+    """
+    text, parsed = _parse_columns(line_col, as_text)
+    return non_blank(lines, line_col).select(*keep, text).select(*keep, "_text", parsed)
 
 
 @per_context
-def _parse_columns(line_col: str):
-    numbers = F.col("_text").rlike(rf'"(?:{"|".join(RAW_FIELDS)})"\s*:\s*{NUMBER}')
-    return json_text(F.col(line_col)).alias("_text"), numbers.alias("_numbers"), parsed_once(F.col("_text")).alias("_v")
+def _parse_columns(line_col: str, as_text: bool):
+    text = json_text(F.col(line_col))
+    if as_text:
+        text = F.regexp_replace(text, BARE_NUMBER, '$1"$2"')
+    return text.alias("_text"), parsed_once(F.col("_text")).alias("_v")
 
 
 @per_context
 def _field_columns(fields: tuple[str, ...]):
     ok = is_json_object(F.col("_text"), F.col("_v"))
-
-    def field(name: str) -> Column:
-        # An object within the line may have a member of the same name: only the value parsed counts.
-        same = written_number(name).try_cast("double") == F.try_variant_get("_v", f"$.{name}", "double")
-        return F.when(ok & F.col("_numbers") & same, written_number(name)).when(ok, member_text(F.col("_v"), name)).alias(name)
-
-    return [*(field(f) for f in fields), ok.alias("parse_ok")]
+    return [*(F.when(ok, member_text(F.col("_v"), f)).alias(f) for f in fields), ok.alias("parse_ok")]
 
 
 def land_lines(lines: DataFrame, path: str, line_col: str = "line") -> None:

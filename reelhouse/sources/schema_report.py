@@ -33,7 +33,7 @@ def value_kind(variant_type: Column) -> Column:
 
 def infer_raw_schema(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """One row per top-level member name: the type its non-null values imply and the lines carrying it."""
-    objects = parsed_lines(lines, line_col, keep=()).where(is_json_object(F.col("_text"), F.col("_v")))
+    objects = parsed_lines(lines, line_col, keep=(), as_text=False).where(is_json_object(F.col("_text"), F.col("_v")))
     members = objects.select(F.explode(F.try_variant_get("_v", "$", "map<string,variant>")).alias("field", "value"))
     kinds = members.select("field", value_kind(F.schema_of_variant("value")).alias("kind"))
     grouped = kinds.groupBy("field").agg(
