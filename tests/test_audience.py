@@ -3,6 +3,7 @@
 import collections
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,10 +55,27 @@ def test_current_ratings_withdrawal(spark):
     assert (row["viewers"], row["mean_stars"], row["min_stars"], row["max_stars"]) == (2, 6.0, 4, 8)
 
 
-@pytest.mark.parametrize("blocks,per_task", [(1, 2_000_000), (3, 2_000_000), (2, 500)])
-def test_similar_films_brute_force(ratings, blocks, per_task):
+def test_pair_sums_do_not_depend_on_batches(monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = []
+    for _ in range(40):
+        a, b = (rng.choice(30, rng.integers(1, 12), replace=False) for _ in range(2))
+        rows.append(([f"a{i}" for i in a], rng.integers(1, 11, len(a)) * 1.0, [f"b{i}" for i in b], rng.integers(1, 11, len(b)) * 1.0))
+    viewers = pd.DataFrame(rows, columns=["films_a", "stars_a", "films_b", "stars_b"])
+    found = []
+    for step, size in ((4_000_000, 40), (50, 40), (4_000_000, 7)):
+        monkeypatch.setattr(similarity, "PAIRS_PER_STEP", step)
+        sums = similarity.PairSums(same_block=False)
+        for at in range(0, 40, size):
+            sums.add(viewers[at : at + size].reset_index(drop=True))
+        found.append(pd.concat(sums.best(5, 2), ignore_index=True))
+    assert len(found[0]) and found[0].equals(found[1]) and found[0].equals(found[2])
+
+
+@pytest.mark.parametrize("blocks", [None, 2, 3])
+def test_similar_films_brute_force(ratings, blocks):
     cur = audience.current_ratings(ratings)
-    got = similarity.similar_films(cur, blocks=blocks, ratings_per_task=per_task).toPandas()
+    got = similarity.similar_films(cur, blocks=blocks).toPandas()
     pdf = current_pandas(ratings)[["viewer_id", "imdb_id", "stars"]]
     m = pdf.merge(pdf, on="viewer_id")
     m = m[m.imdb_id_x != m.imdb_id_y]
