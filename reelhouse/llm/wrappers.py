@@ -26,7 +26,7 @@ from reelhouse.llm.words import slices
 from reelhouse.sources.staging import Staging
 
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
-SALTS = 16
+MOST_SHAPES = 200
 LONGEST_GROUP = 4
 #: Elements and class words that never hold main text.
 SKIPPED_TAGS = frozenset("head nav aside footer form button dialog menu figcaption".split())
@@ -181,9 +181,11 @@ def main_text(html: str | None, where: tuple[str, ...] | None = None) -> str:
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """(host, main): the path of the main part of every host's pages, as JSON.
 
-    Pages with the same structure are counted, not aligned again. A host's different
-    structures are aligned in sixteen groups first, then the groups' wrappers.
+    Pages with the same structure are counted, not aligned again. While a host has
+    more than MOST_SHAPES structures, groups of about that many are aligned into one
+    wrapper each, so no task gets all structures of a large host.
     """
+    staging = Staging(pages.sparkSession, "shapes")
     shapes = with_results(pages, ["host"], "shape string", lambda texts: [[json.dumps(structure(t or "").packed()) for t in texts.to_pylist()]], "html")
 
     def align(group: pd.DataFrame) -> Node:
@@ -199,9 +201,12 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     def whole(group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"host": group["host"].iloc[:1], "main": [json.dumps(main_path(align(group)))]})
 
-    counted = shapes.groupBy("host", "shape").agg(F.count("*").alias("n"))
-    parts = counted.groupBy("host", F.pmod(F.xxhash64("shape"), F.lit(SALTS))).applyInPandas(part, "host string, shape string, n long")
-    return parts.groupBy("host").applyInPandas(whole, "host string, main string")
+    counted, step = staging.round(shapes.groupBy("host", "shape").agg(F.count("*").alias("n")), 0), 0
+    while (most := counted.groupBy("host").count().agg(F.max("count")).first()[0] or 0) > MOST_SHAPES:
+        step += 1
+        group = F.pmod(F.xxhash64("shape"), F.lit(-(-most // MOST_SHAPES)))
+        counted = staging.round(counted.groupBy("host", group).applyInPandas(part, "host string, shape string, n long"), step)
+    return counted.groupBy("host").applyInPandas(whole, "host string, main string")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -42,3 +42,14 @@ def test_no_pages(spark, scratch):
     warc.write_archives(pages, f"{scratch}/none")
     assert warc.read_archives(spark, f"{scratch}/none").count() == 0
     assert wrappers.extract_text(pages).count() == 0
+
+
+def test_many_structures_of_one_host(spark):
+    """Made-up pages whose menus and numbered sections all differ; more structures than one task aligns."""
+    rows = []
+    for i in range(450):
+        menu = "".join(f"<div class='{'abcdefghi'[k]}x'><p>m</p></div>" for k in range(9) if i >> k & 1)
+        rows.append((i, "http://one.example/", f"{menu}<div id='post-{i}'><p>{'text ' * 40}{i}</p><p>end</p></div><div class='zz'><p>last</p></div>"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in wrappers.extract_text(pages).collect()}
+    assert found == {i: "text " * 40 + f"{i} end" for i in range(450)}
