@@ -6,20 +6,22 @@ tree, whose nodes are the largest windows that share one minimum. Only windows a
 long as a passage are kept, a few per hundred words. Two documents with a common
 passage have windows around it with equal minima under every hash function, so
 stretches where enough hash functions agree with another document are candidates.
-Their shingles are then compared one by one.
+Their shingles are then compared one by one. An edited passage keeps a minimum as often
+as it keeps a shingle, so with 0.8 of them left, two of the six functions agree in 99.8 %
+of cases, and in nearly all with fewer edits.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.words import SHINGLE_WORDS, SPACED, mixed, shingles_of, slices, words_of
 from reelhouse.sources.staging import Staging
 
-HASHES = 3
+HASHES = 6
 ENOUGH = 2
 FACTORS = mixed(np.arange(101, 101 + HASHES, dtype=np.uint64)) | np.uint64(1)
 PASSAGE_WORDS = 50
@@ -27,25 +29,38 @@ WORD = r"[^ \t\n\x0B\f\r]+"
 SIMILARITY = 0.8
 
 
-def compact_windows(values: np.ndarray, least: int) -> list[tuple[int, int, int]]:
+def compact_windows(values: np.ndarray, least: int, begin: np.ndarray | None = None) -> list[tuple[int, int, int]]:
     """(first, smallest, end) of every window of at least `least` values that no larger one with the same minimum contains.
 
-    A minimum that occurs several times splits its window at every place.
+    `begin` tells where each of several texts begins, and where the last ends; no window
+    reaches over two. The minima of all stretches of `least` values come from a few array
+    passes; where they change, windows open and close.
     """
-    out, open_ = [], [(0, len(values))]
-    while open_:
-        first, end = open_.pop()
-        window = values[first:end]
-        at = int(window.argmin())
-        out.append((first, first + at, end))
-        before = first
-        for place in (first + np.flatnonzero(window[at:] == window[at]) + at).tolist():
-            if place - before >= least:
-                open_.append((before, place))
-            before = place + 1
-        if end - before >= least:
-            open_.append((before, end))
-    return out
+    begin = np.array([0, len(values)]) if begin is None else begin
+    at, width = np.arange(len(values)), 1
+    while width < least:
+        step = min(width, least - width)
+        left, right = at[:-step], at[step:]
+        at = np.where(values[right] < values[left], right, left)
+        width += step
+    text = np.repeat(np.arange(len(begin) - 1), np.diff(begin))
+    start = np.flatnonzero(text[: len(at)] == text[least - 1 :])
+    at, text = at[start], text[start]
+    smallest = values[at]
+    changed = np.ones(len(start), dtype=bool)
+    changed[1:] = (smallest[1:] != smallest[:-1]) | (text[1:] != text[:-1])
+    out, open_, end, current = [], [], 0, -1
+    for first, place, value, own in zip(*(x[changed].tolist() for x in (start, at, smallest, text)), strict=True):
+        if own != current:
+            out += [(a, b, end) for a, b, _ in open_]
+            open_, end, current = [], int(begin[own + 1]), own
+        closed = first + least - 1
+        while open_ and open_[-1][2] > value:
+            first, before, _ = open_.pop()
+            out.append((first, before, closed))
+        if not open_ or open_[-1][2] < value:
+            open_.append((first, place, value))
+    return out + [(a, b, end) for a, b, _ in open_]
 
 
 def window_rows(documents: DataFrame, least: int) -> DataFrame:
@@ -57,16 +72,13 @@ def window_rows(documents: DataFrame, least: int) -> DataFrame:
                 shingles, begin = shingles_of(words_of(part.column("text"), SPACED))
                 for k, factor in enumerate(FACTORS):
                     values = shingles * factor
-                    rows, found = [], []
-                    for i in np.flatnonzero(np.diff(begin) >= least):
-                        windows = compact_windows(values[begin[i] : begin[i + 1]], least)
-                        rows += [i] * len(windows)
-                        found += [(first, at + begin[i], end) for first, at, end in windows]
+                    found = compact_windows(values, least, begin)
                     if found:
                         first, at, end = np.array(found, dtype=np.int64).T
+                        rows = np.searchsorted(begin, first, side="right") - 1
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(mixed(values[at]).view(np.int64)), part.column("doc_id").take(pa.array(rows)),
-                             pa.array(np.full(len(rows), k), pa.int8()), pa.array(first, pa.int32()), pa.array(end, pa.int32())],
+                             pa.array(np.full(len(rows), k), pa.int8()), pa.array(first - begin[rows], pa.int32()), pa.array(end - begin[rows], pa.int32())],
                             ["key", "doc_id", "hash", "first", "end"],
                         )
 
@@ -148,12 +160,11 @@ def repeated_passages(documents: DataFrame, words: int = PASSAGE_WORDS) -> DataF
         texts.join(originals, "digest").where("earlier_id < doc_id")
         .select("doc_id", F.lit(0).alias("first_word"), F.col("words").alias("end_word"), "earlier_id"), "copies"
     )
-    windows = window_rows(known, least)
-    shared = windows.groupBy("key").count().where("count > 1").select("key")
-    met = windows.join(shared, "key", "left_semi").join(copies, "doc_id", "left_anti").drop("key")
+    windows = window_rows(known, least).withColumn("sharing", F.count("*").over(Window.partitionBy("key")))
+    met = windows.where("sharing > 1").drop("key", "sharing").join(copies, "doc_id", "left_anti")
     shingles = candidate_shingles(known, staging.write(met, "windows"), least)
-    earliest = shingles.groupBy("shingle").agg(F.min("doc_id").alias("earlier_id"))
-    repeats = shingles.join(earliest, "shingle").where("earlier_id < doc_id").groupBy("doc_id").agg(
+    placed = shingles.withColumn("earlier_id", F.min("doc_id").over(Window.partitionBy("shingle")))
+    repeats = placed.where("earlier_id < doc_id").groupBy("doc_id").agg(
         F.collect_list("at").alias("at"), F.collect_list("earlier_id").alias("earlier")
     )
     key = documents.schema["doc_id"].dataType.simpleString()

@@ -83,6 +83,26 @@ def test_compact_windows_cover_every_long_window():
             assert any(x <= a and b <= y and values[at] == values[a:b].min() for x, at, y in windows)
 
 
+def test_edited_passages_match_plain_comparison(spark):
+    """Made-up pairs of texts that share a short passage, with up to four adjacent words of it changed."""
+    texts = []
+    for i in range(150):
+        passage = prose(1000 + i, 55).split()
+        edited = [*passage[:20], *(f"edit{i}x{k}" for k in range(1 + i % 4)), *passage[21 + i % 4 :]]
+        texts += [" ".join([prose(2000 + 2 * i + k, 80), *words, prose(3000 + 2 * i + k, 80)]) for k, words in enumerate((passage, edited))]
+    rows = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {(r.doc_id, r.earlier_id, r.first_word, r.end_word) for r in rows}
+    expected, seen = set(), {}
+    for i, text in enumerate(texts):
+        words = text.split()
+        runs = [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
+        again = [k for k, run in enumerate(runs) if run in seen]
+        if len(again) >= 0.8 * 46:
+            expected.add((i, seen[runs[again[0]]], again[0], again[-1] + 5))
+        seen = {run: i for run in runs} | seen
+    assert len(expected) == 150 and found == expected
+
+
 def test_rules_match_plain_counting(documents):
     for row in rules.apply_rules(documents).join(documents.select("doc_id", "text"), "doc_id").collect():
         text = row.text or ""
