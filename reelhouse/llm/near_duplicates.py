@@ -177,8 +177,11 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     return signed.join(folded, same, "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def keep_first(documents: DataFrame, percent: int = 85) -> DataFrame:
-    """The documents, all columns kept, without those linked to one with a smaller id."""
+def keep_first(documents: DataFrame, percent: int = 80) -> DataFrame:
+    """The documents, all columns kept, without those linked to one with a smaller id.
+
+    Texts whose sets of shingles overlap by `percent` of their union are linked.
+    """
     found = near_duplicates(documents.select("doc_id", "text"), percent)
     dropped = found.where("component_id < doc_id").select("doc_id").distinct()
     return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)

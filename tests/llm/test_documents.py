@@ -73,6 +73,19 @@ def test_near_copies_and_passages(documents):
     assert cut[4].split()[-38:] == prose(4, 40).split()[-38:]
 
 
+def test_copies_that_share_four_fifths_go(spark):
+    """Made-up pairs of texts whose shingles overlap by 82 and by 75 percent."""
+    rows = []
+    for i, words in enumerate((20, 29)):
+        text = prose(20 + i, 204).split()
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(text[:-words] + [f"new{k}" for k in range(words)]))]
+    for (_, a), (_, b), low, high in ((*rows[:2], 0.8, 0.85), (*rows[2:], 0.7, 0.8)):
+        left, right = ({tuple(t.split()[k : k + 5]) for k in range(200)} for t in (a, b))
+        assert low < len(left & right) / len(left | right) < high
+    kept = near_duplicates.keep_first(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
+
+
 def test_compact_windows_cover_every_long_window():
     import numpy as np
 
