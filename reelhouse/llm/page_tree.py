@@ -11,7 +11,7 @@ TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<",
     re.DOTALL | re.IGNORECASE,
 )
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 NUMBER = re.compile(r"\d+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -22,8 +22,8 @@ SCOPES = frozenset("article aside body div footer form header main nav ol sectio
 
 
 def label_of(name: str, attributes: str) -> str:
-    """An element's name with the words of its class, id and role, such as `div.post-body`; numbers, which differ from page to page, read 0."""
-    found = [next(filter(None, m), "") for m in NAMES.findall(attributes)] if attributes else []
+    """An element's name with its classes, role and #id, such as `div.post-body.#top`; numbers, which differ from page to page, read 0."""
+    found = ["#" * (kind.lower() == "id") + next(filter(None, m), "").strip() for kind, *m in NAMES.findall(attributes)] if attributes else []
     return ".".join([name, *NUMBER.sub("0", " ".join(found).lower()).split()])
 
 

@@ -29,12 +29,17 @@ HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
 MOST_SHAPES = 200
 LONGEST_GROUP = 4
 #: Elements and class words that never hold main text.
-SKIPPED_TAGS = frozenset("head nav aside footer form button dialog menu figcaption".split())
+SKIPPED_TAGS = frozenset("head nav aside footer form button dialog menu".split())
 SKIPPED_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer login menu modal nav navbar navigation newsletter notice notices popup promo promoted related replies "
     "reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: In an article's ids these may be the subject of a section.
+SUBJECTS = frozenset("login promoted related reply search share sharing signup social subscribe toolbar widget".split())
+#: Words that say which part of a menu, notice or the like an element is.
+PARTS = frozenset("0 area bar block box button buttons container form group inner item items left links list posts right section slot thread unit wrapper".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: These introduce a page, unless they lie in its article.
 OPENING = frozenset(("header", "masthead"))
 MAIN = frozenset(("article", "main"))
@@ -42,15 +47,30 @@ LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre dt dd figure tr td th"
 SPLIT = re.compile(r"[^a-z0-9]+")
 
 
+def is_notice(name: str) -> bool:
+    """Whether a whole class or #id, such as `comment-list`, names a menu, notice, advert or the like, not a subject."""
+    words = set(SPLIT.split(name)) - {""}
+    known = SKIPPED_WORDS - SUBJECTS if name.startswith("#") else SKIPPED_WORDS
+    return bool(words & known) and words <= known | PARTS
+
+
 def is_skipped(path: tuple[str, ...]) -> bool:
-    """Whether an element of the path is a menu, notice, form, advert, comment or the like."""
-    in_main = False
+    """Whether an element of the path is a menu, notice, form, advert, comment or the like.
+
+    Ids of headings are made from their text and say nothing about it; in an article,
+    those of sections often are too, so there only whole names count.
+    """
+    in_main = in_article = False
     for label in path:
-        tag, _, names = label.partition(".")
-        words = set(SPLIT.split(names))
-        if tag in SKIPPED_TAGS or words & SKIPPED_WORDS or not in_main and (tag in OPENING or words & OPENING):
+        tag, *names = label.split(".")
+        if tag in HEADINGS:
+            names = [n for n in names if not n.startswith("#")]
+        words = set(SPLIT.split(" ".join(names)))
+        skipped = any(map(is_notice, names)) if in_article else words & SKIPPED_WORDS
+        if tag in SKIPPED_TAGS or skipped or not in_main and (tag in OPENING or words & OPENING):
             return True
-        in_main |= tag in MAIN or bool(words & MAIN)
+        in_article |= tag in MAIN
+        in_main |= in_article or bool(words & MAIN)
     return False
 
 

@@ -19,6 +19,17 @@ def test_main_text_with_and_without_an_article(spark):
     assert found == dict.fromkeys(range(6), expected) | {6: "", 7: "", 8: "plain text only"}
 
 
+def test_captions_and_named_sections_stay():
+    """A made-up article whose ids come from its headings, with notices between the sections."""
+    kept = ['<h2 id="related-work">Related work</h2>', '<h2 id="search">Search</h2>', '<section id="social-policy"><p>Social policy</p></section>',
+            '<section id="search"><p>How to search</p></section>', "<figure><img><figcaption>A caption</figcaption></figure>"]
+    dropped = ['<div class="ad">Buy</div>', '<div class="comment-list">I disagree</div>', '<div id="comments">Me too</div>', '<div class="share-buttons">Share</div>',
+               '<div class="cookie-notice">We use cookies</div>', "<nav>Home</nav>"]
+    page = "<body><div id='site-search'>Find</div><article><p>" + "word " * 40 + "</p>" + "".join(map("".join, zip(kept + [""], dropped, strict=True))) + "</article></body>"
+    assert wrappers.main_text(page) == "word " * 40 + "Related work Search Social policy How to search A caption"
+    assert wrappers.main_text("<div><h2 id='related-work'>Related work</h2><p>Text</p></div>") == "Related work Text"
+
+
 def test_archives_round_trip_in_equal_files(spark, scratch):
     big = "<p>é</p>" * 200
     rows = [(1, "u1", big), (2, "u\r\n2", "small"), (3, "u3", big), (4, None, None), (5, "u5", "small"), (9000, "u6", big + "x"), (9001, "u7", big)]
