@@ -47,7 +47,7 @@ def derived_columns() -> dict[str, Column]:
     minutes = F.col("runtime_minutes")
     genres = F.col("genres")
     return {
-        "decade": year - F.pmod(year, F.lit(10)),
+        "decade": F.try_subtract(year, F.pmod(year, F.lit(10))),
         "runtime_hours": F.round(minutes.cast("decimal(12,0)") / F.lit(60), 2).cast("double"),
         "genre_count": F.array_size(genres),
         "primary_genre": F.get(genres, 0),

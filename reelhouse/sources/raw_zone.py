@@ -27,6 +27,8 @@ RAW_FIELDS = (
 
 #: A film field whose value is a JSON number; quotes within strings are escaped, so text never matches.
 BARE_NUMBER = rf'("(?:{"|".join(RAW_FIELDS)})"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}}])'
+#: Any member whose value starts like a number. Most lines have none and are spared the rewrite.
+SOME_NUMBER = r'"\s*:\s*-?[0-9]'
 LINE_SCHEMA = T.StructType([T.StructField("line", T.StringType())])
 
 
@@ -45,12 +47,15 @@ def is_json_object(text: Column, parsed: Column) -> Column:
 def single_value(text: Column) -> Column:
     """The text as a VARIANT, NULL unless it is exactly one JSON value.
 
-    The parser stops after the first value, so the text is parsed as the only
-    element of a list: anything after it breaks the list or adds an element.
+    The parser stops after the first value, so the text is parsed as the first
+    element of a list whose second one is the text's own hash. A text that goes on
+    after its value, be it with a closing bracket, leaves another element there or none.
+    An object that repeats a member name is no value, as either one might be meant.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    seal = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     only = F.transform(F.array(listed), lambda v: F.when(
-        F.try_variant_get(v, "$[1]", "variant").isNull(), F.try_variant_get(v, "$[0]", "variant")))
+        F.try_variant_get(v, "$[1]", "bigint") == seal, F.try_variant_get(v, "$[0]", "variant")))
     return F.get(only, F.lit(0))
 
 
@@ -106,7 +111,7 @@ def parsed_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[str] =
 def _parse_columns(line_col: str, as_text: bool):
     text = json_text(F.col(line_col))
     if as_text:
-        text = F.regexp_replace(text, BARE_NUMBER, '$1"$2"')
+        text = F.when(text.rlike(SOME_NUMBER), F.regexp_replace(text, BARE_NUMBER, '$1"$2"')).otherwise(text)
     return text.alias("_text"), parsed_once(F.col("_text")).alias("_v")
 
 

@@ -32,6 +32,11 @@ def test_scan_flags_lines_that_are_not_one_object(spark):
         (6, "   "),
         (7, '{"Title": "B", "Response": true, "Year": 1999}'),
         (8, '{"title": "lower only"}'),
+        (9, '{"Title": "A"}] {"b": 2}'),
+        (10, '{"Title": "A"}, {"b": 2}'),
+        (11, '{"Title": "A"}, 7'),
+        (12, '{"Title": "A", "Title": "B"}'),
+        (13, '{"Title": "C", "Year" : 7.30}'),
     ]
     df = spark.createDataFrame(lines, "record_id long, line string")
     got = {r["record_id"]: (r["Title"], r["Year"], r["Response"], r["parse_ok"]) for r in scan_json_lines(df).collect()}
@@ -43,9 +48,17 @@ def test_scan_flags_lines_that_are_not_one_object(spark):
         5: (None, None, None, False),
         7: ("B", "1999", "true", True),
         8: (None, None, None, True),
+        **{i: (None, None, None, False) for i in (9, 10, 11, 12)},
+        13: ("C", "7.30", None, True),
     }
 
 
+def test_years_at_the_limit_have_no_decade(spark):
+    lines = [(f'{{"Title": "A", "Year": "{year}", "imdbRating": "7.0"}}',) for year in (-(2**31), -(2**31) + 8, 2**31 - 1)]
+    rows = processed_rows(spark.createDataFrame(lines, "line string")).collect()
+    assert [r["decade"] for r in rows] == [None, -(2**31) + 8, 2147483640]
+
+
 def test_lenient_numbers(spark):
     from pyspark.sql import functions as F
 
