@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import decontaminate, language, mixing, near_duplicates, passages, quality, rules, toxicity, warc, wrappers
+from reelhouse.llm import (
+    decontaminate,
+    filter_audit,
+    importance,
+    language,
+    mixing,
+    near_duplicates,
+    passages,
+    quality,
+    rules,
+    token_counts,
+    toxicity,
+    warc,
+    wrappers,
+)
 from reelhouse.llm.training import id_remainder
 from reelhouse.session import run_dir
 from reelhouse.sources.tables import table_path
@@ -86,3 +102,20 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     key = pages.schema["page_id"].dataType
     found = warc.read_archives(spark, folder)
     return found.select(F.col("page_id").cast(key), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(key))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the twentieth part that is drawn by it."""
+    drawn = importance.draw_like(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """How many bytes and tokens every document has, by default for the word tokenizer in the folder TOKENIZER_DIR."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_counts.count_tokens(read(spark, tables_dir, "documents"), tokenizer)
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from every source, step by step in each of their 120 orders."""
+    return filter_audit.audit_filters(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
