@@ -183,6 +183,21 @@ def duplicate_deliveries(responses: DataFrame) -> DataFrame:
     )
 
 
+def title_keys(titles: DataFrame, column: str) -> DataFrame:
+    """The distinct normalised titles of a column, without empty ones; each distinct text is normalised once."""
+    texts = titles.select(column).where(F.col(column).isNotNull()).distinct()
+    return texts.select(title_key(F.col(column)).alias("title_key")).where(F.col("title_key") != "").distinct()
+
+
+def missed_titles(outcomes: DataFrame) -> DataFrame:
+    """Normalised requested titles that the service answered, but never with a film."""
+    s = F.col("status")
+    answered = [F.max(s == NOT_FOUND).alias("missed"), F.max(s == FOUND).alias("found")]
+    per_title = outcomes.where(F.col("request_title").isNotNull()).groupBy("request_title").agg(*answered)
+    keyed = per_title.select(title_key(F.col("request_title")).alias("title_key"), "missed", "found").where(F.col("title_key") != "")
+    return keyed.groupBy("title_key").agg(F.max("missed").alias("missed"), F.max("found").alias("found")).where("missed AND NOT found").select("title_key")
+
+
 def new_titles_to_fetch(requests: DataFrame, catalogue_titles: DataFrame) -> DataFrame:
     """Requested titles (normalised) that match no catalogue title, so only new films are fetched.
 
@@ -190,12 +205,7 @@ def new_titles_to_fetch(requests: DataFrame, catalogue_titles: DataFrame) -> Dat
     before normalisation, so the Python normaliser runs once per distinct
     title rather than once per landed line or request.
     """
-    known = (
-        catalogue_titles.where(F.col("Title").isNotNull())
-        .distinct()
-        .select(title_key(F.col("Title")).alias("title_key"))
-        .distinct()
-    )
+    known = title_keys(catalogue_titles, "Title")
     per_title = requests.groupBy("request_title").agg(F.count(F.lit(1)).alias("n"))
     keyed = per_title.select(title_key(F.col("request_title")).alias("title_key"), "request_title", "n").where(
         F.col("title_key") != ""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.responses import FOUND
-from reelhouse.operators import ingest
+from reelhouse.operators import ingest, suggestions
 from reelhouse.session import run_dir
 from reelhouse.sources.catalog import publish_folder, save_published
 from reelhouse.sources.raw_zone import scan_json_lines
@@ -120,11 +120,20 @@ def landing_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.landing_delay_quantiles(read_table(spark, tables_dir, "api_responses"))
 
 
+def _catalogue_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = read_table(spark, tables_dir, "movie_records").select("line")
+    return scan_json_lines(lines, keep=(), fields=("Title",)).where("parse_ok").select("Title")
+
+
 def new_titles_to_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requested titles (normalised) not yet in the raw catalogue."""
-    lines = read_table(spark, tables_dir, "movie_records").select("line")
-    titles = scan_json_lines(lines, keep=(), fields=("Title",)).where("parse_ok").select("Title")
-    return ingest.new_titles_to_fetch(read_table(spark, tables_dir, "title_requests"), titles)
+    return ingest.new_titles_to_fetch(read_table(spark, tables_dir, "title_requests"), _catalogue_titles(spark, tables_dir))
+
+
+def suggest_titles(spark: SparkSession, tables_dir: str, max_distance: int = suggestions.MAX_DISTANCE) -> DataFrame:
+    """The closest catalogue titles for every requested title that the service never found."""
+    missed = ingest.missed_titles(lookup_outcomes(spark, tables_dir))
+    return suggestions.closest_titles(missed, ingest.title_keys(_catalogue_titles(spark, tables_dir), "Title"), max_distance)
 
 
 def plan_daily_fetches(spark: SparkSession, tables_dir: str, quota: int = 1000) -> DataFrame:

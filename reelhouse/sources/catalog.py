@@ -106,7 +106,35 @@ def create_processed_version(spark: SparkSession, processed_path: str, names: Ca
 def register_processed(spark: SparkSession, processed_path: str, names: CatalogNames = CatalogNames()) -> None:
     """Publish the processed rows at ``processed_path``; until that is complete readers see the earlier version."""
     ensure_database(spark, names)
-    _switch(spark, names.processed_table, create_processed_version(spark, processed_path, names))
+    publish_version(spark, create_processed_version(spark, processed_path, names), names)
+
+
+def publish_version(spark: SparkSession, version: str, names: CatalogNames = CatalogNames()) -> None:
+    """Let the published processed table read ``version`` from now on, in one step."""
+    _switch(spark, names.processed_table, version)
+
+
+def processed_version(spark: SparkSession, names: CatalogNames = CatalogNames()) -> str:
+    """The version that the published processed table reads now."""
+    text = spark.sql(f"DESCRIBE TABLE EXTENDED {names.processed_table}").where("col_name = 'View Text'").first()
+    return text["data_type"].rpartition(" FROM ")[2]
+
+
+def append_processed(spark: SparkSession, rows: DataFrame, names: CatalogNames = CatalogNames()) -> None:
+    """Add processed rows to the published table, wherever the catalog keeps each decade's files."""
+    version = processed_version(spark, names)
+    rows.select(*spark.table(version).columns).hint("rebalance", PARTITION_COLUMN).write.insertInto(version)
+
+
+def _decade_clause(decade: int | None) -> str:
+    return f"PARTITION ({PARTITION_COLUMN} = {'NULL' if decade is None else decade})"
+
+
+def share_decade(spark: SparkSession, decade: int | None, source: str, target: str) -> None:
+    """Let ``target`` read a decade's files where ``source`` has them."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {source} {_decade_clause(decade)}")
+    location = described.where("col_name = 'Location'").first()["data_type"]
+    spark.sql(f"ALTER TABLE {target} ADD {_decade_clause(decade)} LOCATION {_quote(location)}")
 
 
 def register_tables(
