@@ -19,7 +19,7 @@ from reelhouse.streaming.sources import table_stream
 def split_landing(spark, src_dir, name, dst, parts):
     """Copy a landed table into ``parts`` files under ``dst`` by landing order, as arriving files would."""
     table = pq.read_table(f"{src_dir}/{name}.parquet")
-    order = "landed_at" if "landed_at" in table.column_names else "rated_at"
+    order = next(c for c in ("landed_at", "rated_at", "requested_at") if c in table.column_names)
     table = table.sort_by(order)
     size = -(-table.num_rows // parts)
     for i in range(parts):
