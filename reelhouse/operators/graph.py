@@ -54,7 +54,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     for i in range(max_rounds):
         current = labels.select("v", "c")
         via_edges = join_hot_key(edges, current.withColumnRenamed("v", "dst"), "dst", spread_by="src").select(
-            F.col("src").alias("v"), "c", F.lit(None).cast("string").alias("old")
+            F.col("src").alias("v"), "c", F.lit(None).cast(vertices.schema["v"].dataType).alias("old")
         )
         relaxed = (
             current.withColumn("old", F.col("c"))

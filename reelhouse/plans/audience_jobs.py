@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.operators import audience, history, scores
+from reelhouse.operators import audience, coordination, history, scores, sittings
 from reelhouse.plans.catalog_reports import latest_records, processed
 from reelhouse.session import run_dir
 from reelhouse.sources.catalog import save_published
@@ -122,3 +122,15 @@ def catalog_at_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unpack_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every entry of the raw film records' nested rating lists, on one 0-100 scale."""
     return scores.unpack_ratings(read_table(spark, tables_dir, "movie_records").select("record_id", "line"))
+
+
+def coordinated_raters(spark: SparkSession, tables_dir: str, min_acts: int = 3, min_viewers: int = 2) -> DataFrame:
+    """Viewers who keep giving the same films the same stars on the same day as others, in linked groups."""
+    from reelhouse.sources.staging import Staging
+
+    return coordination.coordinated_raters(_ratings(spark, tables_dir), Staging(spark, "coordinated_raters"), min_acts, min_viewers)
+
+
+def next_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which film viewers rate after which within one sitting, and how often."""
+    return sittings.next_films(_ratings(spark, tables_dir))

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.operators import history, reports
+from reelhouse.operators import forecast, history, reports, search
 from reelhouse.operators.refine import processed_rows
-from reelhouse.sources.catalog import save_published
+from reelhouse.session import job_dir, run_dir
+from reelhouse.sources.catalog import publish_folder, save_published
 from reelhouse.sources.staging import Staging
+from reelhouse.sources.star_store import FILM_COLUMNS, ROLES, StarStore
 from reelhouse.sources.tables import read_table
 
 
@@ -185,3 +187,40 @@ def film_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and means for every combination of decade, genre, rating category and popularity tier, with subtotals."""
     return reports.dashboard_cube(processed(spark, tables_dir))
+
+
+SEARCHES = ("winter harbor", "lighthouse storm", "The copper mirror")
+
+
+def search_plots(spark: SparkSession, tables_dir: str, searches: tuple[str, ...] = SEARCHES, index_dir: str | None = None) -> DataFrame:
+    """The ten films whose plots fit each search best.
+
+    With `index_dir` the index that an earlier run stored there answers, and no plot is read.
+    """
+    index = search.PlotIndex(spark, index_dir or f"{run_dir(spark, 'search_plots')}/index")
+    if index_dir is None:
+        films = processed(spark, tables_dir, carry=("record_id", "landed_at"))
+        index.build(history.latest_film_records(films, ("title", "plot")))
+    return index.search(searches)
+
+
+def star_schema(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Everyone and everything that each film's current record names, with numbers that later runs keep.
+
+    The linked tables are published as `star_films`, `star_values` and `star_links`.
+    """
+    store = StarStore(spark, store_dir or job_dir(spark, "star_schema", tables_dir))
+    films = processed(spark, tables_dir, carry=("record_id", "landed_at"))
+    folder = store.update(history.latest_film_records(films, (*FILM_COLUMNS, *ROLES.values())))
+    for table in ("films", "values", "links"):
+        publish_folder(spark, f"{folder}/{table}", f"star_{table}")
+    return store.named_links(folder)
+
+
+def forecast_votes(spark: SparkSession, tables_dir: str, cutoff: str = forecast.CUTOFF, target: str = forecast.TARGET) -> DataFrame:
+    """Votes expected of every film after the cutoff; the forecast's error is published as `forecast_error`."""
+    root = run_dir(spark, "forecast_votes")
+    votes = processed(spark, tables_dir, carry=("record_id", "landed_at")).select("imdb_id", "imdb_votes", "landed_at", "record_id")
+    forecasts = Staging(spark, "forecast_votes").write(forecast.forecast_votes(votes, cutoff, target), "forecasts")
+    save_published(forecast.forecast_error(forecasts), f"{root}/error", "forecast_error")
+    return forecasts
