@@ -8,21 +8,22 @@ bounded sample of labelled texts.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import regex
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.batches import with_results
 
-LETTERS = r"[\p{L}\p{M}]+"
-WORD = re.compile(r"[^\W\d_]+")
-LONGEST = 4
+#: A word: a letter, and the letters and combining marks that follow it.
+LETTERS = r"\p{L}[\p{L}\p{M}]*"
+WORD = regex.compile(LETTERS)
+LONGEST = 5
 STEP_DOWN = 0.4
 MEAN_WORD = 6
 UNKNOWN = "und"
@@ -30,13 +31,12 @@ MEMO = 100_000
 
 
 class Scores:
-    """One table with the scores of words and, after them, of n-grams; each n-gram counts for part of a word, shorter ones for less."""
+    """The rows of a model's table by word and by n-gram, with the n-grams of unseen words remembered."""
 
-    def __init__(self, words: dict[str, np.ndarray], grams: dict[str, np.ndarray], languages: int):
-        self.words = {word: i for i, word in enumerate(words)}
-        self.grams = {gram: i + len(words) for i, gram in enumerate(grams)}
-        share = [scores * STEP_DOWN ** (LONGEST - len(gram)) / MEAN_WORD for gram, scores in grams.items()]
-        self.table = np.array([*words.values(), *share]).reshape(-1, languages)
+    def __init__(self, model: LanguageModel):
+        self.words = {word: i for i, word in enumerate(model.words)}
+        self.grams = {gram: i + len(model.words) for i, gram in enumerate(model.grams)}
+        self.table = model.table
         self.unseen = lru_cache(maxsize=MEMO)(self.longest_grams)
 
     def longest_grams(self, word: str) -> tuple[int, ...]:
@@ -60,14 +60,16 @@ class Scores:
 
 @dataclass
 class LanguageModel:
-    """Languages, and for each known word and n-gram its log frequency in each of them."""
+    """Languages, known words and n-grams, and one table with a row for each of these and a column per language.
 
-    languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    A word's row holds its log frequency in each language; an n-gram's counts for part
+    of a word, shorter ones for less.
+    """
 
-    def scores(self) -> Scores:
-        return Scores(self.words, self.grams, len(self.languages))
+    languages: list[str]
+    words: list[str]
+    grams: list[str]
+    table: np.ndarray
 
     def predict(self, text: str | None, scores: Scores) -> tuple[str, float]:
         """The likeliest language and its posterior probability; `und` and 0 for a text without letters."""
@@ -79,31 +81,37 @@ class LanguageModel:
         return self.languages[int(total.argmax())], float(odds.max() / odds.sum())
 
 
-def log_frequencies(counts: DataFrame, key: str, languages: list[str], most: int) -> dict[str, np.ndarray]:
-    """The `most` commonest keys' smoothed log frequency in each language, less its mean over languages."""
+def log_frequencies(counts: DataFrame, key: str, languages: list[str]) -> tuple[list[str], np.ndarray]:
+    """All keys found more than twice, and their smoothed log frequency in each language, less its mean over languages."""
     totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    wide = counts.groupBy(key).agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n"))
-    out = {}
-    for row in wide.where("total > 2").orderBy(F.desc("total"), key).limit(most).toLocalIterator():
-        scores = np.array([np.log((row.n.get(lang, 0) + 0.1) / (totals.get(lang, 0) + 1)) for lang in languages])
-        out[row[key]] = scores - scores.mean()
-    return out
+    in_language = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)]
+    wide = counts.groupBy(key).agg(F.sum("n").alias("total"), *in_language).where("total > 2").drop("total").toPandas().sort_values(key)
+    scores = np.log((wide.drop(columns=key).to_numpy(np.float64) + 0.1) / (np.array([totals[lang] for lang in languages]) + 1))
+    return wide[key].tolist(), scores - scores.mean(axis=1, keepdims=True) if languages else scores
 
 
-def fit_language(texts: DataFrame, per_language: int = 1500, most_words: int = 50_000, most_grams: int = 100_000) -> LanguageModel:
-    """Fit on (doc_id, text, lang); rows without a language are left out.
+def sampled(texts: DataFrame, per_language: int) -> DataFrame:
+    """(lang, text) of the `per_language` rows of each language with the smallest hashed ids.
 
-    Of each language the `per_language` rows with the smallest hashed ids are used;
-    the other bounds cap the model's tables.
+    Counts tell how small a hash has to be, so few more rows than these are ranked.
     """
-    from pyspark.sql import Window
+    place = F.xxhash64("doc_id")
+    known = texts.where(F.col("lang").isNotNull()).select("doc_id", "lang", place.alias("place"), ((place.cast("double") / 2.0**64) + 0.5).alias("share"))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("rows"))
+    low = known.join(F.broadcast(sizes), "lang").where(F.col("share") * F.col("rows") <= 2 * per_language + 100)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))
+    picked = low.withColumn("rank", rank).where(F.col("rank") <= per_language).select("doc_id", "lang")
+    return texts.select("doc_id", "lang", "text").join(F.broadcast(picked), ["doc_id", "lang"]).select("lang", "text")
 
-    known = texts.where(F.col("lang").isNotNull())
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    picked = known.select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= per_language).select("doc_id", "lang")
-    sample = known.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+
+def fit_language(texts: DataFrame, per_language: int = 1500) -> LanguageModel:
+    """Fit on (doc_id, text, lang); rows without a language are left out.
+
+    Of each language the `per_language` rows with the smallest hashed ids are used,
+    which also bounds the model's table.
+    """
     words = (
-        sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(LETTERS), F.lit(0))).alias("word"))
+        sampled(texts, per_language).select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(LETTERS), F.lit(0))).alias("word"))
         .groupBy("word", "lang").agg(F.count("*").alias("n")).persist()
     )
     languages = sorted(r.lang for r in words.select("lang").distinct().collect())
@@ -112,9 +120,11 @@ def fit_language(texts: DataFrame, per_language: int = 1500, most_words: int = 5
     grams = F.flatten(F.transform(places, lambda i: F.transform(
         F.sequence(F.lit(1), F.least(F.lit(LONGEST), i)), lambda size: F.substring(padded, i - size + 1, size))))
     gram_counts = words.select("lang", "n", F.explode(grams).alias("gram")).groupBy("gram", "lang").agg(F.sum("n").alias("n"))
-    model = LanguageModel(languages, log_frequencies(words, "word", languages, most_words), log_frequencies(gram_counts, "gram", languages, most_grams))
+    known_words, of_words = log_frequencies(words, "word", languages)
+    known_grams, of_grams = log_frequencies(gram_counts, "gram", languages)
     words.unpersist()
-    return model
+    share = STEP_DOWN ** (LONGEST - np.array([len(gram) for gram in known_grams], dtype=np.float64)) / MEAN_WORD
+    return LanguageModel(languages, known_words, known_grams, np.concatenate([of_words, of_grams * share[:, None]]))
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -124,7 +134,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def compute(texts: pa.Array):
         if not prepared:
-            prepared.append(model.scores())
+            prepared.append(Scores(model))
         found = [model.predict(t, prepared[0]) for t in texts.to_pylist()]
         return [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
 

@@ -8,7 +8,7 @@ from html import unescape
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<",
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]{0,9999}\"|'[^']{0,9999}')*)>|<[!?][^>]*>|[^<]+|<",
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -17,6 +17,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements whose start ends an open one of the listed names.
 ENDS = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
+#: Elements deeper than this count as parts of the one at this depth.
+DEEPEST = 100
 ENDS |= dict.fromkeys("article aside blockquote div dl footer form h1 h2 h3 h4 h5 h6 header main nav ol pre section table ul".split(), "p")
 SCOPES = frozenset("article aside body div footer form header main nav ol section table td ul".split())
 
@@ -67,6 +69,7 @@ def text_of(html: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
             names.append(name)
             paths.append(path)
             if name not in INLINE:
-                path = (*path, label_of(name, token[4]))
+                if len(path) < DEEPEST:
+                    path = (*path, label_of(name, token[4]))
         if name not in INLINE:
             yield path, "", False

@@ -1,8 +1,9 @@
 """Text quality by naive Bayes support vectors.
 
-Features are indicators of runs of one to three word shapes. A shape tells which
-kinds of characters meet within a word and whether the word repeats the one
-before, so shouting, symbol noise, menus and loops show in any language. Each
+Features are indicators of runs of one to three word shapes, and of words and word
+pairs. A shape tells which kinds of characters meet within a word and whether the
+word repeats the one before, so shouting, symbol noise, menus and loops show in any
+language; the words themselves tell advertising from prose. Each
 indicator is scaled by the log ratio of its smoothed counts in good and bad texts,
 and a linear model with hinge loss is fitted to them by dual coordinate descent.
 """
@@ -34,8 +35,8 @@ def _kind(byte: int) -> int:
 KINDS = np.array([_kind(b) for b in range(256)], dtype=np.uint32)
 
 
-def shape_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text index, fingerprint) of the runs of one to three word shapes."""
+def ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (text index, fingerprint) of the runs of one to three word shapes and one or two words."""
     words = words_of(texts, SPACED)
     if not len(words.hashes):
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
@@ -54,8 +55,9 @@ def shape_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     shapes[1:][again] ^= np.uint64(0x5555)
     pairs = mixed(shapes[:-1] * np.uint64(5) + shapes[1:])
     triples = mixed(pairs[:-1] * np.uint64(7) + shapes[2:])
-    rows, values = [row], [mixed(shapes)]
-    for size, runs in ((2, pairs), (3, triples)):
+    word_pairs = mixed(words.hashes[:-1] * np.uint64(9) + words.hashes[1:])
+    rows, values = [row, row], [mixed(shapes), words.hashes]
+    for size, runs in ((2, pairs), (3, triples), (2, word_pairs)):
         within = row[size - 1 :] == row[: len(row) - size + 1]
         rows.append(row[size - 1 :][within])
         values.append(runs[within])
@@ -71,7 +73,7 @@ class QualityModel:
     intercept: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        rows, at = training.lookup(self.vocabulary, *shape_features(texts))
+        rows, at = training.lookup(self.vocabulary, *ngram_features(texts))
         norm = np.sqrt(np.maximum(training.sums_by_row(rows, np.ones(len(rows)), len(texts)), 1))
         margin = self.intercept + training.sums_by_row(rows, self.weights[at], len(texts)) / norm
         return 1 / (1 + np.exp(-np.clip(2 * margin, -50, 50)))
@@ -108,11 +110,11 @@ def dual_coordinate_descent(texts: list[np.ndarray], values: list[np.ndarray], s
     return weights
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, per_label: int = 4000, most_features: int = 50_000) -> QualityModel:
+def fit_quality(documents: DataFrame, labels: DataFrame, per_label: int = 4000) -> QualityModel:
     """Fit on at most `per_label` rows of each label. Without both labels every document scores 0.5 or its one label's side."""
     sample = training.labelled_sample(documents, labels, "quality", per_label)
-    vocabulary, counts = training.class_counts(sample, shape_features, 3, most_features)
-    texts, label = training.sample_matrix(sample, shape_features, vocabulary)
+    vocabulary, counts = training.class_counts(sample, ngram_features, 3)
+    texts, label = training.sample_matrix(sample, ngram_features, vocabulary)
     ratios = log_count_ratios(counts)
     values = [ratios[t] / max(len(t), 1) ** 0.5 for t in texts]
     share = np.array([max((label == k).mean(), 1e-9) if len(label) else 1.0 for k in (0, 1)])

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 SPACE = r"[ \t\n\x0B\f\r]+"
 SPACES = (" ", "\t", "\n", "\x0b", "\f", "\r")
-SYMBOLS = tuple("[#*$%&|<>]")
+SYMBOLS = tuple("#*$%&|<>")
 WINDOW = 8
-#: Frequent function words of English, German, French and Spanish.
+#: Languages whose frequent function words are listed here; the rule on stop words holds for them and for texts without a language.
+LISTED_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the and of to in that is was with for as on be at by this from are a it "
     "der die und das den von zu mit ist des dem ein eine nicht für auf im sich "
@@ -119,11 +120,14 @@ def verdict(measured: Column, thresholds=THRESHOLDS) -> Column:
 
 
 def apply_rules(documents: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
-    """(doc_id, all measures, base_failed, kept) of every document.
+    """(doc_id, all measures, base_failed, kept) of every document (doc_id, text, lang).
 
     Empty and null texts have no words and fail. `base_failed` marks texts of under
     20 words, or with over 30 % of them in repeated runs; they are never kept.
     """
-    measured = documents.select("doc_id", F.explode(F.array(measures(F.col("text")))).alias("m"))
+    listed = F.coalesce(F.col("lang").isin(*LISTED_LANGUAGES), F.lit(True)).alias("listed")
+    measured = documents.select("doc_id", listed, F.explode(F.array(measures(F.col("text")))).alias("m"))
     failed = (F.col("m.n_words") < 20) | (100 * F.col("m.n_repeat_words") > 30 * F.col("m.n_words"))
-    return measured.select("doc_id", "m.*", failed.alias("base_failed"), (~failed & verdict(F.col("m"), thresholds)).alias("kept"))
+    unlisted = verdict(F.col("m"), [t for t in thresholds if t[0] != "stop_word_ratio"])
+    kept = ~failed & F.when(F.col("listed"), verdict(F.col("m"), thresholds)).otherwise(unlisted)
+    return measured.select("doc_id", "m.*", failed.alias("base_failed"), kept.alias("kept"))

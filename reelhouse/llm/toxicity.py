@@ -144,14 +144,14 @@ def fit_logistic(texts: list[np.ndarray], target: np.ndarray, size: int, penalty
     return weights, intercept
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = 6000, most_words: int = 30_000) -> ToxicityModel:
-    """Fit on at most `per_label` rows of each label; `most_words` bounds the classifier's vocabulary.
+def fit_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = 6000) -> ToxicityModel:
+    """Fit on at most `per_label` rows of each label.
 
     Without labelled rows every document scores near 0.
     """
     sample = training.labelled_sample(documents, labels, "toxic", per_label)
     totals = np.array([sample.where(F.col("label") == k).count() for k in (0, 1)])
-    vocabulary, counts = training.class_counts(sample, distinct_words, 3, most_words)
+    vocabulary, counts = training.class_counts(sample, distinct_words, 3)
     lexicons = [np.unique(hash_of(t, ALPHANUMERIC)) for t in LEXICONS.values()] + mined_lists(vocabulary, counts, totals)
     rate = (counts + 0.5) / (totals + 1)
     uneven = np.abs(np.log(rate[:, 1] / rate[:, 0])) * np.sqrt(counts.sum(axis=1)) > 4

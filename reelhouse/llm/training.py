@@ -47,10 +47,10 @@ def distinct_pairs(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np
     return rows[new], values[new]
 
 
-def class_counts(sample: DataFrame, featurise: Featurise, least: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+def class_counts(sample: DataFrame, featurise: Featurise, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints in at least `least` sampled texts, and how many texts of label 0 and 1 hold each.
 
-    Of more than `most` features the ones found in most texts are used.
+    The sample's size bounds their number.
     """
 
     def run(batches):
@@ -64,8 +64,6 @@ def class_counts(sample: DataFrame, featurise: Featurise, least: int, most: int)
         .groupBy("feature")
         .agg(F.count("*").alias("n"), F.sum("label").alias("positive"))
         .where(F.col("n") >= least)
-        .orderBy(F.desc("n"), "feature")
-        .limit(most)
         .toPandas()
         .sort_values("feature", key=lambda c: c.to_numpy().view(np.uint64))
     )

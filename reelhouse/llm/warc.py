@@ -15,19 +15,21 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import re
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 REVISIT_BYTES = 1000
 FILE_BYTES = 256 << 20
 SHARD_BYTES = 512 << 20
-BINS = 4096
 DATE = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "temporary string, name string, records long, bytes long"
@@ -49,7 +51,7 @@ def record(page_id: object, url: str | None, payload: bytes, refers_to: object |
         ("WARC-Date", DATE),
         ("WARC-Target-URI", (url or "").replace("\r", "%0D").replace("\n", "%0A")),
         ("WARC-Payload-Digest", f"sha1:{digest}"),
-        ("X-Page-Id", str(page_id)),
+        *([] if page_id is None else [("X-Page-Id", str(page_id))]),
         ("X-Payload-Length", str(len(payload))),
         ("Content-Type", "text/html; charset=utf-8"),
         ("Content-Length", str(len(body))),
@@ -80,6 +82,7 @@ def parsed(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def folder_of(path: str) -> tuple[fs.FileSystem, str]:
+    path = re.sub("^s3[an]://", "s3://", path)
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
 
@@ -90,41 +93,53 @@ def revisits(pages: DataFrame) -> DataFrame:
     return digests.join(largest.drop("least"), "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to")
 
 
-def shards_of(pages: DataFrame, shard_bytes: int) -> tuple[Callable[[str], Column], int]:
-    """An expression that gives a page id's shard, growing with the id, and the number of shards.
+def shard_starts(pages: DataFrame, shard_bytes: int) -> np.ndarray:
+    """The smallest page id of every shard but the first.
 
-    Page ids are counted in BINS equal steps of their range, and steps are put together
-    up to the size limit, so the cuts depend on the pages alone.
+    The ids' range is cut into equal steps. A step with more bytes than a shard may hold
+    is cut again, until it fits or is a single id; then neighbours are put together up
+    to the limit. The cuts depend on the pages alone, and a far-off id changes few of them.
     """
-    size = F.coalesce(F.octet_length("html"), F.lit(0)) + 500
-    low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    width = max(((high or 0) - (low or 0)) // BINS + 1, 1)
-
-    def step(page_id: str) -> Column:
-        return F.coalesce(F.floor((F.col(page_id) - F.lit(low or 0)) / F.lit(width)), F.lit(0)).cast("int")
-
-    sizes = pages.groupBy(step("page_id").alias("step")).agg(F.sum(size).alias("bytes")).orderBy("step").collect()
-    shards, shard, filled = {}, 0, 0
-    for row in sizes:
-        if filled and filled + row.bytes > shard_bytes:
-            shard, filled = shard + 1, 0
-        filled += row.bytes
-        shards[row.step] = shard
-    table = F.array(*[F.lit(shards.get(i, 0)) for i in range(BINS + 1)]) if shard else F.array(F.lit(0))
-    return lambda page_id: F.get(table, step(page_id) if shard else F.lit(0)), shard + 1
+    sizes = pages.where("page_id IS NOT NULL").select("page_id", (F.coalesce(F.octet_length("html"), F.lit(0)) + 500).alias("bytes"))
+    low, high, total = sizes.agg(F.min("page_id"), F.max("page_id"), F.sum("bytes")).first()
+    fitting, crowded = [], [] if low is None else [(int(low), int(high) + 1, int(total))]
+    while crowded:
+        steps = [(first, max(1, -(-(end - first) // (4 * -(-size // shard_bytes)))), end) for first, end, size in crowded]
+        plan = F.broadcast(pages.sparkSession.createDataFrame([(str(first), str(step), str(end)) for first, step, end in steps], "first string, step string, end string"))
+        plan = plan.select(*(F.col(c).cast("decimal(20,0)").alias(c) for c in ("first", "step", "end")))
+        inside = sizes.join(plan, (F.col("page_id") >= F.col("first")) & (F.col("page_id") < F.col("end")))
+        start = (F.col("first") + F.col("step") * F.floor((F.col("page_id") - F.col("first")) / F.col("step"))).cast("decimal(20,0)")
+        found = inside.groupBy(start.alias("start"), "step", "end").agg(F.sum("bytes").alias("bytes")).collect()
+        parts = [(int(r.start), min(int(r.start + r.step), int(r.end)), r.bytes) for r in found]
+        crowded = [part for part in parts if part[2] > shard_bytes and part[1] - part[0] > 1]
+        fitting += [part for part in parts if part not in set(crowded)]
+    starts, filled = [], 0
+    for first, _, size in sorted(fitting):
+        if filled and filled + size > shard_bytes:
+            starts.append(first)
+            filled = 0
+        filled += size
+    return np.array(starts, dtype=np.int64)
 
 
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, shard_bytes: int = SHARD_BYTES) -> str:
     """Archive (page_id, url, html) in `folder`, a new one, and return the manifest's path.
 
-    Null html is an empty payload; pages that repeat an id are all written.
+    Null html is an empty payload; pages that repeat an id are all written. A page
+    without an id goes to the first shard and gets a record without its number.
     """
-    shard_of, shards = shards_of(pages, shard_bytes)
-    rows = pages.select("page_id", "url", "html", shard_of("page_id").alias("shard"))
+    starts = shard_starts(pages, shard_bytes)
+
+    @F.pandas_udf("int")
+    def shard_of(page_id: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(starts, page_id.to_numpy(), side="right").astype(np.int32))
+
+    shard = shard_of(F.coalesce(F.col("page_id").cast("long"), F.lit(-(1 << 63)))).alias("shard")
+    rows = pages.select("page_id", "url", "html", shard)
     both = rows.withColumns({"refers_to": F.lit(None).cast(pages.schema["page_id"].dataType), "digest": F.lit(None).cast("string")})
-    marks = revisits(pages).distinct().withColumn("shard", shard_of("page_id"))
+    marks = revisits(pages).distinct().withColumn("shard", shard)
     marks = marks.select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "shard", "refers_to", "digest")
-    ordered = both.unionByName(marks).repartition(shards, "shard").sortWithinPartitions("shard", "page_id", F.desc_nulls_last("digest"), "url", "html")
+    ordered = both.unionByName(marks).repartitionById(len(starts) + 1, F.col("shard")).sortWithinPartitions("shard", "page_id", F.desc_nulls_last("digest"), "url", "html")
 
     def run(batches):
         store, root = folder_of(folder)
@@ -135,7 +150,7 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
             out.close()
             return pa.RecordBatch.from_pylist([state], pa.schema([("temporary", pa.string()), ("name", pa.string()), ("records", pa.int64()), ("bytes", pa.int64())]))
 
-        shard, number, page = None, 0, None
+        shard, number, page = None, 0, ()
         for batch in batches:
             for row in batch.to_pylist():
                 if row["page_id"] != page:
@@ -191,7 +206,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                         digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
                         if fields["WARC-Type"] == "response" and hashlib.sha1(payload).hexdigest() != digest:
                             raise ValueError(f"payload of {fields['WARC-Record-ID']} in {name} is damaged")
-                        rows.append((fields["X-Page-Id"], fields["WARC-Target-URI"], int(fields["X-Payload-Length"]), digest, fields["WARC-Type"], fields.get("X-Refers-To-Page")))
+                        rows.append((fields.get("X-Page-Id"), fields["WARC-Target-URI"], int(fields["X-Payload-Length"]), digest, fields["WARC-Type"], fields.get("X-Refers-To-Page")))
                         if len(rows) == 5000:
                             yield packed(rows)
                             rows = []

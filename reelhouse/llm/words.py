@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -64,17 +63,30 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
-    up, down = np.full(size, BASE), np.full(size, inverse)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+class Powers:
+    """Powers of BASE and of its inverse, computed once per process: a task is sent none."""
+
+    def __init__(self):
+        self.known: tuple[np.ndarray, np.ndarray] = (np.zeros(0), np.zeros(0))
+
+    def __reduce__(self):
+        return type(self), ()
+
+    def upto(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.known[0]) < size:
+            inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
+            up, down = np.full(size, BASE), np.full(size, inverse)
+            up[0] = down[0] = 1
+            self.known = np.multiply.accumulate(up), np.multiply.accumulate(down)
+        return self.known
+
+
+POWERS = Powers()
 
 
 def stretches(running: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Fingerprints of stretches of bytes, wherever they lie."""
-    _, down = _powers(1 << max(21, len(running).bit_length()))
+    _, down = POWERS.upto(1 << max(21, len(running).bit_length()))
     return mixed((running[end] - running[start]) * down[start])
 
 
@@ -109,7 +121,7 @@ def words_of(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     opens[edges] = inside[edges]
     closes[edges - 1] = inside[edges - 1]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    up, _ = _powers(1 << max(21, size.bit_length()))
+    up, _ = POWERS.upto(1 << max(21, size.bit_length()))
     running = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:size], out=running[1:])
     first = np.searchsorted(start, offsets)

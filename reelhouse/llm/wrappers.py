@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
+from collections.abc import Iterable, Set
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -38,7 +39,11 @@ SKIPPED_WORDS = frozenset(
 #: In an article's ids these may be the subject of a section.
 SUBJECTS = frozenset("login promoted related reply search share sharing signup social subscribe toolbar widget".split())
 #: Words that say which part of a menu, notice or the like an element is.
-PARTS = frozenset("0 area bar block box button buttons container form group inner item items left links list posts right section slot thread unit wrapper".split())
+PARTS = frozenset(
+    "0 area author bar block body bottom box button buttons container content entry form global group inner item items left link links list main "
+    "meta page policy posts primary right secondary section site slot text thread title top unit widget wrap wrapper".split()
+)
+PAGE = frozenset(("html", "body"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: These introduce a page, unless they lie in its article.
 OPENING = frozenset(("header", "masthead"))
@@ -54,26 +59,33 @@ def is_notice(name: str) -> bool:
     return bool(words & known) and words <= known | PARTS
 
 
-def is_skipped(path: tuple[str, ...]) -> bool:
+def is_skipped(path: tuple[str, ...], holders: Set[tuple[str, ...]] = frozenset()) -> bool:
     """Whether an element of the path is a menu, notice, form, advert, comment or the like.
 
-    Ids of headings are made from their text and say nothing about it; in an article,
-    those of sections often are too, so there only whole names count.
+    Only a whole class or id says so: `sidebar` does, `no-sidebar` or `comments-open` tell
+    how the page looks. Those of the page itself and of `holders`, which an article lies
+    in, say nothing, nor do ids of headings, which are made from their text.
     """
     in_main = in_article = False
-    for label in path:
+    for k, label in enumerate(path, 1):
         tag, *names = label.split(".")
-        if tag in HEADINGS:
+        if tag in PAGE or path[:k] in holders:
+            names = []
+        elif tag in HEADINGS:
             names = [n for n in names if not n.startswith("#")]
         words = set(SPLIT.split(" ".join(names)))
-        skipped = any(map(is_notice, names)) if in_article else words & SKIPPED_WORDS
-        if tag in SKIPPED_TAGS or skipped or not in_main and (tag in OPENING or words & OPENING):
+        if tag in SKIPPED_TAGS or any(map(is_notice, names)) or not in_main and (tag in OPENING or words & OPENING):
             return True
         in_article |= tag in MAIN
         in_main |= in_article or bool(words & MAIN)
     return False
 
 
+def article_holders(paths: Iterable[tuple[str, ...]]) -> set[tuple[str, ...]]:
+    """The elements around the articles of a page."""
+    return {path[:k] for path in paths if path and path[-1].partition(".")[0] in MAIN for k in range(len(path))}
+
+
 @dataclass
 class Node:
     """One element of a wrapper: in how many pages it occurs and holds most of the text, and its place in the expression."""
@@ -146,7 +158,8 @@ def structure(html: str) -> Node:
         if not linked and text and not text.isspace():
             for k in range(len(path) + 1):
                 chars[path[:k]] += len(text)
-    skipped = {path: is_skipped(path) for path in order}
+    holders = article_holders(order)
+    skipped = {path: is_skipped(path, holders) for path in order}
     plain = chars[()] - sum(n for path, n in chars.items() if path and skipped[path] and not (path[:-1] and skipped[path[:-1]]))
     root = Node("", heavy=1)
     nodes = {(): root}
@@ -180,16 +193,18 @@ def main_path(wrapper: Node) -> tuple[str, ...]:
 def main_text(html: str | None, where: tuple[str, ...] | None = None) -> str:
     """The text under `where`, blocks joined by a space; a page without such a part is read by its own structure."""
     html = html or ""
+    tokens = [(path, text) for path, text, _ in text_of(html)]
+    holders = article_holders(dict.fromkeys(path for path, _ in tokens))
 
     def collected(part: tuple[str, ...]) -> str:
         blocks, block, known = [], [], {}
-        for path, text, _ in text_of(html):
+        for path, text in tokens:
             if not text:
                 blocks.append("".join(block))
                 block = []
                 continue
             if path not in known:
-                known[path] = path[: len(part)] == part and not is_skipped(path)
+                known[path] = path[: len(part)] == part and not is_skipped(path, holders)
             if known[path]:
                 block.append(text)
         return " ".join(" ".join([*blocks, "".join(block)]).split())

@@ -125,7 +125,7 @@ def test_rules_match_plain_counting(documents):
         again = {k for i, run in enumerate(runs) if runs.count(run) > 1 for k in range(i, i + 8)} if len(words) < 1000 else set()
         assert (row.n_words, row.word_chars, row.n_dup_lines, row.n_repeat_words) == (
             len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(again))
-        assert row.n_symbols == len(re.findall(r"[\[#*$%&|<>\]]", text))
+        assert row.n_symbols == len(re.findall(r"[#*$%&|<>]", text))
 
 
 def test_benchmark_hits_match_plain_search(spark):

@@ -64,3 +64,27 @@ def test_many_structures_of_one_host(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     found = {r.page_id: r.text for r in wrappers.extract_text(pages).collect()}
     assert found == {i: "text " * 40 + f"{i} end" for i in range(450)}
+
+
+def test_shards_stay_even_beside_far_off_ids(spark, scratch):
+    """Made-up pages with one id far from the others, one without an id, and negative ids."""
+    ids = [*range(-50, 150), 9_000_000_000_000_000_000, None]
+    pages = spark.createDataFrame([(i, None, "x" * 500) for i in ids], "page_id long, url string, html string")
+    starts = warc.shard_starts(pages, 10_000).tolist()
+    counts = [sum(a <= i < b for i in ids[:200]) for a, b in zip([-50, *starts], [*starts, 1 << 63], strict=True)]
+    assert 20 <= len(counts) <= 45 and max(counts) <= 10
+    warc.write_archives(pages, f"{scratch}/far", shard_bytes=10_000)
+    found = warc.read_archives(spark, f"{scratch}/far").collect()
+    assert sorted(map(repr, ids)) == sorted(str(r.page_id) for r in found) and all(r.payload_bytes == 500 for r in found)
+    assert warc.shard_starts(pages.limit(0), 10).size == 0
+
+
+def test_classes_that_describe_the_page_remove_nothing():
+    """Made-up pages with classes as blogs have them, and one nested deeply with unclosed quotes."""
+    body = "word " * 40
+    for name in ("no-sidebar", "has-sidebar", "comments-open", "sidebar"):
+        assert wrappers.main_text(f"<body class='{name}'><article><p>{body}</p></article></body>") == body.strip()
+        assert wrappers.main_text(f"<div class='{name}'><article><p>{body}</p><div class='comment-body'>No!</div></article></div>") == body.strip()
+    assert wrappers.main_text(f"<div class='post share-enabled'><p>{body}</p></div><div class='site-footer'>us</div>") == body.strip()
+    assert wrappers.main_text("<div>" * 3000 + body + "</div>" * 3000 + "<nav>Home</nav>") == body.strip()
+    assert wrappers.main_text(f"<article>{body}</article>" + "<a title=\"" * 5000).startswith(body.strip())
