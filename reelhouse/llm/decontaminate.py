@@ -89,9 +89,12 @@ class Benchmark:
             a, b = int(words.first[i]), int(words.first[i + 1])
             hashes, covered, items = words.hashes[a:b], [], set()
 
-            def compared(first: int, last: int, a=a, i=i) -> tuple[str, ...]:
-                raw = texts[i].as_py().encode()[words.start[a + first] : words.end[a + last - 1]]
-                return tuple(normal_words(raw.decode()))
+            raw: list[bytes] = []
+
+            def compared(first: int, last: int, a=a, i=i, raw=raw) -> tuple[str, ...]:
+                if not raw:
+                    raw.append(texts[i].as_py().encode())
+                return tuple(normal_words(raw[0][words.start[a + first] : words.end[a + last - 1]].decode()))
 
             for search in self.searches:
                 for first, found in search.occurrences(hashes, ends[search.block][a:b], compared):
