@@ -72,10 +72,10 @@ def test_pair_sums_do_not_depend_on_batches(monkeypatch):
     assert len(found[0]) and found[0].equals(found[1]) and found[0].equals(found[2])
 
 
-@pytest.mark.parametrize("blocks", [None, 2, 3])
-def test_similar_films_brute_force(ratings, blocks):
+@pytest.mark.parametrize("blocks, shards", [(None, None), (3, 1), (1, 4), (3, 2)])
+def test_similar_films_brute_force(ratings, blocks, shards):
     cur = audience.current_ratings(ratings)
-    got = similarity.similar_films(cur, blocks=blocks).toPandas()
+    got = similarity.similar_films(cur, blocks=blocks, shards=shards).toPandas()
     pdf = current_pandas(ratings)[["viewer_id", "imdb_id", "stars"]]
     m = pdf.merge(pdf, on="viewer_id")
     m = m[m.imdb_id_x != m.imdb_id_y]
