@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import reduce
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +23,10 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.batches import keep_rows, with_results
 from reelhouse.llm.words import ALPHANUMERIC, words_of
+from reelhouse.sources.staging import Staging
 
 WINDOW = 10
+RANGES = "array<struct<first:int,end:int>>"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 ASCII_LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -113,45 +118,75 @@ def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def load_benchmarks(items: DataFrame, most_items: int = 20_000) -> list[Benchmark]:
-    """The benchmark texts in blocks of at most `most_items`, each small enough to send to every task.
+@dataclass(frozen=True)
+class Benchmarks:
+    """Benchmark texts (item, text) that are read and built into test strings one bounded block at a time."""
+
+    items: DataFrame
+    most_items: int
+
+    def __iter__(self) -> Iterator[Benchmark]:
+        rows = iter(self.items.toLocalIterator())
+        yield Benchmark(list(islice(rows, self.most_items)))
+        while block := list(islice(rows, self.most_items)):
+            yield Benchmark(block)
+
+
+def load_benchmarks(items: DataFrame, most_items: int = 20_000) -> Benchmarks:
+    """The benchmark texts, searched for `most_items` at a time, so that no task holds more of them.
 
     Items without an id are named by the empty string; texts without words have no test strings.
     """
-    blocks_, block = [], []
-    for row in items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").toLocalIterator():
-        block.append((row.item, row.text))
-        if len(block) == most_items:
-            blocks_.append(Benchmark(block))
-            block = []
-    return [*blocks_, Benchmark(block)] if block or not blocks_ else blocks_
+    return Benchmarks(items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text"), most_items)
+
+
+def spans(texts: Iterable[Iterable[tuple[int, int]]]) -> pa.Array:
+    """The merged word ranges of every text."""
+    kind = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))
+    return pa.array([[{"first": a, "end": b} for a, b in merged(ranges)] for ranges in texts], kind)
 
 
-def find_benchmarks(documents: DataFrame, benchmarks: list[Benchmark]) -> DataFrame:
-    """(doc_id, n_words, hits, item_ids) of every document: covered word ranges [first, end) and the items found."""
+def search(documents: DataFrame, columns: list[str], benchmark: Benchmark) -> DataFrame:
+    """`columns` of every document with n_words, hits and item_ids for one block of benchmark texts."""
 
     def compute(texts: pa.Array):
-        counts, ranges, items = [], [[] for _ in texts], [set() for _ in texts]
-        for benchmark in benchmarks:
-            counts = []
-            for i, (n, covered, found) in enumerate(benchmark.hits(texts)):
-                counts.append(n)
-                ranges[i] += covered
-                items[i] |= found
-        spans = [[{"first": a, "end": b} for a, b in merged(r)] for r in ranges]
-        kind = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))
-        return [pa.array(counts, pa.int64()), pa.array(spans, kind), pa.array([sorted(x) for x in items], pa.list_(pa.string()))]
-
-    return with_results(documents, ["doc_id"], "n_words long, hits array<struct<first:int,end:int>>, item_ids array<string>", compute)
-
-
-def drop_contaminated(documents: DataFrame, benchmarks: list[Benchmark]) -> DataFrame:
-    """The documents, all columns kept, in which no test string occurs."""
-
-    def clean(texts: pa.Array) -> list[bool]:
-        kept = [True] * len(texts)
-        for benchmark in benchmarks:
-            kept = [k and not items for k, (_, _, items) in zip(kept, benchmark.hits(texts), strict=True)]
-        return kept
-
-    return keep_rows(documents, clean)
+        found = list(benchmark.hits(texts))
+        items = pa.array([sorted(x) for _, _, x in found], pa.list_(pa.string()))
+        return [pa.array([n for n, _, _ in found], pa.int64()), spans(covered for _, covered, _ in found), items]
+
+    return with_results(documents, columns, f"n_words long, hits {RANGES}, item_ids array<string>", compute)
+
+
+def find_benchmarks(documents: DataFrame, benchmarks: Iterable[Benchmark]) -> DataFrame:
+    """(doc_id, n_words, hits, item_ids) of every document: covered word ranges [first, end) and the items found.
+
+    Every block of benchmark texts is searched for in a pass of its own. What it finds
+    is kept once per text, and the passes' finds are joined to the documents.
+    """
+    blocks_ = iter(benchmarks)
+    first, second = next(blocks_), next(blocks_, None)
+    if second is None:
+        return search(documents, ["doc_id"], first)
+    staging = Staging(documents.sparkSession, "benchmark-search")
+    keyed = documents.select("doc_id", "text", F.sha2("text", 256).alias("digest"))
+    counted = staging.write(search(keyed, ["doc_id", "digest"], first), "block-0")
+    passes = [counted.drop("doc_id")]
+    for i, block in enumerate(chain([second], blocks_), 1):
+        passes.append(staging.write(search(keyed, ["digest"], block).where("size(hits) > 0"), f"block-{i}"))
+    once = [found.where("size(hits) > 0").dropDuplicates(["digest"]) for found in passes]
+    found = reduce(DataFrame.unionByName, once).groupBy("digest").agg(
+        F.flatten(F.collect_list("hits")).alias("hits"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids")
+    )
+    joined = F.arrow_udf(lambda hits: spans(((h["first"], h["end"]) for h in text) for text in hits.to_pylist()), RANGES)
+    return counted.select("doc_id", "digest", "n_words").join(found.withColumn("hits", joined("hits")), "digest", "left").select(
+        "doc_id", "n_words", F.coalesce("hits", F.array().cast(RANGES)).alias("hits"), F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")
+    )
+
+
+def drop_contaminated(documents: DataFrame, benchmarks: Iterable[Benchmark]) -> DataFrame:
+    """The documents, all columns kept, in which no test string occurs; what one block leaves is stored for the next."""
+    staging = Staging(documents.sparkSession, "clean-documents")
+    for i, benchmark in enumerate(benchmarks):
+        left = staging.round(documents, i) if i else documents
+        documents = keep_rows(left, lambda texts, block=benchmark: [not items for _, _, items in block.hits(texts)])
+    return documents

@@ -24,7 +24,9 @@ from reelhouse.sources.staging import Staging
 
 BAND_ROWS = 5
 BANDS = 18
+#: What a block of a bucket holds, on average at most.
 BLOCK_MEMBERS = 500
+BLOCK_SHINGLES = 2_000_000
 #: Odd factors and offsets of the permutations, one per row of half the bands.
 FACTORS = mixed(np.arange(1, BAND_ROWS * BANDS // 2 + 1, dtype=np.uint64)) | np.uint64(1)
 OFFSETS = mixed(FACTORS)
@@ -91,7 +93,7 @@ def unconnected(entries: DataFrame, labels: DataFrame) -> DataFrame:
     """(key, doc_id, component) of the buckets whose members are not all in one component."""
     placed = entries.join(labels, "doc_id")
     apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    return placed.join(apart, "key", "left_semi").select("key", "doc_id", "component")
+    return placed.join(apart, "key", "left_semi").select("key", "doc_id", "n_shingles", "component")
 
 
 def overlaps(owner: np.ndarray, shingles: np.ndarray, members: int) -> np.ndarray:
@@ -113,11 +115,15 @@ def overlaps(owner: np.ndarray, shingles: np.ndarray, members: int) -> np.ndarra
 def compare_blocks(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all members of each bucket that are linked at all.
 
-    A large bucket is dealt into blocks of about BLOCK_MEMBERS; every two blocks meet in
-    a task of their own. Buckets with the same members are compared once.
+    A large bucket is dealt into blocks of about BLOCK_MEMBERS, fewer if their texts are
+    long; every two blocks meet in a task of their own. Buckets with the same members are
+    compared once.
     """
-    sizes = entries.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("doc_id") % (1 << 40)).alias("members"))
-    once = sizes.groupBy("n", "members").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("n") / BLOCK_MEMBERS).alias("blocks"))
+    sizes = entries.groupBy("key").agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64("doc_id") % (1 << 40)).alias("members"), F.sum("n_shingles").alias("shingles")
+    )
+    blocks = F.greatest(F.ceil(F.col("n") / BLOCK_MEMBERS), F.least("n", F.ceil(F.col("shingles") / BLOCK_SHINGLES)))
+    once = sizes.groupBy("n", "members").agg(F.min_by(F.struct("key", blocks.alias("blocks")), "key").alias("one")).select("one.*")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     met = entries.join(once, "key").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = met.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "component").join(sets, "doc_id")
@@ -138,7 +144,7 @@ def compare_blocks(entries: DataFrame, sets: DataFrame, percent: int) -> DataFra
 
 
 def link_members(entries: DataFrame, sets: DataFrame, percent: int, staging: Staging) -> DataFrame:
-    """(doc_id, component) of all members of the buckets `entries` (key, doc_id)."""
+    """(doc_id, component) of all members of the buckets `entries` (key, doc_id, n_shingles)."""
     labels = entries.select("doc_id").distinct().withColumn("component", F.col("doc_id"))
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
     pivots = entries.groupBy("key", half.alias("half")).agg(F.min("doc_id").alias("pivot"))
@@ -166,7 +172,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same)
         .agg(F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands")), "classes"
     )
-    banded = classes.select(F.col("first_id").alias("doc_id"), F.explode("bands").alias("key"))
+    banded = classes.select(F.col("first_id").alias("doc_id"), "n_shingles", F.explode("bands").alias("key"))
     met = banded.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key")
     entries = staging.write(banded.join(met, "key", "left_semi"), "entries")
     members = entries.select("doc_id").distinct()

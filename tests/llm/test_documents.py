@@ -86,6 +86,30 @@ def test_copies_that_share_four_fifths_go(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
 
 
+def test_near_copies_match_plain_comparison_in_any_blocks(spark, monkeypatch):
+    """Made-up texts that drift apart word by word, compared in blocks bounded by members and by length."""
+    texts, pick = [], random.Random(12)
+    for group in range(6):
+        words = prose(500 + group, 120).split()
+        for _ in range(14):
+            texts.append(" ".join(words))
+            words[pick.randrange(120)] = f"new{len(texts)}"
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(116)} for t in texts]
+    group = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if 100 * len(sets[a] & sets[b]) >= 93 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 6 < len(set(group)) < len(texts)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for members, shingles in ((500, 2_000_000), (500, 300), (3, 2_000_000)):
+        monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", members)
+        monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", shingles)
+        found = near_duplicates.near_duplicates(frame, 93)
+        assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
+
+
 def test_compact_windows_cover_every_long_window():
     import numpy as np
 
@@ -128,16 +152,20 @@ def test_rules_match_plain_counting(documents):
         assert row.n_symbols == len(re.findall(r"[#*$%&|<>]", text))
 
 
-def test_benchmark_hits_match_plain_search(spark):
+@pytest.mark.parametrize("most_items", [20_000, 1])
+def test_benchmark_hits_match_plain_search(spark, most_items):
     item = prose(8, 25)
     texts = [prose(9, 30) + " " + item[: len(item) // 2] + " " + prose(10, 9), item.upper(), prose(11, 50), "It is Short, here", None]
-    benchmarks = decontaminate.load_benchmarks(spark.createDataFrame([("q1", item), ("q2", "is short"), ("q3", None)], "item_id string, text string"))
+    texts += [item + " is short", texts[0]]
+    items = spark.createDataFrame([("q1", item), ("q2", "is short"), ("q3", None)], "item_id string, text string")
+    benchmarks = decontaminate.load_benchmarks(items, most_items)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     windows = [decontaminate.normal_words(item)[i : i + 10] for i in range(16)] + [["is", "short"]]
     for row in decontaminate.find_benchmarks(docs, benchmarks).collect():
         words = decontaminate.normal_words(texts[row.doc_id])
         hit = {k for w in windows for i in range(len(words)) if words[i : i + len(w)] == w for k in range(i, i + len(w))}
         assert {k for h in row.hits for k in range(h.first, h.end)} == hit and row.n_words == len(words)
+        assert row.item_ids == [["q1"], ["q1"], [], ["q2"], [], ["q1", "q2"], ["q1"]][row.doc_id] and len(row.hits) <= 1
     assert [r.doc_id for r in decontaminate.drop_contaminated(docs, benchmarks).orderBy("doc_id").collect()] == [2, 4]
 
 
