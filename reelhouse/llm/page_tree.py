@@ -49,7 +49,8 @@ def text_of(html: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
             continue
         name = name.lower()
         if name in VOID:
-            yield path, " " if name != "wbr" else "", False
+            if name != "wbr":
+                yield path, " ", False
             continue
         if token[2]:
             for i in range(len(names) - 1, -1, -1):

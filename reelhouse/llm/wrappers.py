@@ -5,15 +5,18 @@ host's pages share. It starts as one page's structure and is aligned with the ne
 runs that repeat become one repeated group, elements that only some pages have
 become optional, and differing strings become text slots. The wrapper tells where
 most pages of the host keep most of their text; that part is extracted from every
-page, without the menus, notices, forms, adverts and comments inside it.
+page, without the menus, notices, forms, adverts and comments inside it. Phrases that
+nearly all pages of a host have at the same place belong to the wrapper, not to a slot,
+and are left out too.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Set
+from collections.abc import Iterable, Iterator, Set
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -29,6 +32,11 @@ from reelhouse.sources.staging import Staging
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
 MOST_SHAPES = 200
 LONGEST_GROUP = 4
+#: So many different pages of a host show which strings belong to its wrapper: those in this share of them.
+FEWEST_PAGES = 10
+SHARED_PERCENT = 90
+#: Shorter strings, such as the headings that all recipes have, recur in articles themselves.
+PHRASE_WORDS = 4
 #: Elements and class words that never hold main text.
 SKIPPED_TAGS = frozenset("head nav aside footer form button dialog menu".split())
 SKIPPED_WORDS = frozenset(
@@ -148,11 +156,33 @@ def folded(nodes: list[Node]) -> list[Node]:
     return nodes
 
 
-def structure(html: str) -> Node:
+Token = tuple[tuple[str, ...], str, bool]
+
+
+def blocks_of(tokens: Iterable[Token]) -> Iterator[tuple[tuple[str, ...], str]]:
+    """The place and text of every block with text, its white space turned into single spaces."""
+    block: list[str] = []
+    at: tuple[str, ...] = ()
+    for path, text, _ in [*tokens, ((), "", False)]:
+        if text:
+            block.append(text)
+            at = path
+        else:
+            if words := "".join(block).split():
+                yield at, " ".join(words)
+            block = []
+
+
+def string_id(path: tuple[str, ...], text: str) -> int:
+    """A fingerprint of a string at its place."""
+    return int.from_bytes(hashlib.blake2b("\n".join((*path, text)).encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
+
+
+def structure(tokens: Iterable[Token]) -> Node:
     """One page's own expression; elements with over half of its plain text count as heavy."""
     chars: dict[tuple[str, ...], int] = defaultdict(int)
     order: dict[tuple[str, ...], None] = {}
-    for path, text, linked in text_of(html):
+    for path, text, linked in tokens:
         if path not in order:
             order.update((path[: k + 1], None) for k in range(len(path)) if path[: k + 1] not in order)
         if not linked and text and not text.isspace():
@@ -190,38 +220,59 @@ def main_path(wrapper: Node) -> tuple[str, ...]:
         path = (*path, node.label)
 
 
-def main_text(html: str | None, where: tuple[str, ...] | None = None) -> str:
-    """The text under `where`, blocks joined by a space; a page without such a part is read by its own structure."""
-    html = html or ""
-    tokens = [(path, text) for path, text, _ in text_of(html)]
-    holders = article_holders(dict.fromkeys(path for path, _ in tokens))
+def main_text(html: str | None, where: tuple[str, ...] | None = None, shared: Set[int] = frozenset()) -> str:
+    """The text under `where`, blocks joined by a space; a page without such a part is read by its own structure.
+
+    `shared` are the strings of the host's wrapper. They are left out unless they make up
+    over half of the text, as where a host's pages are versions of one article.
+    """
+    tokens = list(text_of(html or ""))
+    holders = article_holders(dict.fromkeys(path for path, _, _ in tokens))
+    blocks = list(blocks_of(tokens))
+    skipped = {path: is_skipped(path, holders) for path, _ in blocks}
 
     def collected(part: tuple[str, ...]) -> str:
-        blocks, block, known = [], [], {}
-        for path, text in tokens:
-            if not text:
-                blocks.append("".join(block))
-                block = []
-                continue
-            if path not in known:
-                known[path] = path[: len(part)] == part and not is_skipped(path, holders)
-            if known[path]:
-                block.append(text)
-        return " ".join(" ".join([*blocks, "".join(block)]).split())
+        found = [(path, text) for path, text in blocks if path[: len(part)] == part and not skipped[path]]
+        whole = " ".join(text for _, text in found)
+        own = " ".join(text for path, text in found if string_id(path, text) not in shared) if shared else whole
+        return own if 2 * len(own) >= len(whole) else whole
 
     found = collected(where) if where is not None else ""
-    return found or collected(main_path(structure(html)))
+    return found or collected(main_path(structure(tokens)))
+
+
+def read_structures(pages: DataFrame) -> DataFrame:
+    """(host, shape, strings) of every page: its own expression as JSON and the fingerprints of its phrases."""
+
+    def compute(texts: pa.Array):
+        shapes, strings = [], []
+        for html in texts.to_pylist():
+            tokens = list(text_of(html or ""))
+            shapes.append(json.dumps(structure(tokens).packed()))
+            strings.append(sorted({string_id(path, text) for path, text in blocks_of(tokens) if text.count(" ") + 1 >= PHRASE_WORDS}))
+        return [shapes, pa.array(strings, pa.list_(pa.int64()))]
+
+    return with_results(pages, ["host"], "shape string, strings array<long>", compute, "html")
+
+
+def shared_strings(read: DataFrame) -> DataFrame:
+    """(host, shared): the phrases that nearly all different pages of a host have at the same place."""
+    different = read.where("size(strings) > 0").select("host", "strings").distinct()
+    pages = different.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= FEWEST_PAGES)
+    counts = different.select("host", F.explode("strings").alias("string")).groupBy("host", "string").agg(F.count("*").alias("n"))
+    common = counts.where(100 * F.col("n") >= SHARED_PERCENT * FEWEST_PAGES).join(pages, "host")
+    return common.where(100 * F.col("n") >= SHARED_PERCENT * F.col("pages")).groupBy("host").agg(F.collect_list("string").alias("shared"))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, main): the path of the main part of every host's pages, as JSON.
+    """(host, main, shared): the path of the main part of every host's pages, as JSON, and its wrapper's strings.
 
     Pages with the same structure are counted, not aligned again. While a host has
     more than MOST_SHAPES structures, groups of about that many are aligned into one
     wrapper each, so no task gets all structures of a large host.
     """
     staging = Staging(pages.sparkSession, "shapes")
-    shapes = with_results(pages, ["host"], "shape string", lambda texts: [[json.dumps(structure(t or "").packed()) for t in texts.to_pylist()]], "html")
+    shapes = staging.write(read_structures(pages), "pages")
 
     def align(group: pd.DataFrame) -> Node:
         wrapper = None
@@ -241,7 +292,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         step += 1
         group = F.pmod(F.xxhash64("shape"), F.lit(-(-most // MOST_SHAPES)))
         counted = staging.round(counted.groupBy("host", group).applyInPandas(part, "host string, shape string, n long"), step)
-    return counted.groupBy("host").applyInPandas(whole, "host string, main string")
+    return counted.groupBy("host").applyInPandas(whole, "host string, main string").join(shared_strings(shapes), "host", "left")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -257,8 +308,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for rows in slices(batch, "html"):
                 where = [tuple(json.loads(m)) if m else None for m in rows.column("main").to_pylist()]
-                texts = [main_text(h, w) for h, w in zip(rows.column("html").to_pylist(), where, strict=True)]
+                shared = [frozenset(s or ()) for s in rows.column("shared").to_pylist()]
+                texts = [main_text(*page) for page in zip(rows.column("html").to_pylist(), where, shared, strict=True)]
                 yield pa.RecordBatch.from_arrays([rows.column("page_id"), rows.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     schema = pages.select("page_id", "url", F.lit("").cast("string").alias("text")).schema
-    return hosted.join(wrappers, "host", "left").select("page_id", "url", "html", "main").mapInArrow(run, schema)
+    return hosted.join(wrappers, "host", "left").select("page_id", "url", "html", "main", "shared").mapInArrow(run, schema)

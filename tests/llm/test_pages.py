@@ -88,3 +88,20 @@ def test_classes_that_describe_the_page_remove_nothing():
     assert wrappers.main_text(f"<div class='post share-enabled'><p>{body}</p></div><div class='site-footer'>us</div>") == body.strip()
     assert wrappers.main_text("<div>" * 3000 + body + "</div>" * 3000 + "<nav>Home</nav>") == body.strip()
     assert wrappers.main_text(f"<article>{body}</article>" + "<a title=\"" * 5000).startswith(body.strip())
+
+
+def test_phrases_that_all_pages_of_a_host_repeat_go(spark):
+    """Made-up sites: one signs every article alike, one has versions of one article, one has too few pages to tell."""
+    rows, expected = [], {}
+    for i in range(36):
+        host, story = ("signed", "versions", "few")[0 if i < 20 else 1 if i < 32 else 2], f"story{i} " * 40
+        if host == "versions":
+            story = "same words " * 30
+        often = "<p>Often said</p>" if i % 3 else ""
+        end = f"<p>Version {i}</p>" if host == "versions" else "<h2>Credits</h2><p>Follow us every day</p>"
+        rows.append((i, f"http://{host}.example/{i}", f"<div class='post'><p>{story}</p>{often}{end}</div>"))
+        kept = [story.strip(), "Often said" * bool(often), {"signed": "Credits", "versions": f"Version {i}", "few": "Credits Follow us every day"}[host]]
+        expected[i] = " ".join(filter(None, kept))
+    found = wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == expected
+    assert wrappers.main_text("<p>super<wbr>market</p>") == "supermarket"
