@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_DISTANCE = 2
@@ -61,17 +61,18 @@ def closest_titles(missed: DataFrame, catalogue: DataFrame, max_distance: int =
     """(title_key, suggestion, distance): for each missed title all catalogue titles at its smallest distance.
 
     Both tables hold distinct normalised titles in `title_key`. A title that no other
-    comes within `max_distance` of has no row.
+    comes within `max_distance` of has no row. Few titles have hundreds of times as many
+    keys, so the joins are sorted ones: a broadcast would gather all keys on the driver.
     """
     mine, theirs, n = F.col("title_key"), F.col("suggestion"), F.length("title_key")
     offered = catalogue.select(mine.alias("suggestion"))
     m = F.length("suggestion")
     by_form = missed.where(n <= LONG_TITLE + max_distance).select("title_key", F.explode(shortened(mine, max_distance)).alias("key")).join(
-        offered.where(m <= LONG_TITLE).select("suggestion", F.explode(shortened(theirs, max_distance)).alias("key")), "key")
+        offered.where(m <= LONG_TITLE).select("suggestion", F.explode(shortened(theirs, max_distance)).alias("key")).hint("merge"), "key")
     by_piece = missed.where(n > LONG_TITLE - max_distance).select("title_key", F.explode(possible_pieces(mine, max_distance)).alias("key")).join(
-        offered.where(m > LONG_TITLE).select("suggestion", F.explode(own_pieces(theirs, max_distance)).alias("key")), "key")
+        offered.where(m > LONG_TITLE).select("suggestion", F.explode(own_pieces(theirs, max_distance)).alias("key")).hint("merge"), "key")
     distance = F.levenshtein("title_key", "suggestion", max_distance)
     # The distance is taken before repeated pairs are dropped, so only confirmed pairs are shuffled.
     near = by_form.unionByName(by_piece).select("title_key", "suggestion", distance.alias("distance")).where("distance >= 0").distinct()
-    best = near.groupBy("title_key").agg(F.min("distance").alias("distance"))
-    return near.join(best, ["title_key", "distance"]).select("title_key", "suggestion", "distance")
+    best = F.min("distance").over(Window.partitionBy("title_key"))
+    return near.withColumn("best", best).where("distance = best").drop("best")

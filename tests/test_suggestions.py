@@ -44,6 +44,15 @@ def test_closest_titles_match_all_pairs(spark):
         assert {tuple(r) for r in closest_titles(*frames, most).collect()} == expected(missed, catalogue, most)
 
 
+def test_title_keys_are_not_gathered_on_the_driver(spark, scratch):
+    """A table of titles is small enough to broadcast, the keys of all their shortened forms are not."""
+    for name, title in (("missed", "the lanterm"), ("catalogue", "the lantern")):
+        spark.createDataFrame([(title,)], "title_key string").write.parquet(f"{scratch}/{name}")
+    found = closest_titles(*(spark.read.parquet(f"{scratch}/{name}") for name in ("missed", "catalogue")))
+    assert [tuple(r) for r in found.collect()] == [("the lanterm", "the lantern", 1)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_missed_titles_of_the_landed_tables(spark, odd_dir, small_dir):
     for folder in (odd_dir, small_dir):
         outcomes = ingest_jobs.lookup_outcomes(spark, folder).select("request_title", "status").collect()
