@@ -88,6 +88,13 @@ def test_similar_films_brute_force(ratings, blocks, shards):
     assert observed == expect
 
 
+def test_similar_films_in_rounds(ratings):
+    """Films offered a few at a time get the neighbours that they get from all at once, and finished ones wait no longer."""
+    cur = audience.current_ratings(ratings)
+    whole, parts = ({tuple(r) for r in similarity.similar_films(cur, k=2, first_round=n).collect()} for n in (100_000, 30))
+    assert whole and parts == whole
+
+
 def test_recommendations_beat_baseline_and_rank_exactly(spark, data_dir):
     vr = spark.read.parquet(f"{data_dir}/sf0.01/viewer_ratings.parquet")
     staging = Staging(spark, "test-recommend")
