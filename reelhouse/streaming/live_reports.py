@@ -1,6 +1,6 @@
 """Grouped reports that follow the stream of raw lines.
 
-Each film counts once, with its newest values. The stream keeps those values per film;
+Each film counts once, with its newest values. The stream stores those values per film;
 when they change it takes the old ones out of the reports and puts the new ones in. A
 report's stored totals are counts of films per rating, so a group's best rating is still
 known after the film that held it has changed. Earlier lines are never read again.
@@ -8,12 +8,8 @@ known after the film that held it has changed. Earlier lines are never read agai
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelhouse.functions.numeric import as_decimal
 from reelhouse.operators.refine import processed_rows
@@ -22,38 +18,18 @@ from reelhouse.streaming.sources import run_to_end, table_stream
 
 REPORTS = ("decade", "era", "primary_genre", "director")
 VALUES = "decade string, era string, primary_genre string, director string, imdb_rating double, runtime_minutes double"
-VERSION = f"landed_at long, record_id long, {VALUES}"
-CHANGE = f"films long, {VALUES}"
+VERSION = f"landed_at timestamp, record_id long, {VALUES}"
+CHANGES = f"imdb_id string, version struct<{VERSION}>, replaced struct<{VERSION}>"
 TOTALS = "report string, group_value string, imdb_rating double, films long, runtimes long, minutes double"
 GROUP = ["report", "group_value", "imdb_rating"]
 
 
-def newest_versions(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of every film in a chunk of rows the newest one, so that a film landed very often is thinned out before the shuffle."""
-    for frame in frames:
-        yield frame.sort_values(["landed_at", "record_id"]).drop_duplicates("imdb_id", keep="last")
-
-
-def replace_version(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The film's old values with -1 and its new ones with 1, if any differ."""
-    old = newest = tuple(state.get) if state.exists else None
-    for frame in frames:
-        frame = frame.drop(columns="imdb_id").astype(object)
-        for row in frame.where(frame.notna(), None).itertuples(index=False, name=None):
-            if newest is None or row[:2] > newest[:2]:
-                newest = row
-    if newest != old:
-        state.update(newest)
-        if old is None or newest[2:] != old[2:]:
-            rows = [(1, *newest[2:])] if old is None else [(-1, *old[2:]), (1, *newest[2:])]
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in CHANGE.split(", ")]).astype({"runtime_minutes": "float64"})
-
-
 def totals_of(changes: DataFrame) -> DataFrame:
-    """What changed films add to every report's totals."""
+    """What changed films add to every report's totals: their new values count 1, the replaced ones -1."""
+    new, old = changes.select(F.lit(1).alias("films"), "version.*"), changes.where("replaced IS NOT NULL").select(F.lit(-1).alias("films"), "replaced.*")
     groups = F.explode(F.array(*(F.struct(F.lit(c).alias("report"), F.col(c).alias("group_value")) for c in REPORTS))).alias("g")
     minutes = F.col("runtime_minutes")
-    known = changes.where(F.col("films") != 0).select(groups, "imdb_rating", "films", minutes).where("g.group_value IS NOT NULL")
+    known = new.unionByName(old).select(groups, "imdb_rating", "films", minutes).where("g.group_value IS NOT NULL")
     return known.select("g.*", "imdb_rating", "films", F.when(minutes.isNotNull(), F.col("films")).otherwise(0).alias("runtimes"),
                         (F.coalesce(minutes, F.lit(0.0)) * F.col("films")).alias("minutes"))
 
@@ -62,6 +38,26 @@ def summed(totals: DataFrame) -> DataFrame:
     return totals.groupBy(*GROUP).agg(*(F.sum(c).alias(c) for c in ("films", "runtimes", "minutes"))).where("films > 0")
 
 
+class Versions:
+    """Every film's newest values: what each batch changed and replaced, in a folder named after the batch."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def start(self) -> None:
+        self.spark.createDataFrame([], CHANGES).write.mode("ignore").parquet(f"{self.path}/batch=-1")
+
+    def add(self, versions: DataFrame, batch_id: int) -> DataFrame:
+        """Store the films that a batch's (imdb_id, version) rows change, and return them."""
+        stored = self.spark.read.schema(f"{CHANGES}, batch long").parquet(self.path).where(F.col("batch") < batch_id)
+        known = stored.groupBy("imdb_id").agg(F.max("version").alias("replaced"))
+        newest = versions.groupBy("imdb_id").agg(F.max("version").alias("version"))
+        changes = newest.join(known, "imdb_id", "left").where("replaced IS NULL OR version > replaced")
+        path = f"{self.path}/batch={batch_id}"
+        changes.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(CHANGES).parquet(path)
+
+
 class Snapshots:
     """The reports' totals after every batch, each in a folder named after the batch; a batch that runs again replaces its own."""
 
@@ -83,18 +79,19 @@ class Snapshots:
         summed(self.before(batch_id).unionByName(totals_of(changes))).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
 
-def run_live_reports(records: DataFrame, totals_path: str, checkpoint: str) -> None:
+def run_live_reports(records: DataFrame, films_path: str, totals_path: str, checkpoint: str) -> None:
     """Take in all new lines and correct the stored totals after every batch."""
     rows = processed_rows(records.select("record_id", "landed_at", "line"), carry=("record_id", "landed_at")).where("imdb_id IS NOT NULL")
-    versions = rows.select(
-        "imdb_id", F.unix_micros("landed_at").alias("landed_at"), "record_id", F.col("decade").cast("string").alias("decade"),
-        "era", "primary_genre", "director", "imdb_rating", F.col("runtime_minutes").cast("double").alias("runtime_minutes"))
-    newest = versions.mapInPandas(newest_versions, versions.schema)
-    changes = newest.groupBy("imdb_id").applyInPandasWithState(replace_version, CHANGE, VERSION, "update", GroupStateTimeout.NoTimeout)
-    snapshots = Snapshots(records.sparkSession, totals_path)
+    values = (F.col("decade").cast("string").alias("decade"), "era", "primary_genre", "director", "imdb_rating", F.col("runtime_minutes").cast("double").alias("runtime_minutes"))
+    films, snapshots = Versions(records.sparkSession, films_path), Snapshots(records.sparkSession, totals_path)
+    films.start()
     snapshots.start()
-    run_to_end(changes.writeStream.outputMode("update").foreachBatch(snapshots.add)
-               .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+    def correct(batch: DataFrame, batch_id: int) -> None:
+        snapshots.add(films.add(batch, batch_id), batch_id)
+
+    versions = rows.select("imdb_id", F.struct("landed_at", "record_id", *values).alias("version"))
+    run_to_end(versions.writeStream.foreachBatch(correct).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def reports(totals: DataFrame) -> DataFrame:
@@ -110,5 +107,5 @@ def reports(totals: DataFrame) -> DataFrame:
 def stream_live_reports(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream raw lines and return the reports by decade, era, first genre and director, every film counted once."""
     root = work_dir or job_dir(spark, "stream_live_reports", tables_dir)
-    run_live_reports(table_stream(spark, tables_dir, "movie_records"), f"{root}/totals", f"{root}/checkpoint")
-    return reports(Snapshots(spark, f"{root}/totals").before())
+    run_live_reports(table_stream(spark, tables_dir, "movie_records"), f"{root}/films", f"{root}/reports", f"{root}/progress")
+    return reports(Snapshots(spark, f"{root}/reports").before())

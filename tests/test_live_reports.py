@@ -3,6 +3,7 @@
 import json
 import os
 import shutil
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -56,3 +57,19 @@ def test_changed_films_leave_their_old_groups(spark, scratch):
     land("part-1", (3, 200, "t1", "2001", "4.0", "Cy"), (4, 50, "t2", "1950", "9.9", "Old"))
     assert stored() == {("decade", "1990"): (1, 5.0, 5.0, 90.0), ("decade", "2000"): (1, 4.0, 4.0, 90.0),
                         ("director", "Bo"): (1, 5.0, 5.0, 90.0), ("director", "Cy"): (1, 4.0, 4.0, 90.0)}
+
+
+def test_versions_change_only_with_newer_values_and_survive_a_replay(spark, scratch):
+    """Made-up films: a batch that runs again finds the values from before it, and an older line changes nothing."""
+    def batch(*rows):
+        lines = [(film, (datetime(2024, 1, day), day, "1990", "old", "Drama", who, 5.0, None)) for film, day, who in rows]
+        return spark.createDataFrame(lines, f"imdb_id string, version struct<{live_reports.VERSION}>")
+
+    def changed(rows, batch_id):
+        return {(r.imdb_id, r.version.director, r.replaced and r.replaced.director) for r in versions.add(rows, batch_id).collect()}
+
+    versions = live_reports.Versions(spark, f"{scratch}/films")
+    versions.start()
+    assert changed(batch(("t1", 2, "Ash"), ("t1", 3, "Bo"), ("t2", 2, "Cy")), 0) == {("t1", "Bo", None), ("t2", "Cy", None)}
+    for _ in range(2):
+        assert changed(batch(("t1", 4, "Di"), ("t2", 1, "Old")), 1) == {("t1", "Di", "Bo")}
