@@ -6,6 +6,7 @@ import pytest
 
 from reelhouse.operators import history, reports
 from reelhouse.operators.refine import processed_rows
+from reelhouse.plans import ingest_jobs
 from reelhouse.sources.tables import read_table
 
 
@@ -50,3 +51,8 @@ def test_latest_record_aggregates_partially(spark, small_dir):
     plan = plan_of(history.latest_film_records(processed_rows(lines, carry=("record_id", "landed_at"))))
     assert "Window" not in plan
     assert plan.count("SortAggregate") + plan.count("HashAggregate") >= 2
+
+
+def test_titles_normalised_once_per_task(spark, small_dir):
+    plan = plan_of(ingest_jobs.new_titles_to_fetch(spark, small_dir))
+    assert plan.count("ArrowEvalPython") == 2  # requested titles and catalogue titles
