@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.batches import with_results
+from reelhouse.llm.words import slices
 from reelhouse.sources.staging import Staging
 
 Featurise = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -55,9 +56,10 @@ def class_counts(sample: DataFrame, featurise: Featurise, least: int) -> tuple[n
 
     def run(batches):
         for batch in batches:
-            rows, features = featurise(batch.column("text"))
-            labels = batch.column("label").to_numpy()[rows]
-            yield pa.RecordBatch.from_arrays([pa.array(features.view(np.int64)), pa.array(labels)], ["feature", "label"])
+            for part in slices(batch):
+                rows, features = featurise(part.column("text"))
+                labels = part.column("label").to_numpy()[rows]
+                yield pa.RecordBatch.from_arrays([pa.array(features.view(np.int64)), pa.array(labels)], ["feature", "label"])
 
     counts = (
         sample.mapInArrow(run, "feature long, label int")

@@ -3,10 +3,13 @@
 import random
 import re
 
+import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.llm import decontaminate, language, mixing, near_duplicates, passages, quality, rules, toxicity
+from reelhouse.llm import decontaminate, language, mixing, near_duplicates, passages, quality, rules, toxicity, training
+from reelhouse.llm.words import SLICE_BYTES
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, component_id long, copies string"
 WORDS = [a + b for a in ("ba", "ke", "lo", "mi", "nu", "ra") for b in ("den", "fis", "gom", "hul", "jat", "pek")]
@@ -193,3 +196,13 @@ def test_languages_and_labels_are_learned(spark):
     assert toxic.where("(score >= 0.5) = (toxic = 1)").count() >= 76
     good = quality.score_quality(held, quality.fit_quality(train, train)).join(held, "doc_id")
     assert good.where("(score >= 0.5) = (quality = 1)").count() == 80
+
+
+def test_features_are_counted_a_megabyte_at_a_time(spark):
+    sample = spark.createDataFrame([("x" * 400_000, i % 2) for i in range(6)], "text string, label int").coalesce(1)
+
+    def bytes_at_once(texts):
+        return np.arange(len(texts)), np.full(len(texts), pc.sum(pc.binary_length(texts)).as_py(), dtype=np.uint64)
+
+    most, counts = training.class_counts(sample, bytes_at_once, 1)
+    assert most.max() <= SLICE_BYTES and counts.sum(axis=0).tolist() == [3, 3]
