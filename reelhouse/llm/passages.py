@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.llm.batches import packed, unpacked
 from reelhouse.llm.words import SHINGLE_WORDS, SPACED, mixed, shingles_of, slices, words_of
 from reelhouse.sources.staging import Staging
 
@@ -93,11 +94,11 @@ def stretches_of(marked: np.ndarray) -> list[tuple[int, int]]:
 
 
 def candidate_shingles(documents: DataFrame, windows: DataFrame, least: int) -> DataFrame:
-    """(shingle, doc_id, at) of all shingles in stretches where windows of enough hash functions overlap."""
+    """(doc_id, shingle, at) of all shingles in stretches where windows of enough hash functions overlap."""
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch):
+            for part in unpacked(batch):
                 shingles, begin = shingles_of(words_of(part.column("text"), SPACED))
                 rows, places = [], []
                 for i, found in enumerate(part.column("windows")):
@@ -114,13 +115,13 @@ def candidate_shingles(documents: DataFrame, windows: DataFrame, least: int) ->
                 if rows:
                     row, at = np.concatenate(rows), np.concatenate(places)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(shingles[begin[row] + at].view(np.int64)), part.column("doc_id").take(pa.array(row)), pa.array(at, pa.int32())],
-                        ["shingle", "doc_id", "at"],
+                        [part.column("doc_id").take(pa.array(row)), pa.array(shingles[begin[row] + at].view(np.int64)), pa.array(at, pa.int32())],
+                        ["doc_id", "shingle", "at"],
                     )
 
     key = documents.schema["doc_id"].dataType.simpleString()
     grouped = windows.groupBy("doc_id").agg(F.collect_list(F.struct("hash", "first", "end")).alias("windows"))
-    return documents.select("doc_id", "text").join(grouped, "doc_id").mapInArrow(run, f"shingle long, doc_id {key}, at int")
+    return documents.select("doc_id", packed()).join(grouped, "doc_id").mapInArrow(run, f"doc_id {key}, shingle long, at int")
 
 
 def repeated_stretches(at: np.ndarray, least: int) -> list[tuple[int, int]]:
@@ -151,7 +152,7 @@ def repeated_passages(documents: DataFrame, words: int = PASSAGE_WORDS) -> DataF
     copy of an earlier text is one passage. Texts that are null, empty or shorter have
     no passages, nor have rows without an id.
     """
-    staging = Staging(documents.sparkSession, "passages")
+    staging = Staging(documents.sparkSession, "passages", free_disk=True)
     least = words - SHINGLE_WORDS + 1
     known = documents.where("doc_id IS NOT NULL")
     texts = known.select("doc_id", F.md5("text").alias("digest"), F.regexp_count("text", F.lit(WORD)).alias("words")).where(F.col("words") >= words)
@@ -194,7 +195,7 @@ def cut_passages(documents: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
 
     A document of which nothing is left goes; one without repeated passages stays as it is.
     """
-    spans = Staging(documents.sparkSession, "passages").write(repeated_passages(documents, words), "spans")
+    spans = Staging(documents.sparkSession, "passages", free_disk=True).write(repeated_passages(documents, words), "spans")
     grouped = spans.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "end_word")).alias("cuts"))
     schema = documents.schema
     text = schema.names.index("text")

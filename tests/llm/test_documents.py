@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.llm import decontaminate, language, mixing, near_duplicates, passages, quality, rules, toxicity, training
+from reelhouse.llm.batches import packed, unpacked
 from reelhouse.llm.words import SLICE_BYTES
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, component_id long, copies string"
@@ -143,6 +144,25 @@ def test_edited_passages_match_plain_comparison(spark):
     assert len(expected) == 150 and found == expected
 
 
+def test_compressed_texts_come_back_unchanged(spark):
+    """Made-up texts, one of them deliberately not valid UTF-8."""
+    rows = "(1, 'a b'), (2, ''), (3, NULL), (4, CAST(X'ff41' AS STRING))"
+    sent = spark.sql(f"SELECT doc_id, text, hex(text) AS bytes FROM VALUES {rows} AS t(doc_id, text)").select("doc_id", packed(), "bytes")
+    back = sent.mapInArrow(lambda batches: (p for b in batches for p in unpacked(b)), "doc_id int, text string, bytes string")
+    found = back.select("doc_id", F.hex("text").alias("now"), "bytes").collect()
+    assert len(found) == 4 and all(r.now == r.bytes for r in found)
+
+
+def test_repeated_passages_leave_no_shuffled_files(spark, documents):
+    def held():
+        files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {f for f in files.split("\n") if "shuffle_" in f and f.endswith(".data")}
+
+    before = held()
+    passages.cut_passages(documents)
+    assert held() <= before
+
+
 def test_rules_match_plain_counting(documents):
     for row in rules.apply_rules(documents).join(documents.select("doc_id", "text"), "doc_id").collect():
         text = row.text or ""
