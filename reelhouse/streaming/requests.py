stream_retry_schedule: keep titles' retries in Spark's timer state, without pandas

Symptom: stream_retry_schedule spent 3,360 CPU seconds per GB of input, nearly all of it in Python.
Evidence: applyInPandasWithState builds several small pandas frames for every title; Python took 3,010 of the task seconds per GB, the JVM 327.
Fix: the same rules now run in transformWithState, which hands over plain rows and keeps the state and the timers itself, in RocksDB. A work folder of the earlier version cannot be continued; by default a new one is used, which reads the landed responses once from the start.
Effect: at 1 GB of input CPU 1038 -> 788 s, shuffle 0.03 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 79 -> 79 MB; at 6 GB of input CPU 3076 -> 1096 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 1008 -> 662 s, shuffle 0.03 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 79 -> 79 MB.

@@ -10,10 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 from reelhouse.functions.responses import ERROR, classify, with_parsed_body
 from reelhouse.functions.text import title_key
@@ -72,7 +71,10 @@ def stream_unanswered_requests(spark: SparkSession, tables_dir: str, wait: str =
 # --- when to ask again --------------------------------------------------------------
 
 RETRY = "title_key string, failures long, last_failed_at long, retry_at long, due boolean"
-RETRY_STATE = "success_at long, success_id long, failed_at array<long>, failed_ids array<long>"
+RETRY_STATE = "success_at long, success_id long, failed_at array<long>, failed_ids array<long>, timer long"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+#: The state store that keeps timers; Spark's default one cannot.
+TIMER_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def retry_time(failures: int, last_failed_at: int) -> int:
@@ -80,46 +82,74 @@ def retry_time(failures: int, last_failed_at: int) -> int:
     return last_failed_at + min(FIRST_DELAY << min(failures - 1, 20), LONGEST_DELAY)
 
 
-def follow_title(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+class TitleRetries(StatefulProcessor):
     """One title's row when responses arrive, and again when its retry falls due; without failures left its times are 0.
 
-    The state holds the last success and the failures after it, so responses may land in
-    any order and twice. Times are microseconds.
+    The state holds the last success, the failures after it and the timer set for the
+    retry (0 if none), so responses may land in any order and twice. Times are
+    microseconds, the timer's milliseconds.
     """
-    success, known = (-1 << 62, 0), set()
-    if state.exists:
-        at, response, failed_at, failed_ids = state.get
-        success, known = (at, response), set(zip(failed_at, failed_ids, strict=True))
-    failures = set(known)
-    for frame in frames:
-        for at, response, failed in zip(frame["fetched_at"].tolist(), frame["response_id"].tolist(), frame["failed"].tolist(), strict=True):
-            if failed:
-                failures.add((at, response))
-            else:
-                success = max(success, (at, response))
-    failures = sorted(f for f in failures if f > success)
-    state.update((*success, [at for at, _ in failures], [response for _, response in failures]))
-    failed_at, retry, due = 0, 0, False
-    if failures:
-        failed_at, retry = failures[-1][0], retry_time(len(failures), failures[-1][0])
-        due = state.hasTimedOut or retry // 1000 <= state.getCurrentWatermarkMs()
-        if not due:
-            state.setTimeoutTimestamp(retry // 1000)
-    if failures or known:
-        yield pd.DataFrame([(key[0], len(failures), failed_at, retry, due)], columns=["title_key", "failures", "last_failed_at", "retry_at", "due"])
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.outcomes = handle.getValueState("outcomes", RETRY_STATE)
 
-def run_retry_schedule(responses: DataFrame, requests: DataFrame, changelog_path: str, checkpoint: str) -> None:
-    """Keep every title's failures since its last success, and write its schedule whenever that changes or falls due."""
+    def handleInputRows(self, key: tuple[str], rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        at, response, failed_at, failed_ids, timer = self.outcomes.get() or (-1 << 62, 0, (), (), 0)
+        success, known = (at, response), set(zip(failed_at, failed_ids, strict=True))
+        failures = set(known)
+        for row in rows:
+            outcome = (row.fetched_at, row.response_id)
+            if row.failed:
+                failures.add(outcome)
+            else:
+                success = max(success, outcome)
+        failures = sorted(f for f in failures if f > success)
+        last, retry, due, wake = 0, 0, False, 0
+        if failures:
+            last, retry = failures[-1][0], retry_time(len(failures), failures[-1][0])
+            due = retry // 1000 <= timerValues.getCurrentWatermarkInMs()
+            wake = 0 if due else retry // 1000
+        if timer != wake:
+            if timer:
+                self.handle.deleteTimer(timer)
+            if wake:
+                self.handle.registerTimer(wake)
+        self.outcomes.update((*success, [at for at, _ in failures], [response for _, response in failures], wake))
+        if failures or known:
+            yield Row(title_key=key[0], failures=len(failures), last_failed_at=last, retry_at=retry, due=due)
+
+    def handleExpiredTimer(self, key: tuple[str], timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
+        *outcomes, failed_at, failed_ids, _ = self.outcomes.get()
+        self.outcomes.update((*outcomes, failed_at, failed_ids, 0))
+        yield Row(title_key=key[0], failures=len(failed_at), last_failed_at=failed_at[-1], retry_at=retry_time(len(failed_at), failed_at[-1]), due=True)
+
+    def close(self) -> None:
+        """Nothing is held open between batches."""
+
+
+def retry_changes(responses: DataFrame, requests: DataFrame) -> DataFrame:
+    """The stream of titles whose failures since their last success change or whose retry falls due."""
     titles = requests.where(F.col("request_title").isNotNull()).select("request_id", title_key(F.col("request_title")).alias("title_key")).where("title_key <> ''")
     parsed = with_parsed_body(responses.withWatermark("landed_at", SLACK))
     status, _ = classify(F.col("body"), F.col("transport_error"), text=F.col("_body_text"), v=F.col("_body"))
     failed = (status == ERROR) | F.coalesce(F.col("http_status") == QUOTA_USED_UP, F.lit(False))
     outcomes = parsed.select("request_id", "response_id", "landed_at", F.unix_micros("fetched_at").alias("fetched_at"), failed.alias("failed"))
-    schedule = outcomes.join(titles, "request_id").groupBy("title_key").applyInPandasWithState(
-        follow_title, RETRY, RETRY_STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    run_to_end(schedule.writeStream.outputMode("update").foreachBatch(Changelog(changelog_path).write_batch)
-               .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return outcomes.join(titles, "request_id").drop("request_id").groupBy("title_key").transformWithState(TitleRetries(), RETRY, "update", "eventTime")
+
+
+def run_retry_schedule(responses: DataFrame, requests: DataFrame, changelog_path: str, checkpoint: str) -> None:
+    """Keep every title's failures since its last success, and write its schedule whenever that changes or falls due."""
+    changes = (retry_changes(responses, requests).writeStream.outputMode("update").foreachBatch(Changelog(changelog_path).write_batch)
+               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    spark = responses.sparkSession
+    store = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, TIMER_STORE)
+    try:
+        query = changes.start()
+    finally:
+        spark.conf.set(STATE_STORE, store)
+    run_to_end(query)
 
 
 def stream_retry_schedule(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -127,7 +157,7 @@ def stream_retry_schedule(spark: SparkSession, tables_dir: str, work_dir: str |
 
     Every change is published as `title_retries`; rows with `due` appear when a title's time has come.
     """
-    root = work_dir or job_dir(spark, "stream_retry_schedule", tables_dir)
+    root = work_dir or job_dir(spark, "stream_retry_schedule/timers", tables_dir)
     run_retry_schedule(table_stream(spark, tables_dir, "api_responses"), read_table(spark, tables_dir, "title_requests"), f"{root}/retries", f"{root}/checkpoint")
     publish_folder(spark, f"{root}/retries", "title_retries")
     current = Changelog(f"{root}/retries").current(spark, ["title_key"]).where("failures > 0")

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from test_streaming import split_landing
 
+from reelhouse.sources.tables import read_table
 from reelhouse.streaming import requests as watch
 from reelhouse.streaming.sources import table_stream
 
@@ -110,5 +111,39 @@ def test_schedule_does_not_depend_on_batches(spark, landing, scratch):
     assert changes.where("due").count() > 0 and changes.where("due AND failures = 0").count() == 0
 
 
+def test_titles_are_followed_row_by_row(spark, small_dir):
+    changes = watch.retry_changes(table_stream(spark, small_dir, "api_responses"), read_table(spark, small_dir, "title_requests"))
+    plan = changes._jdf.queryExecution().analyzed().toString()
+    assert "TransformWithState" in plan and "InPandas" not in plan
+
+
+def test_retries_are_published_once_due_and_withdrawn(spark, scratch):
+    """Made-up responses, one file per run: repeated ones, one that lands late, and some without a title or a request."""
+    start, store = dt.datetime(2024, 5, 1, tzinfo=dt.UTC), spark.conf.get(watch.STATE_STORE)
+    requests = [(1, "r", "Lost  Film", start), (2, "r", "lost film", start), (3, "r", "Found", start), (4, "r", None, start), (5, "r", " ", start)]
+    spark.createDataFrame(requests, "request_id long, run_id string, request_title string, requested_at timestamp").write.parquet(f"{scratch}/title_requests.parquet")
+
+    def land(*rows):
+        """Rows of response, request, minute of fetching, minute of landing and body; returns what the run published."""
+        at = [(i, q, start + dt.timedelta(minutes=f), start + dt.timedelta(minutes=n), 200, body, None) for i, q, f, n, body in rows]
+        columns = "response_id long, request_id long, fetched_at timestamp, landed_at timestamp, http_status int, body string, transport_error string"
+        spark.createDataFrame(at, columns).coalesce(1).write.mode("append").parquet(f"{scratch}/api_responses.parquet")
+        current = watch.stream_retry_schedule(spark, scratch, work_dir=f"{scratch}/work").collect()
+        published = [tuple(r) for r in spark.table("movies_db.title_retries").orderBy("batch").select("title_key", "failures", "due").collect()]
+        new = published[len(seen):]
+        seen.extend(new)
+        return new, [(r.title_key, r.failures) for r in current]
+
+    seen, answer = [], '{"Response": "True"}'
+    assert land((1, 1, 0, 1, None), (1, 1, 0, 1, None), (2, 4, 0, 1, None), (3, 5, 0, 1, None), (4, 99, 0, 1, None)) == (
+        [("lost film", 1, False)], [("lost film", 1)])
+    assert land((5, 2, 2, 3, "cut off {")) == ([("lost film", 2, False)], [("lost film", 2)])
+    assert land((6, 3, 59, 60, answer)) == ([("lost film", 2, True)], [("lost film", 2)])
+    assert land((7, 1, 1, 61, answer)) == ([("lost film", 1, True)], [("lost film", 1)])
+    assert land((8, 2, 61, 62, answer)) == ([("lost film", 0, False)], [])
+    assert land((9, 1, 3, 63, None)) == ([], [])
+    assert spark.conf.get(watch.STATE_STORE) == store
+
+
 def test_waits_grow_up_to_a_day():
     assert [watch.retry_time(n, 0) // watch.SECOND for n in (1, 2, 3, 8, 9, 500)] == [600, 1200, 2400, 76_800, 86_400, 86_400]
