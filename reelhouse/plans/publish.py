refresh_all: do not count both tables again after registering them

Symptom: refresh_all read 984,050 rows to land, refresh and register 227,009 raw lines.
Evidence: after registration it counted the raw lines and the processed rows through the catalog, two more scans of 432,796 rows, and dropped the result.
Fix: both tables are registered as before, but not counted. The refresh already reports the lines it read and the rows it kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 576 -> 656 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 5.78 -> 3.17 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 2626 -> 2691 s, shuffle 7.61 -> 7.61 GB, spill 0.00 -> 0.00 GB, read 34.40 -> 18.86 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 744 -> 725 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 5.78 -> 3.17 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -120,7 +120,9 @@ def refresh_all(spark: SparkSession, tables_dir: str, root: str | None = None,
     """Ingest, then refresh the processed table from the whole raw zone, then register.
 
     Stages run in order and the first failure stops the run.  The catalog keeps
-    pointing at the previous version until registration succeeds.
+    pointing at the previous version until registration succeeds.  The refresh
+    has counted both tables' rows by then, so they are not counted through the
+    catalog again.
     """
     ensure_checkpoint_dir(spark)
     root = root or run_dir(spark, "refresh_all")
@@ -141,7 +143,7 @@ def refresh_all(spark: SparkSession, tables_dir: str, root: str | None = None,
     except Exception as exc:
         raise StageFailed(f"refresh failed: {exc}") from exc
     try:
-        register_tables(spark, f"{root}/raw", version).collect()
+        register_tables(spark, f"{root}/raw", version)
     except Exception as exc:
         raise StageFailed(f"registration failed: {exc}") from exc
     row = (tally["requested"], tally["succeeded"], tally["failed"], refreshed.rows_read, refreshed.rows_kept)

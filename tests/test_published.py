@@ -5,6 +5,7 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reelhouse.plans import audience_jobs, ingest_jobs, publish, quality_jobs, refresh
 from reelhouse.sources import catalog
@@ -51,6 +52,19 @@ def test_reports_are_published_by_name(spark, small_dir):
         assert spark.table(f"movies_db.report_{r['report']}").count() == r["result_rows"]
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_full_refresh_reads_no_table_again_to_register_it(spark, data_dir, folder, monkeypatch):
+    register = catalog.register_tables
+
+    def fail_if_read(*args):
+        return register(*args).select(F.raise_error(F.lit("counted again")))
+
+    monkeypatch.setattr(publish, "register_tables", fail_if_read)
+    counts = publish.refresh_all(spark, f"{data_dir}/{folder}").first()
+    assert spark.table("movies_db.movies").count() == counts["rows_read"] > 0
+    assert spark.table("movies_db.processed_movies").count() == counts["rows_kept"] > 0
+
+
 def test_failed_registration_keeps_the_earlier_table(spark, small_dir, monkeypatch):
     publish.refresh_all(spark, small_dir)
     before = rows_of(spark.table("movies_db.processed_movies").select("imdb_id", "title"))
